@@ -1,0 +1,47 @@
+"""Every query with a DuckDB statement returns exactly the same rows as it."""
+
+import os
+import re
+
+import pytest
+
+from chirpflow.plans import QUERIES, reference_sql
+from tests.compare import describe_difference, duckdb_over, duckdb_rows, spark_rows
+
+WITH_SQL = sorted(name for name in QUERIES if reference_sql(name) is not None)
+DATASETS = ("sf0.001", "odd")
+
+# Publishing stamps rows without a creation time with the publish time.
+_PUBLISH_TIME = re.compile(r"timestamp=20(2[7-9]|[3-9]\d)[^;]*;")
+
+
+def _mask_publish_time(rows):
+    from collections import Counter
+
+    masked = Counter()
+    for row, n in rows.items():
+        masked[tuple(_PUBLISH_TIME.sub("timestamp=<now>;", v) if isinstance(v, str) else v
+                     for v in row)] += n
+    return masked
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_reference_sql(spark, data_root, name, dataset):
+    tables_dir = f"{data_root}/{dataset}"
+    if not os.path.isdir(tables_dir):
+        pytest.skip(f"no {dataset} tables")
+    got = spark_rows(QUERIES[name](spark, tables_dir))
+    want = duckdb_rows(duckdb_over(tables_dir), reference_sql(name))
+    if name == "publish_tweets":
+        got, want = _mask_publish_time(got), _mask_publish_time(want)
+    assert got == want, describe_difference(got, want)
+
+
+def test_queries_return_declared_columns(spark, data_root):
+    """Column names of a few queries, as users select them."""
+    tables_dir = f"{data_root}/sf0.001"
+    assert QUERIES["count_posts_per_window"](spark, tables_dir).columns == [
+        "user_id", "window_start", "window_end", "tweet_count"]
+    assert QUERIES["decode_log"](spark, tables_dir).columns == [
+        "partition", "offset", "pos", "field", "field_value"]
