@@ -82,7 +82,9 @@ def reference_sql(name: str) -> str | None:
     read views named like the tables.
     """
     attribute = f"{name.upper()}_SQL"
-    for module in (archive, commits, count_topic, decoding, lateness, log_audit, publishing, windows):
+    for module in (
+        archive, commits, count_topic, decoding, lateness, log_audit, publishing, streams, windows
+    ):
         if hasattr(module, attribute):
             return getattr(module, attribute)
     return None

@@ -29,7 +29,3 @@ FROM (SELECT DISTINCT "partition", "offset", record_ts, "key", "value" FROM twee
 GROUP BY "partition", "key", "value", record_ts
 HAVING count(*) > 1
 """
-
-READ_RECORDS_SQL = """
-SELECT DISTINCT "partition", "offset", record_ts, "key", "value" FROM tweet_log
-"""

@@ -24,7 +24,7 @@ def publish_count_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.count_job(
         spark, table_path(tables_dir, "tweet_log"), f"{out}/feed", f"{out}/state", f"{out}/checkpoint"
     )
-    return jobs.read_count_updates(spark, f"{out}/feed")
+    return jobs.read_count_updates(spark, f"{out}/feed").select("user_id", "tweet_count")
 
 
 def stream_window_counts_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,3 +34,8 @@ def stream_window_counts_watermark(spark: SparkSession, tables_dir: str) -> Data
         spark, table_path(tables_dir, "tweet_log"), f"{out}/updates", f"{out}/checkpoint"
     )
     return jobs.latest_window_counts(spark, f"{out}/updates")
+
+
+READ_RECORDS_SQL = """
+SELECT DISTINCT "partition", "offset", record_ts, "key", "value" FROM tweet_log
+"""

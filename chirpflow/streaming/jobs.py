@@ -1 +1,378 @@
-"""placeholder"""
+"""The reading jobs as checkpointed Structured Streaming queries.
+
+Every job reads the log as a stream and keeps its own position in its
+checkpoint, so a restart resumes where it stopped.  Jobs that write more
+than one table, or keep state of their own, use ``foreachBatch`` and write
+each micro-batch to a folder named after its batch id, replacing it: a
+batch replayed after a failure overwrites its own output and nothing is
+written twice.
+
+* ``copy_records``         scan the log into a folder (declared schema)
+* ``filter_job``           forward records carrying a hashtag
+* ``decode_job``           field table plus reject table
+* ``archive_job``          append valid documents, never twice per position
+* ``count_job``            windowed counts under the per-record lateness rule
+* ``watermark_count_job``  windowed counts under Spark's global watermark
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chirpflow import schemas
+from chirpflow.functions import codec
+from chirpflow.functions import message as msg
+from chirpflow.functions import times
+from chirpflow.operators import decode, lateness
+from chirpflow.operators.positions import one_per_position
+from chirpflow.sources.log_folder import read_log_stream
+
+BATCH_COLUMN = "batch_id"
+
+
+def _trigger_options(available_now: bool, interval: str | None) -> dict:
+    if interval:
+        return {"processingTime": interval}
+    return {"availableNow": True} if available_now else {}
+
+
+def _run(writer, available_now: bool = True, interval: str | None = None, wait: bool = True):
+    """Start a stream writer; with ``availableNow`` wait until the input is drained."""
+    query = writer.trigger(**_trigger_options(available_now, interval)).start()
+    if wait and available_now and not interval:
+        query.awaitTermination()
+    return query
+
+
+def batch_folder(root: str, batch_id: int) -> str:
+    """Output folder of one micro-batch."""
+    return f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+
+
+def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+
+
+def _read_batches(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """All batch folders of ``root`` (those below ``before``), or None if none exist."""
+    try:
+        df = spark.read.parquet(root)
+    except AnalysisException:
+        return None
+    if before is not None:
+        df = df.where(F.col(BATCH_COLUMN) < before)
+    return df
+
+
+def _foreach_batch(
+    stream: DataFrame,
+    handler: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str | None = None,
+    wait: bool = True,
+):
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    return _run(writer, available_now, interval, wait)
+
+
+def copy_records(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str | None = None,
+    max_files_per_trigger: int | None = None,
+    wait: bool = True,
+):
+    """Scan a log as a stream, with its declared schema, into a Parquet folder.
+
+    The file sink commits each batch atomically through its own log, so a
+    restart neither loses nor repeats records.
+    """
+    stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    writer = (
+        stream.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", sink)
+        .option("checkpointLocation", checkpoint)
+    )
+    return _run(writer, available_now, interval, wait)
+
+
+def read_copied_records(spark: SparkSession, sink: str) -> DataFrame:
+    """Records copied by ``copy_records``, one row per log position."""
+    return one_per_position(spark.read.schema(schemas.RECORDS).parquet(sink))
+
+
+def filter_job(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    tag: str = "kafka",
+    available_now: bool = True,
+    interval: str | None = None,
+    max_files_per_trigger: int | None = None,
+    wait: bool = True,
+):
+    """Forward records whose message carries ``hashtags=<tag>`` to a log folder.
+
+    Keys and values pass unchanged; copies within a batch are written once.
+    """
+    stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(decode.filter_hashtag(batch, tag), sink, batch_id)
+
+    return _foreach_batch(stream, handle, checkpoint, available_now, interval, wait)
+
+
+def decode_job(
+    spark: SparkSession,
+    source: str,
+    fields_sink: str,
+    rejects_sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str | None = None,
+    max_files_per_trigger: int | None = None,
+    wait: bool = True,
+):
+    """Split every message into field rows and set records without one aside."""
+    stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        _write_batch(decode.explode_fields(batch), fields_sink, batch_id)
+        _write_batch(decode.malformed_records(batch), rejects_sink, batch_id)
+        batch.unpersist()
+
+    return _foreach_batch(stream, handle, checkpoint, available_now, interval, wait)
+
+
+def archive_job(
+    spark: SparkSession,
+    source: str,
+    archive: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str | None = None,
+    max_files_per_trigger: int | None = None,
+    wait: bool = True,
+):
+    """Append one document per valid record; never a second one per position.
+
+    Each batch is anti-joined with the documents of all earlier batches, so
+    a record delivered again, in a later batch or after a restart, is not
+    stored twice.  A replayed batch replaces its own earlier output.
+    """
+    stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        docs = decode.valid_documents(batch)
+        stored = _read_batches(batch.sparkSession, archive, before=batch_id)
+        if stored is not None:
+            docs = docs.join(stored.select("partition", "offset"), ["partition", "offset"], "left_anti")
+        _write_batch(docs, archive, batch_id)
+
+    return _foreach_batch(stream, handle, checkpoint, available_now, interval, wait)
+
+
+def read_archive_folder(spark: SparkSession, archive: str) -> DataFrame:
+    """Documents written by ``archive_job``."""
+    return spark.read.parquet(archive).select("partition", "offset", "doc")
+
+
+def count_job(
+    spark: SparkSession,
+    source: str,
+    feed: str,
+    state: str,
+    checkpoint: str,
+    size_seconds: int = times.WINDOW_SECONDS,
+    grace_seconds: int = 0,
+    block_size: int = lateness.DEFAULT_BLOCK_SIZE,
+    available_now: bool = True,
+    interval: str | None = None,
+    max_files_per_trigger: int | None = None,
+    wait: bool = True,
+):
+    """Count posts per user and window, dropping late records record by record.
+
+    Per micro-batch: records are keyed by user, each log partition's clock
+    from earlier batches seeds the stream time (``lateness.with_stream_time``),
+    late records are dropped, and the admitted counts are added to the open
+    windows.  Every changed count is published as a ``(user, 8-byte count)``
+    record with the window removed.
+
+    State is two small tables written per batch under ``state``:
+
+    * ``clock``   one row per log partition: stream time and last offset
+    * ``counts``  open windows' counts, and the windows this batch changed
+
+    A window is dropped from the state once every partition's clock has
+    passed its end (plus grace): no admitted record can reach it again.
+
+    Each partition's records must arrive in offset order, as a Kafka source
+    delivers them; a record at or below its partition's last processed
+    offset is a re-delivery and is skipped.
+    """
+    stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        clock = _read_batches(session, f"{state}/clock", before=batch_id)
+        counts = _read_batches(session, f"{state}/counts", before=batch_id)
+        if clock is not None:
+            last = clock.agg(F.max(BATCH_COLUMN)).first()[0]
+            clock = clock.where(F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN)
+            counts = counts.where((F.col(BATCH_COLUMN) == last) & F.col("open")).select(
+                "user_id", "window_start", "tweet_count"
+            )
+
+        keyed = one_per_position(
+            batch.select(
+                "partition",
+                "offset",
+                "record_ts",
+                msg.counting_key(msg.message("value")).alias("user_id"),
+            )
+        )
+        if clock is not None:
+            keyed = keyed.join(
+                clock.select("partition", "last_offset"), "partition", "left"
+            ).where(
+                F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))
+            ).drop("last_offset")
+
+        timed = lateness.with_lateness(
+            keyed, size_seconds, grace_seconds, block_size,
+            initial_clock=None if clock is None else clock.select("partition", "clock"),
+        )
+        deltas = timed.where(~F.col("late")).groupBy("user_id", "window_start").agg(
+            F.count(F.lit(1)).alias("tweet_count")
+        )
+
+        batch_clock = keyed.groupBy("partition").agg(
+            F.max("record_ts").alias("clock"), F.max("offset").alias("last_offset")
+        )
+        new_clock = batch_clock if clock is None else clock.unionByName(batch_clock)
+        new_clock = new_clock.groupBy("partition").agg(
+            F.max("clock").alias("clock"), F.max("last_offset").alias("last_offset")
+        )
+        _write_batch(new_clock, f"{state}/clock", batch_id)
+        written_clock = session.read.parquet(batch_folder(f"{state}/clock", batch_id))
+        oldest_clock = written_clock.select(F.min("clock")).scalar()
+
+        touched = deltas.withColumn("touched", F.lit(True))
+        if counts is not None:
+            carried = counts.withColumn("touched", F.lit(False))
+            touched = carried.unionByName(touched)
+        merged = touched.groupBy("user_id", "window_start").agg(
+            F.sum("tweet_count").cast("bigint").alias("tweet_count"),
+            F.max("touched").alias("touched"),
+        )
+        closes = times.shift("window_start", size_seconds + grace_seconds)
+        merged = merged.withColumn("open", closes > oldest_clock)
+        _write_batch(merged, f"{state}/counts", batch_id)
+
+        written = session.read.parquet(batch_folder(f"{state}/counts", batch_id))
+        updates = written.where(F.col("touched")).select(
+            F.col("user_id").alias("key"),
+            codec.long_to_bytes("tweet_count").alias("value"),
+        )
+        _write_batch(updates, feed, batch_id)
+
+    return _foreach_batch(stream, handle, checkpoint, available_now, interval, wait)
+
+
+def read_count_updates(spark: SparkSession, feed: str) -> DataFrame:
+    """Published count updates decoded: ``batch_id, user_id, tweet_count``."""
+    return spark.read.parquet(feed).select(
+        F.col(BATCH_COLUMN).cast("bigint").alias(BATCH_COLUMN),
+        F.col("key").alias("user_id"),
+        codec.bytes_to_long("value").alias("tweet_count"),
+    )
+
+
+def read_window_updates(spark: SparkSession, state: str) -> DataFrame:
+    """Window counts changed by each batch of ``count_job``, with the window."""
+    return (
+        spark.read.parquet(f"{state}/counts")
+        .where(F.col("touched"))
+        .select(
+            F.col(BATCH_COLUMN).cast("bigint").alias(BATCH_COLUMN),
+            "user_id",
+            "window_start",
+            "tweet_count",
+        )
+    )
+
+
+def watermark_count_job(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    size_seconds: int = times.WINDOW_SECONDS,
+    delay: str = "0 seconds",
+    available_now: bool = True,
+    interval: str | None = None,
+    max_files_per_trigger: int | None = None,
+    wait: bool = True,
+):
+    """Windowed counts kept up to date with Spark's global event-time watermark.
+
+    The watermark trails the greatest record time seen by ``delay``; Spark
+    drops records for windows behind it and evicts their state.  It moves
+    only between micro-batches and is global to the stream, so it admits
+    some records the per-record rule of ``count_job`` would drop, and
+    results can depend on how the input was cut into batches.  Copies of a
+    position are removed while the watermark still holds them.  Changed
+    counts are written per batch (update mode).
+    """
+    stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    keyed = (
+        stream.select(
+            "partition",
+            "offset",
+            "record_ts",
+            msg.counting_key(msg.message("value")).alias("user_id"),
+        )
+        .withWatermark("record_ts", delay)
+        .dropDuplicatesWithinWatermark(["partition", "offset"])
+    )
+    counts = keyed.groupBy(F.window("record_ts", f"{size_seconds} seconds"), "user_id").agg(
+        F.count(F.lit(1)).alias("tweet_count")
+    )
+    updates = counts.select(
+        "user_id",
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "tweet_count",
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, sink, batch_id)
+
+    writer = (
+        updates.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+    )
+    return _run(writer, available_now, interval, wait)
+
+
+def latest_window_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Last count written for each (user, window) by a windowed count job."""
+    updates = spark.read.parquet(sink)
+    return updates.groupBy("user_id", "window_start").agg(
+        F.max("window_end").alias("window_end"),
+        F.max_by("tweet_count", F.col(BATCH_COLUMN)).alias("tweet_count"),
+    )
