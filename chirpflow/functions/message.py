@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 # next `"`.  Java's `.` stops at LF, CR, U+0085, U+2028 and U+2029, so a line
 # break inside the message means "no envelope here".
 MESSAGE_PATTERN = r'"message":"(.*?)"'
-MESSAGE_PREFIX_LENGTH = len('"message":"')
 
 # Counting-key pattern: the first `user_id=` anywhere in the message (so
 # `ref_user_id=` also matches) and the run of non-`;` characters after it.
@@ -47,25 +46,19 @@ def _col(c: Column | str) -> Column:
 def message(value: Column | str) -> Column:
     """Inner message of an envelope, or null when the value has none.
 
-    One regex scan that stops at the first qualifying envelope.  The whole
-    match (group 0) is never empty, so an empty result means "no match",
-    while an empty message still comes back as ``''``.
+    The first match of the envelope pattern; an empty message stays ``''``.
+    The regex appears once in the expression, so it runs once per row.
     """
-    whole = F.regexp_extract(_col(value), MESSAGE_PATTERN, 0)
-    inner = F.substring(
-        whole, MESSAGE_PREFIX_LENGTH + 1, F.length(whole) - MESSAGE_PREFIX_LENGTH - 1
-    )
-    return F.when(whole != F.lit(""), inner)
+    return F.get(F.regexp_extract_all(_col(value), F.lit(MESSAGE_PATTERN), 1), 0)
 
 
 def counting_key(msg: Column | str, default: str = UNKNOWN_USER) -> Column:
     """User a record is counted under: first ``user_id=`` run, untrimmed.
 
-    ``[^;]+`` never matches the empty string, so ``''`` from
-    ``regexp_extract`` means no match.  Null messages get the default too.
+    Records with no match, or no message, get ``default``.
     """
-    found = F.regexp_extract(_col(msg), USER_ID_PATTERN, 1)
-    return F.coalesce(F.nullif(found, F.lit("")), F.lit(default))
+    found = F.get(F.regexp_extract_all(_col(msg), F.lit(USER_ID_PATTERN), 1), 0)
+    return F.coalesce(found, F.lit(default))
 
 
 def strip_edges(c: Column | str) -> Column:

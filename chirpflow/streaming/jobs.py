@@ -3,9 +3,10 @@
 Every job reads the log as a stream and keeps its own position in its
 checkpoint, so a restart resumes where it stopped.  Jobs that write more
 than one table, or keep state of their own, use ``foreachBatch`` and write
-each micro-batch to a folder named after its batch id, replacing it: a
-batch replayed after a failure overwrites its own output and nothing is
-written twice.
+each micro-batch to ``query=<q>/batch_id=<n>``, replacing it.  ``<q>`` is
+derived from the checkpoint location, so a batch replayed after a failure
+overwrites its own output, while another job writing the same folder (a
+new checkpoint) never touches it.
 
 * ``copy_records``         scan the log into a folder (declared schema)
 * ``filter_job``           forward records carrying a hashtag
@@ -17,6 +18,7 @@ written twice.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -32,6 +34,7 @@ from chirpflow.operators.positions import one_per_position
 from chirpflow.sources.log_folder import read_log_stream
 
 BATCH_COLUMN = "batch_id"
+QUERY_COLUMN = "query"
 
 
 def _trigger_options(available_now: bool, interval: str | None) -> dict:
@@ -48,24 +51,32 @@ def _run(writer, available_now: bool = True, interval: str | None = None, wait:
     return query
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    """Output folder of one micro-batch."""
-    return f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+def query_tag(checkpoint: str) -> str:
+    """Stable name of the query that owns ``checkpoint``."""
+    return "q" + hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:16]
 
 
-def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+def batch_folder(root: str, tag: str, batch_id: int) -> str:
+    """Output folder of one micro-batch of query ``tag``."""
+    return f"{root.rstrip('/')}/{QUERY_COLUMN}={tag}/{BATCH_COLUMN}={batch_id}"
 
 
-def _read_batches(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """All batch folders of ``root`` (those below ``before``), or None if none exist."""
+def _write_batch(df: DataFrame, root: str, tag: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(batch_folder(root, tag, batch_id))
+
+
+def _read_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """Everything written under ``root`` by any query, or None if nothing is."""
     try:
-        df = spark.read.parquet(root)
+        return spark.read.parquet(root)
     except AnalysisException:
         return None
-    if before is not None:
-        df = df.where(F.col(BATCH_COLUMN) < before)
-    return df
+
+
+def _earlier(df: DataFrame, tag: str, batch_id: int) -> DataFrame:
+    """Rows not written by batch ``batch_id`` (or later) of query ``tag``."""
+    own = (F.col(QUERY_COLUMN) == F.lit(tag)) & (F.col(BATCH_COLUMN) >= batch_id)
+    return df.where(~own)
 
 
 def _foreach_batch(
@@ -126,9 +137,10 @@ def filter_job(
     Keys and values pass unchanged; copies within a batch are written once.
     """
     stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    owner = query_tag(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(decode.filter_hashtag(batch, tag), sink, batch_id)
+        _write_batch(decode.filter_hashtag(batch, tag), sink, owner, batch_id)
 
     return _foreach_batch(stream, handle, checkpoint, available_now, interval, wait)
 
@@ -146,11 +158,12 @@ def decode_job(
 ):
     """Split every message into field rows and set records without one aside."""
     stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    owner = query_tag(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        _write_batch(decode.explode_fields(batch), fields_sink, batch_id)
-        _write_batch(decode.malformed_records(batch), rejects_sink, batch_id)
+        _write_batch(decode.explode_fields(batch), fields_sink, owner, batch_id)
+        _write_batch(decode.malformed_records(batch), rejects_sink, owner, batch_id)
         batch.unpersist()
 
     return _foreach_batch(stream, handle, checkpoint, available_now, interval, wait)
@@ -173,13 +186,15 @@ def archive_job(
     stored twice.  A replayed batch replaces its own earlier output.
     """
     stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    owner = query_tag(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = decode.valid_documents(batch)
-        stored = _read_batches(batch.sparkSession, archive, before=batch_id)
+        stored = _read_batches(batch.sparkSession, archive)
         if stored is not None:
-            docs = docs.join(stored.select("partition", "offset"), ["partition", "offset"], "left_anti")
-        _write_batch(docs, archive, batch_id)
+            positions = _earlier(stored, owner, batch_id).select("partition", "offset")
+            docs = docs.join(positions, ["partition", "offset"], "left_anti")
+        _write_batch(docs, archive, owner, batch_id)
 
     return _foreach_batch(stream, handle, checkpoint, available_now, interval, wait)
 
@@ -224,17 +239,24 @@ def count_job(
     offset is a re-delivery and is skipped.
     """
     stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    owner = query_tag(checkpoint)
+
+    def own_state(session, name: str, batch_id: int) -> DataFrame | None:
+        rows = _read_batches(session, f"{state}/{name}")
+        if rows is None:
+            return None
+        rows = rows.where((F.col(QUERY_COLUMN) == F.lit(owner)) & (F.col(BATCH_COLUMN) < batch_id))
+        last = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+        if last is None:
+            return None
+        return rows.where(F.col(BATCH_COLUMN) == last).drop(QUERY_COLUMN, BATCH_COLUMN)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        clock = _read_batches(session, f"{state}/clock", before=batch_id)
-        counts = _read_batches(session, f"{state}/counts", before=batch_id)
-        if clock is not None:
-            last = clock.agg(F.max(BATCH_COLUMN)).first()[0]
-            clock = clock.where(F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN)
-            counts = counts.where((F.col(BATCH_COLUMN) == last) & F.col("open")).select(
-                "user_id", "window_start", "tweet_count"
-            )
+        clock = own_state(session, "clock", batch_id)
+        counts = own_state(session, "counts", batch_id)
+        if counts is not None:
+            counts = counts.where(F.col("open")).select("user_id", "window_start", "tweet_count")
 
         keyed = one_per_position(
             batch.select(
@@ -266,8 +288,8 @@ def count_job(
         new_clock = new_clock.groupBy("partition").agg(
             F.max("clock").alias("clock"), F.max("last_offset").alias("last_offset")
         )
-        _write_batch(new_clock, f"{state}/clock", batch_id)
-        written_clock = session.read.parquet(batch_folder(f"{state}/clock", batch_id))
+        _write_batch(new_clock, f"{state}/clock", owner, batch_id)
+        written_clock = session.read.parquet(batch_folder(f"{state}/clock", owner, batch_id))
         oldest_clock = written_clock.select(F.min("clock")).scalar()
 
         touched = deltas.withColumn("touched", F.lit(True))
@@ -280,14 +302,14 @@ def count_job(
         )
         closes = times.shift("window_start", size_seconds + grace_seconds)
         merged = merged.withColumn("open", closes > oldest_clock)
-        _write_batch(merged, f"{state}/counts", batch_id)
+        _write_batch(merged, f"{state}/counts", owner, batch_id)
 
-        written = session.read.parquet(batch_folder(f"{state}/counts", batch_id))
+        written = session.read.parquet(batch_folder(f"{state}/counts", owner, batch_id))
         updates = written.where(F.col("touched")).select(
             F.col("user_id").alias("key"),
             codec.long_to_bytes("tweet_count").alias("value"),
         )
-        _write_batch(updates, feed, batch_id)
+        _write_batch(updates, feed, owner, batch_id)
 
     return _foreach_batch(stream, handle, checkpoint, available_now, interval, wait)
 
@@ -358,8 +380,10 @@ def watermark_count_job(
         "tweet_count",
     )
 
+    owner = query_tag(checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, sink, batch_id)
+        _write_batch(batch, sink, owner, batch_id)
 
     writer = (
         updates.writeStream.outputMode("update")
