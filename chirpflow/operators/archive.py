@@ -19,6 +19,14 @@ def as_map(doc: Column | str = "doc") -> Column:
     return F.map_from_entries(F.transform(c, lambda p: F.struct(p["name"], p["value"])))
 
 
+def as_fields(doc: Column | str = "doc") -> Column:
+    """A map document in the stored form, ``array<struct<name, value>>``."""
+    c = F.col(doc) if isinstance(doc, str) else doc
+    return F.transform(
+        F.map_entries(c), lambda e: F.struct(e["key"].alias("name"), e["value"].alias("value"))
+    )
+
+
 def stored_field(doc: Column | str, name: str) -> Column:
     """Value of field ``name`` of a stored document, or null."""
     c = F.col(doc) if isinstance(doc, str) else doc
