@@ -85,34 +85,35 @@ def pairs(msg: Column | str) -> Column:
     )
 
 
+def _last_index(names: Column, name: Column) -> Column:
+    """1-based index of the last ``name`` in ``names``; 0 when absent."""
+    from_end = F.array_position(F.reverse(names), name)
+    return F.when(from_end > 0, (F.size(names) - from_end + 1).cast("int")).otherwise(F.lit(0))
+
+
 def last_value(pair_array: Column, name: str) -> Column:
     """Value of the last pair called ``name``, or null if there is none."""
-    matching = F.filter(pair_array, lambda p: p["name"] == F.lit(name))
-    return F.try_element_at(matching, F.lit(-1))["value"]
+    index = _last_index(pair_array["name"], F.lit(name))
+    return F.when(index > 0, F.element_at(pair_array["value"], index))
 
 
 def document(pair_array: Column) -> Column:
     """``map<string,string>`` of the pairs; the last value of a name wins.
 
     Like an insertion-ordered map that is appended to: a name keeps the
-    position of its first occurrence and takes the value of its last.  The
-    map is built without relying on ``spark.sql.mapKeyDedupPolicy``.
+    position of its first occurrence and takes the value of its last.
+    Messages without repeated names, nearly all of them, zip names and
+    values directly; the others look up each name's last value.  The map
+    never relies on ``spark.sql.mapKeyDedupPolicy``.
     """
     names = pair_array["name"]
-    firsts = F.filter(
-        pair_array,
-        lambda p, i: ~F.array_contains(F.slice(names, 1, i), p["name"]),
-    )
-    merged = F.transform(
-        firsts,
-        lambda p: F.struct(
-            p["name"].alias("key"),
-            F.element_at(F.filter(pair_array, lambda q: q["name"] == p["name"]), -1)[
-                "value"
-            ].alias("value"),
-        ),
+    values = pair_array["value"]
+    distinct = F.array_distinct(names)
+    last_values = F.transform(distinct, lambda n: F.element_at(values, _last_index(names, n)))
+    return (
+        F.when(F.size(distinct) == F.size(names), F.map_from_arrays(names, values))
+        .otherwise(F.map_from_arrays(distinct, last_values))
     )
-    return F.map_from_entries(merged)
 
 
 def has_fields(doc: Column, names=REQUIRED_FIELDS) -> Column:
@@ -125,12 +126,9 @@ def has_fields(doc: Column, names=REQUIRED_FIELDS) -> Column:
 
 def pairs_have_fields(pair_array: Column, names=REQUIRED_FIELDS) -> Column:
     """True when the pairs name every field in ``names`` (same as ``has_fields``)."""
-    def named(name: str):
-        return lambda p: p["name"] == F.lit(name)
-
     test = F.lit(True)
     for name in names:
-        test = test & F.exists(pair_array, named(name))
+        test = test & F.array_contains(pair_array["name"], F.lit(name))
     return test
 
 

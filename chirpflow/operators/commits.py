@@ -102,7 +102,7 @@ def offset_resets(commits: DataFrame, bucket_seconds: int = RESET_BUCKET_SECONDS
     a table with one row per bucket.
     """
     rows = commits.distinct().withColumn(
-        "_bucket", F.floor(F.unix_seconds("committed_at") / F.lit(bucket_seconds))
+        "_bucket", F.expr(f"unix_seconds(committed_at) div {int(bucket_seconds)}")
     )
     key = ["group_id", "partition"]
     in_bucket = Window.partitionBy(*key, "_bucket").orderBy("committed_at", "committed_offset")

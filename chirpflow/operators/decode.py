@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.functions import message as msg
 from chirpflow.functions import times
+from chirpflow.operators.evaluate import derive
 from chirpflow.operators.positions import one_per_position
 
 
@@ -116,11 +117,10 @@ def filter_hashtag(log: DataFrame, tag: str = "kafka") -> DataFrame:
 
 def key_mismatch(log: DataFrame) -> DataFrame:
     """Records whose producer key is null or differs from their counting key."""
-    keyed = log.select(
-        "partition",
-        "offset",
-        "key",
-        msg.counting_key(msg.message("value")).alias("user_id"),
+    keyed = derive(
+        log,
+        ["partition", "offset", "key"],
+        {"user_id": msg.counting_key(msg.message("value"))},
     )
     return one_per_position(
         keyed.where(F.col("key").isNull() | (F.col("key") != F.col("user_id")))
@@ -134,14 +134,25 @@ def parse_disagreements(log: DataFrame) -> DataFrame:
     archive job the last ``user_id`` field trimmed; this lists where the two
     readings of the same bytes disagree.
     """
-    parsed = log.select(
-        "partition", "offset", msg.message("value").alias("message")
-    ).where(F.col("message").isNotNull())
-    compared = parsed.select(
+    with_message = derive(
+        log,
+        ["partition", "offset"],
+        {"message": msg.message("value")},
+        where=lambda r: r["message"].isNotNull(),
+    )
+    readings = derive(
+        with_message,
+        ["partition", "offset"],
+        {
+            "user_id": msg.counting_key("message"),
+            "kv": msg.pairs("message"),
+        },
+    )
+    compared = readings.select(
         "partition",
         "offset",
-        msg.counting_key("message").alias("user_id"),
-        msg.last_value(msg.pairs("message"), "user_id").alias("doc_user_id"),
+        "user_id",
+        msg.last_value(F.col("kv"), "user_id").alias("doc_user_id"),
     )
     return one_per_position(
         compared.where(

@@ -51,7 +51,7 @@ def with_stream_time(
     ``initial_clock`` (``partition, clock``) carries stream time from
     earlier input, as a streaming job does between micro-batches.
     """
-    blocked = records.withColumn(_BLOCK, F.floor(F.col("offset") / F.lit(block_size)))
+    blocked = records.withColumn(_BLOCK, F.expr(f"`offset` div {int(block_size)}"))
 
     earlier_blocks = Window.partitionBy("partition").orderBy(_BLOCK).rowsBetween(
         Window.unboundedPreceding, -1

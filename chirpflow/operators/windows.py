@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chirpflow.functions import message as msg
 from chirpflow.functions import times
 from chirpflow.operators import lateness
+from chirpflow.operators.evaluate import derive
 from chirpflow.operators.positions import one_per_position
 
 
@@ -182,8 +183,18 @@ def hashtag_window_counts(
     log: DataFrame, tag: str = "kafka", size_seconds: int = times.WINDOW_SECONDS
 ) -> DataFrame:
     """Per counting key and window, the records that pass the hashtag filter."""
-    kept = log.where(msg.carries_hashtag(msg.message("value"), tag))
-    return count_windows(keyed_windows(kept, size_seconds), size_seconds)
+    kept = derive(
+        log,
+        ["partition", "offset", "record_ts"],
+        {"message": msg.message("value")},
+        where=lambda r: msg.carries_hashtag(r["message"], tag),
+    )
+    keyed = one_per_position(
+        kept.select(
+            "partition", "offset", "record_ts", msg.counting_key("message").alias("user_id")
+        )
+    ).withColumn("window_start", times.window_start("record_ts", size_seconds))
+    return count_windows(keyed, size_seconds)
 
 
 def hashtag_share(
@@ -210,11 +221,14 @@ def hashtag_share(
 
 def tag_window_counts(log: DataFrame, size_seconds: int = times.WINDOW_SECONDS) -> DataFrame:
     """Posts per hashtag value (the last ``hashtags`` field) and window."""
-    tagged = log.select(
+    parsed = derive(
+        log, ["partition", "offset", "record_ts"], {"kv": msg.pairs(msg.message("value"))}
+    )
+    tagged = parsed.select(
         "partition",
         "offset",
         "record_ts",
-        msg.last_value(msg.pairs(msg.message("value")), "hashtags").alias("hashtags"),
+        msg.last_value(F.col("kv"), "hashtags").alias("hashtags"),
     ).where(F.col("hashtags").isNotNull())
     keyed = one_per_position(tagged).withColumn(
         "window_start", times.window_start("record_ts", size_seconds)

@@ -22,9 +22,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def ensure_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Spread an under-split input over at least ``minimum`` tasks.
+
+    A large log arrives as many files and has far more splits than cores,
+    and is returned unchanged.  A small log in a single file (or a single
+    Parquet row group) is one split; parsing it would use one core, so it
+    is spread round-robin before any per-row work.
+    """
+    spark = df.sparkSession
+    wanted = minimum or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
 def read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed input log (``tweet_log``)."""
-    return read_table(spark, tables_dir, "tweet_log")
+    """The landed input log (``tweet_log``), spread over the cores if under-split."""
+    return ensure_parallelism(read_table(spark, tables_dir, "tweet_log"))
 
 
 def read_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
