@@ -125,3 +125,14 @@ def resume_archive(
     """Documents a restarted archive job stores: at or after its positions, new."""
     waiting = commit_ops.at_or_after_resume(docs, commits, group)
     return missing_from_archive(waiting, archive)
+
+
+def coverage_per_partition(docs: DataFrame, archive: DataFrame) -> DataFrame:
+    """Per log partition: valid documents, how many are archived, how many not."""
+    stored = archived_positions(archive).distinct().withColumn("_stored", F.lit(True))
+    joined = docs.select("partition", "offset").join(stored, ["partition", "offset"], "left")
+    return joined.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("n_valid"),
+        F.count_if(F.col("_stored").isNotNull()).alias("n_archived"),
+        F.count_if(F.col("_stored").isNull()).alias("n_missing"),
+    )

@@ -284,3 +284,18 @@ def late_rate_per_partition(
         F.count_if(F.col("late")).alias("n_late"),
         F.max(F.when(F.col("late"), lateness_ms)).alias("max_lateness_ms"),
     )
+
+
+def late_drops_per_window(
+    log: DataFrame,
+    size_seconds: int = times.WINDOW_SECONDS,
+    grace_seconds: int = 0,
+    block_size: int = lateness.DEFAULT_BLOCK_SIZE,
+) -> DataFrame:
+    """Per counting key and window, the records the lateness rule dropped."""
+    timed = lateness_of_records(log, size_seconds, grace_seconds, block_size)
+    return (
+        timed.where(F.col("late"))
+        .groupBy("user_id", "window_start", "window_end")
+        .agg(F.count(F.lit(1)).alias("n_late"))
+    )

@@ -46,6 +46,7 @@ QUERIES = {
     "encode_final_counts": lateness.encode_final_counts,
     "health_per_hour": lateness.health_per_hour,
     "late_rate_per_partition": lateness.late_rate_per_partition,
+    "late_drops_per_window": lateness.late_drops_per_window,
     # the count topic
     "read_count_feed": count_topic.read_count_feed,
     "latest_count_per_key": count_topic.latest_count_per_key,
@@ -59,6 +60,7 @@ QUERIES = {
     "merge_archive": archive.merge_archive,
     "archive_gaps": archive.archive_gaps,
     "resume_archive_job": archive.resume_archive_job,
+    "archive_coverage_per_partition": archive.archive_coverage_per_partition,
     # reading jobs' commits
     "resume_positions": commits.resume_positions,
     "offset_resets": commits.offset_resets,

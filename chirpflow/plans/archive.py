@@ -57,6 +57,12 @@ def resume_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("partition", "offset", "doc")
 
 
+def archive_coverage_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log partition: valid log documents, archived ones and missing ones."""
+    docs = decode.valid_documents(read_log(spark, tables_dir))
+    return archive_ops.coverage_per_partition(docs, read_archive(spark, tables_dir))
+
+
 COUNT_DOCUMENTS_SQL = """
 SELECT count(*) AS n_documents FROM tweet_archive
 """
@@ -122,3 +128,13 @@ WHERE d.message IS NOT NULL AND d.valid
   AND NOT EXISTS (SELECT 1 FROM tweet_archive a
                   WHERE a."partition" = d."partition" AND a."offset" = d."offset")
 """
+
+ARCHIVE_COVERAGE_PER_PARTITION_SQL = LOG_CTE + """
+SELECT d."partition", count(*) AS n_valid,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM tweet_archive a
+                        WHERE a."partition" = d."partition" AND a."offset" = d."offset")) AS n_archived,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM tweet_archive a
+                        WHERE a."partition" = d."partition" AND a."offset" = d."offset")) AS n_missing
+FROM documented d WHERE d.message IS NOT NULL AND d.valid
+GROUP BY d."partition"
+"""

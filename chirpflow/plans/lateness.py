@@ -74,6 +74,11 @@ def late_rate_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.late_rate_per_partition(read_log(spark, tables_dir))
 
 
+def late_drops_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per counting key and window, how many records the lateness rule dropped."""
+    return windows.late_drops_per_window(read_log(spark, tables_dir))
+
+
 def clock_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream time each partition reached at the end of the log."""
     return late_ops.partition_clocks(read_log(spark, tables_dir))
@@ -132,3 +137,7 @@ SELECT "partition", count(*) AS n_records, count(*) FILTER (WHERE late) AS n_lat
          AS max_lateness_ms
 FROM timed GROUP BY "partition"
 """
+
+LATE_DROPS_PER_WINDOW_SQL = LOG_CTE + """
+SELECT user_id, window_start, window_end, count(*) AS n_late FROM timed WHERE late GROUP BY ALL
+"""

@@ -9,7 +9,7 @@ from chirpflow.plans import QUERIES, reference_sql
 from tests.compare import describe_difference, duckdb_over, duckdb_rows, spark_rows
 
 WITH_SQL = sorted(name for name in QUERIES if reference_sql(name) is not None)
-DATASETS = ("sf0.001", "odd")
+DATASETS = tuple(os.environ.get("CHIRPFLOW_TEST_SCALES", "sf0.001,odd").split(","))
 
 # Publishing stamps rows without a creation time with the publish time.
 _PUBLISH_TIME = re.compile(r"timestamp=20(2[7-9]|[3-9]\d)[^;]*;")
