@@ -13,21 +13,24 @@ from chirpflow.functions import codec
 from chirpflow.operators.positions import one_per_position
 
 
+def decode_counts(topic: DataFrame) -> DataFrame:
+    """Count records decoded row by row (copies of a position kept)."""
+    return topic.select(
+        "partition",
+        "offset",
+        "record_ts",
+        F.col("key").alias("user_id"),
+        codec.bytes_to_long("value").alias("tweet_count"),
+    )
+
+
 def read_count_feed(topic: DataFrame) -> DataFrame:
     """``partition, offset, record_ts, user_id, tweet_count`` per record.
 
     ``tweet_count`` is the signed big-endian reading of an 8-byte value and
     null for any other size; keys are kept exactly as landed.
     """
-    return one_per_position(
-        topic.select(
-            "partition",
-            "offset",
-            "record_ts",
-            F.col("key").alias("user_id"),
-            codec.bytes_to_long("value").alias("tweet_count"),
-        )
-    )
+    return one_per_position(decode_counts(topic))
 
 
 def count_feed_rejects(topic: DataFrame) -> DataFrame:
@@ -53,9 +56,10 @@ def latest_count_per_key(topic: DataFrame) -> DataFrame:
     """Most recent valid count per key (time, then partition, then offset).
 
     ``rank = 1`` over each key lets Spark keep only the best row per key
-    and task before the shuffle, so a hot key stays cheap.
+    and task before the shuffle, so a hot key stays cheap.  Copies of a
+    position are identical, so they need no separate dedupe here.
     """
-    counts = read_count_feed(topic).where(
+    counts = decode_counts(topic).where(
         F.col("user_id").isNotNull() & (F.col("tweet_count") >= 0)
     )
     order = Window.partitionBy("user_id").orderBy(

@@ -20,7 +20,7 @@ TEXT_FIELDS = ("user_id", "tweet_text", "hashtags")
 DEFAULT_LOG_PARTITIONS = 8
 
 # Rows per numbering chunk when offsets are assigned.
-DEFAULT_CHUNKS_PER_PARTITION = 64
+DEFAULT_ROWS_PER_CHUNK = 1 << 20
 
 
 def encode_tweets(tweets: DataFrame) -> DataFrame:
@@ -108,21 +108,32 @@ def assign_positions(
     records: DataFrame,
     partitions: int = DEFAULT_LOG_PARTITIONS,
     order_by: tuple[str, ...] = ("tweet_id",),
-    chunks: int = DEFAULT_CHUNKS_PER_PARTITION,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     first_offsets: DataFrame | None = None,
 ) -> DataFrame:
-    """Give records a log ``partition`` and dense ``offset`` s, and a ``record_ts``.
+    """Give records a log ``partition``, dense ``offset`` s and a ``record_ts``.
 
     Offsets are numbered in two levels so no log partition is numbered by a
-    single task: rows are spread over ``chunks`` chunks per partition, each
-    chunk is numbered by a window, and a small per-chunk table of counts
-    gives every chunk its starting offset.  ``first_offsets``
-    (``partition, first_offset``) continues an existing log.
+    single task, however large it is: each partition is cut into chunks of
+    about ``rows_per_chunk`` rows (by hash of the row), each chunk is
+    numbered by a window ordered by ``order_by``, and a small per-chunk
+    table of counts gives every chunk its first offset.  Within a chunk,
+    offsets follow ``order_by``.  ``first_offsets`` (``partition,
+    first_offset``) continues an existing log.
     """
     order_cols = [F.col(c) for c in order_by]
     placed = records.withColumn(
         "partition", log_partition(F.col("key"), F.struct(*order_cols), partitions)
-    ).withColumn("_chunk", F.pmod(F.xxhash64(*order_cols, F.col("value")), F.lit(chunks)))
+    )
+    # One row per log partition: bounded by ``partitions``, so broadcast.
+    chunking = placed.groupBy("partition").agg(
+        F.greatest(
+            F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_chunk))
+        ).cast("long").alias("_chunks")
+    )
+    placed = placed.join(F.broadcast(chunking), "partition").withColumn(
+        "_chunk", F.pmod(F.xxhash64(*order_cols, F.col("value")), F.col("_chunks"))
+    )
 
     sizes = placed.groupBy("partition", "_chunk").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.partitionBy("partition").orderBy("_chunk").rowsBetween(
@@ -134,7 +145,7 @@ def assign_positions(
         F.coalesce(F.sum("_size").over(earlier), F.lit(0)).cast("bigint").alias("_base"),
     )
     if first_offsets is not None:
-        bases = bases.join(first_offsets, "partition", "left").select(
+        bases = bases.join(F.broadcast(first_offsets), "partition", "left").select(
             "partition",
             "_chunk",
             (F.col("_base") + F.coalesce(F.col("first_offset"), F.lit(0))).alias("_base"),
@@ -145,5 +156,5 @@ def assign_positions(
         numbered.join(bases, ["partition", "_chunk"], "inner")
         .withColumn("offset", (F.col("_base") + F.col("_n") - 1).cast("bigint"))
         .withColumn("record_ts", F.current_timestamp())
-        .drop("_chunk", "_n", "_base")
+        .drop("_chunk", "_chunks", "_n", "_base")
     )

@@ -102,3 +102,14 @@ def test_dedupe_archive_keeps_one_per_position(spark, tmp_path, tables_dir):
     assert positioned.select("partition", "offset").distinct().count() == positioned.count()
     unpositioned = archive.where(F.col("partition").isNull()).count()
     assert out.where(F.col("partition").isNull()).count() == unpositioned
+
+
+@pytest.mark.parametrize("rows_per_chunk", [1, 7, 1 << 20])
+def test_assign_positions_dense_for_any_chunking(spark, tables_dir, rows_per_chunk):
+    encoded = publish.encode_tweets(tables.read_tweets(spark, tables_dir))
+    placed = publish.assign_positions(encoded, partitions=3, rows_per_chunk=rows_per_chunk)
+    stats = placed.groupBy("partition").agg(
+        F.min("offset").alias("lo"), F.max("offset").alias("hi"),
+        F.count(F.lit(1)).alias("n"), F.countDistinct("offset").alias("d"))
+    assert stats.where("lo <> 0 OR hi <> n - 1 OR d <> n").count() == 0
+    assert placed.count() == encoded.count()
