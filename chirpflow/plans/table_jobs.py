@@ -31,6 +31,12 @@ def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) ->
         return None
 
 
+def write_rejects(log: DataFrame, path: str) -> DataFrame:
+    """Write the raw log records that carry no message envelope."""
+    decode.malformed_records(log).write.mode("overwrite").parquet(path)
+    return log.sparkSession.read.schema(schemas.REJECTS).parquet(path)
+
+
 def write_quarantine(tweets: DataFrame, path: str) -> DataFrame:
     """Write the posts the message format would damage, with their reasons."""
     publish.quarantine_reasons(tweets).write.mode("overwrite").parquet(path)

@@ -7,6 +7,7 @@ a Kafka topic through ``kafka_records`` instead.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +20,11 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     File streams watch folders; a single file is streamed as its folder with
     a glob that matches only that file.
     """
-    files = spark.read.schema(schemas.RECORDS).parquet(path).inputFiles()
     clean = path.rstrip("/")
+    try:
+        files = spark.read.schema(schemas.RECORDS).parquet(path).inputFiles()
+    except AnalysisException:
+        return clean, None
     folder, _, name = clean.rpartition("/")
     if len(files) == 1 and files[0].endswith("/" + name):
         return folder or ".", name
@@ -29,11 +33,17 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
 
 def read_log_stream(
     spark: SparkSession,
-    path: str,
+    path: str | DataFrame,
     schema: str = schemas.RECORDS,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the records of a log folder (or file) with its declared schema."""
+    """Stream the records of a log folder (or file) with its declared schema.
+
+    A streaming DataFrame passed instead of a path (for example
+    ``kafka_records(spark.readStream, ...)``) is returned as it is.
+    """
+    if isinstance(path, DataFrame):
+        return path
     folder, glob = stream_location(spark, path)
     reader = spark.readStream.schema(schema)
     if glob:

@@ -14,6 +14,10 @@ new checkpoint) never touches it.
 * ``archive_job``          append valid documents, never twice per position
 * ``count_job``            windowed counts under the per-record lateness rule
 * ``watermark_count_job``  windowed counts under Spark's global watermark
+
+``source`` is a log folder (or one Parquet file) read as a file stream, or
+any streaming DataFrame in the log schema, such as a Kafka topic mapped by
+``sources.log_folder.kafka_records``.
 """
 
 from __future__ import annotations
@@ -93,7 +97,7 @@ def _foreach_batch(
 
 def copy_records(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     sink: str,
     checkpoint: str,
     available_now: bool = True,
@@ -123,7 +127,7 @@ def read_copied_records(spark: SparkSession, sink: str) -> DataFrame:
 
 def filter_job(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     sink: str,
     checkpoint: str,
     tag: str = "kafka",
@@ -147,7 +151,7 @@ def filter_job(
 
 def decode_job(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     fields_sink: str,
     rejects_sink: str,
     checkpoint: str,
@@ -171,7 +175,7 @@ def decode_job(
 
 def archive_job(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     archive: str,
     checkpoint: str,
     available_now: bool = True,
@@ -206,7 +210,7 @@ def read_archive_folder(spark: SparkSession, archive: str) -> DataFrame:
 
 def count_job(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     feed: str,
     state: str,
     checkpoint: str,
@@ -339,7 +343,7 @@ def read_window_updates(spark: SparkSession, state: str) -> DataFrame:
 
 def watermark_count_job(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     sink: str,
     checkpoint: str,
     size_seconds: int = times.WINDOW_SECONDS,

@@ -108,3 +108,30 @@ def test_initial_clock_carries_stream_time(spark):
     )
     late = {r["partition"]: r["late"] for r in timed.collect()}
     assert late == {0: True, 1: False}
+
+
+def test_offset_resets_two_level_matches_brute_force(spark):
+    from chirpflow.operators import commits as commit_ops
+
+    rng = random.Random(7)
+    rows, t = [], EPOCH
+    for group in ("g1", "g2"):
+        for partition in range(2):
+            offset = 100
+            for _ in range(80):
+                t = t + dt.timedelta(seconds=rng.randrange(1, 50))
+                offset = offset + rng.randrange(0, 5) if rng.random() > 0.1 else rng.randrange(0, 50)
+                rows.append((group, partition, offset, t))
+    rows += rows[:5]  # exact repeats change nothing
+    df = spark.createDataFrame(
+        rows, "group_id STRING, partition INT, committed_offset BIGINT, committed_at TIMESTAMP")
+    want = set()
+    for key in {(g, p) for g, p, _, _ in rows}:
+        history = sorted({(at, o) for g, p, o, at in rows if (g, p) == key})
+        for (at, o), (_, before) in zip(history[1:], history):
+            if o < before:
+                want.add((key[0], key[1], o, before))
+    for bucket in (60, 600, 86_400):
+        got = {(r["group_id"], r["partition"], r["committed_offset"], r["previous_offset"])
+               for r in commit_ops.offset_resets(df, bucket_seconds=bucket).collect()}
+        assert got == want

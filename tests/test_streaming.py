@@ -132,3 +132,35 @@ def test_watermark_job_on_one_batch_counts_everything(spark, tmp_path, tables_di
     assert spark_rows(got.select("user_id", "window_start", "window_end", "tweet_count")) == spark_rows(
         windows.window_counts(full_log)
     )
+
+
+def test_filter_job_resumes_after_a_stop(spark, tmp_path, tables_dir, full_log):
+    source, sink, cp = str(tmp_path / "log"), str(tmp_path / "filtered"), str(tmp_path / "cp")
+    stage_log(tables_dir, source, files=4, last=2)
+    jobs.filter_job(spark, source, sink, cp)
+    stage_log(tables_dir, source, files=4, first=2)
+    jobs.filter_job(spark, source, sink, cp)
+    jobs.filter_job(spark, source, sink, cp)
+    got = spark.read.parquet(sink).select("partition", "offset", "record_ts", "key", "value")
+    assert spark_rows(got) == spark_rows(decode.filter_hashtag(full_log))
+
+
+def test_jobs_accept_a_streaming_dataframe(spark, tmp_path, tables_dir, full_log):
+    from chirpflow.sources.log_folder import read_log_stream
+
+    source = str(tmp_path / "log")
+    stage_log(tables_dir, source, files=2)
+    stream = read_log_stream(spark, source)
+    sink = str(tmp_path / "fields")
+    jobs.decode_job(spark, stream, sink, str(tmp_path / "rejects"), str(tmp_path / "cp"))
+    got = spark.read.parquet(sink).select("partition", "offset", "pos", "field", "field_value")
+    assert spark_rows(got) == spark_rows(decode.explode_fields(full_log))
+
+
+def test_stream_from_a_folder_that_is_still_empty(spark, tmp_path, tables_dir, full_log):
+    source, sink, cp = str(tmp_path / "log"), str(tmp_path / "out"), str(tmp_path / "cp")
+    os.makedirs(source)
+    jobs.copy_records(spark, source, sink, cp)
+    stage_log(tables_dir, source, files=1)
+    jobs.copy_records(spark, source, sink, cp)
+    assert spark.read.parquet(sink).count() == full_log.count()
