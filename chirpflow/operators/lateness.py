@@ -49,7 +49,8 @@ def with_stream_time(
     ``record_ts``.  ``stream_time`` is null for a partition's first record.
 
     ``initial_clock`` (``partition, clock``) carries stream time from
-    earlier input, as a streaming job does between micro-batches.
+    earlier input, as a streaming job does between micro-batches; it has
+    one row per log partition and is broadcast.
     """
     blocked = records.withColumn(_BLOCK, F.expr(f"`offset` div {int(block_size)}"))
 
@@ -75,7 +76,7 @@ def with_stream_time(
     parts = [F.col("_in_block"), F.col("_before_block")]
     if initial_clock is not None:
         joined = joined.join(
-            initial_clock.select("partition", F.col("clock").alias("_initial")),
+            F.broadcast(initial_clock.select("partition", F.col("clock").alias("_initial"))),
             "partition",
             "left",
         )

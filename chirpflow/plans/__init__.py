@@ -77,7 +77,7 @@ QUERIES = {
 }
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """The DuckDB statement of what query ``name`` returns, if it has one.
 
     Statements live beside each query as ``<NAME>_SQL`` module constants and

@@ -27,11 +27,20 @@ def publish_count_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_count_updates(spark, f"{out}/feed").select("user_id", "tweet_count")
 
 
+# Watermark delay of the registered watermark run: records up to two minutes
+# behind the newest record time are still counted.
+WATERMARK_DELAY = "2 minutes"
+
+
 def stream_window_counts_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watermark-driven windowed counts over the log stream; last value per window."""
     out = scratch_path(spark, "stream_window_counts_watermark")
     jobs.watermark_count_job(
-        spark, table_path(tables_dir, "tweet_log"), f"{out}/updates", f"{out}/checkpoint"
+        spark,
+        table_path(tables_dir, "tweet_log"),
+        f"{out}/updates",
+        f"{out}/checkpoint",
+        delay=WATERMARK_DELAY,
     )
     return jobs.latest_window_counts(spark, f"{out}/updates")
 

@@ -246,8 +246,18 @@ def count_job(
     owner = query_tag(checkpoint)
 
     def own_state(session, name: str, batch_id: int) -> DataFrame | None:
+        """This query's state as of its latest batch before ``batch_id``.
+
+        Batch ids of a query follow each other, so the previous batch's
+        folder is read directly; only when it is missing (the first batch,
+        or a gap) are the query's folders listed.
+        """
+        try:
+            return session.read.parquet(batch_folder(f"{state}/{name}", owner, batch_id - 1))
+        except AnalysisException:
+            pass
         rows = _read_batches(session, f"{state}/{name}")
-        if rows is None:
+        if rows is None or QUERY_COLUMN not in rows.columns:
             return None
         rows = rows.where((F.col(QUERY_COLUMN) == F.lit(owner)) & (F.col(BATCH_COLUMN) < batch_id))
         last = rows.agg(F.max(BATCH_COLUMN)).first()[0]
@@ -272,7 +282,7 @@ def count_job(
         )
         if clock is not None:
             keyed = keyed.join(
-                clock.select("partition", "last_offset"), "partition", "left"
+                F.broadcast(clock.select("partition", "last_offset")), "partition", "left"
             ).where(
                 F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))
             ).drop("last_offset")

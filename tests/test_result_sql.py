@@ -5,10 +5,10 @@ import re
 
 import pytest
 
-from chirpflow.plans import QUERIES, reference_sql
+from chirpflow.plans import QUERIES, result_sql
 from tests.compare import describe_difference, duckdb_over, duckdb_rows, spark_rows
 
-WITH_SQL = sorted(name for name in QUERIES if reference_sql(name) is not None)
+WITH_SQL = sorted(name for name in QUERIES if result_sql(name) is not None)
 DATASETS = tuple(os.environ.get("CHIRPFLOW_TEST_SCALES", "sf0.001,odd").split(","))
 
 # Publishing stamps rows without a creation time with the publish time.
@@ -27,12 +27,12 @@ def _mask_publish_time(rows):
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_reference_sql(spark, data_root, name, dataset):
+def test_query_matches_its_sql(spark, data_root, name, dataset):
     tables_dir = f"{data_root}/{dataset}"
     if not os.path.isdir(tables_dir):
         pytest.skip(f"no {dataset} tables")
     got = spark_rows(QUERIES[name](spark, tables_dir))
-    want = duckdb_rows(duckdb_over(tables_dir), reference_sql(name))
+    want = duckdb_rows(duckdb_over(tables_dir), result_sql(name))
     if name == "publish_tweets":
         got, want = _mask_publish_time(got), _mask_publish_time(want)
     assert got == want, describe_difference(got, want)
