@@ -175,9 +175,16 @@ def decoded_posts(log: DataFrame) -> DataFrame:
 
 
 def field_name_profile(log: DataFrame) -> DataFrame:
-    """Per field name: pairs over all records and records with at least one."""
-    fields = explode_fields(log)
-    per_record = fields.groupBy("field", "partition", "offset").agg(
+    """Per field name: pairs over all records and records with at least one.
+
+    Only names are exploded and shuffled; values never leave the scan.
+    """
+    names = log.select(
+        "partition",
+        "offset",
+        F.posexplode(msg.pairs(msg.message("value"))["name"]).alias("pos", "field"),
+    )
+    per_record = one_per_position(names).groupBy("field", "partition", "offset").agg(
         F.count(F.lit(1)).alias("n")
     )
     return per_record.groupBy("field").agg(

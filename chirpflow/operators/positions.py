@@ -42,8 +42,26 @@ def resent_records(log: DataFrame) -> DataFrame:
     Records are grouped by ``(partition, key, value, record_ts)``; nulls
     group with nulls.  Each group with several distinct offsets gives its
     first offset and the number of offsets.
+
+    Values are the bulk of a log, so the grouping runs in two passes.  The
+    first shuffles only ``partition, offset, record_ts`` and a 64-bit hash
+    of key and value, and finds the candidate groups with several offsets.
+    The second compares exact keys and values, for candidate records only.
     """
-    records = one_per_position(log.select("partition", "offset", "record_ts", "key", "value"))
+    fingerprint = F.xxhash64(F.col("key"), F.col("value"))
+    slim = one_per_position(
+        log.select("partition", "offset", "record_ts", fingerprint.alias("_fingerprint"))
+    )
+    candidates = (
+        slim.groupBy("partition", "record_ts", "_fingerprint")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .drop("_n")
+    )
+    suspects = log.select(
+        "partition", "offset", "record_ts", "key", "value", fingerprint.alias("_fingerprint")
+    ).join(candidates, ["partition", "record_ts", "_fingerprint"], "left_semi")
+    records = one_per_position(suspects.drop("_fingerprint"))
     return (
         records.groupBy("partition", "key", "value", "record_ts")
         .agg(F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("n_copies"))

@@ -22,17 +22,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def ensure_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """Spread an under-split input over at least ``minimum`` tasks.
+# Inputs with at most this many splits count as small enough to re-spread.
+SMALL_INPUT_SPLITS = 16
+
+# Most tasks a small input is spread over.
+MAX_RESPREAD_TASKS = 64
 
-    A large log arrives as many files and has far more splits than cores,
-    and is returned unchanged.  A small log in a single file (or a single
-    Parquet row group) is one split; parsing it would use one core, so it
-    is spread round-robin before any per-row work.
+
+def ensure_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Spread a small, under-split input over more tasks before per-row work.
+
+    A log in one file (or one Parquet row group) is a single split, and its
+    parsing would run on one core.  Inputs with at most
+    ``SMALL_INPUT_SPLITS`` splits, and fewer than the wanted number, are
+    spread round-robin over ``minimum`` tasks (default: the cores, at most
+    ``MAX_RESPREAD_TASKS``).  Larger inputs are returned unchanged: their
+    many file splits already give the parallelism, and re-spreading them
+    would shuffle the whole log.
     """
     spark = df.sparkSession
-    wanted = minimum or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
+    wanted = minimum or min(spark.sparkContext.defaultParallelism, MAX_RESPREAD_TASKS)
+    splits = df.rdd.getNumPartitions()
+    if splits >= wanted or splits > SMALL_INPUT_SPLITS:
         return df
     return df.repartition(wanted)
 
