@@ -164,3 +164,34 @@ def test_stream_from_a_folder_that_is_still_empty(spark, tmp_path, tables_dir, f
     stage_log(tables_dir, source, files=1)
     jobs.copy_records(spark, source, sink, cp)
     assert spark.read.parquet(sink).count() == full_log.count()
+
+
+def test_registered_count_feed_equals_the_batch_counts(spark, tables_dir, full_log):
+    from chirpflow.plans import streams
+
+    feed = streams.publish_count_feed(spark, tables_dir)
+    want = windows.admitted_window_counts(full_log).select("user_id", "tweet_count")
+    assert spark_rows(feed) == spark_rows(want)
+
+
+def test_watermark_job_across_batches_with_a_long_delay(spark, tmp_path, tables_dir, full_log):
+    source, sink = str(tmp_path / "log"), str(tmp_path / "updates")
+    stage_log(tables_dir, source, files=4)
+    jobs.watermark_count_job(
+        spark, source, sink, str(tmp_path / "cp"), delay="1 day", max_files_per_trigger=1
+    )
+    got = jobs.latest_window_counts(spark, sink).select(
+        "user_id", "window_start", "window_end", "tweet_count")
+    assert spark_rows(got) == spark_rows(windows.window_counts(full_log))
+
+
+def test_watermark_job_with_no_delay_drops_only_late_windows(spark, tmp_path, tables_dir, full_log):
+    source, sink = str(tmp_path / "log"), str(tmp_path / "updates")
+    stage_log(tables_dir, source, files=4)
+    jobs.watermark_count_job(spark, source, sink, str(tmp_path / "cp"), max_files_per_trigger=1)
+    got = {(r["user_id"], r["window_start"]): r["tweet_count"]
+           for r in jobs.latest_window_counts(spark, sink).collect()}
+    everything = {(r["user_id"], r["window_start"]): r["tweet_count"]
+                  for r in windows.window_counts(full_log).collect()}
+    assert set(got) <= set(everything)
+    assert all(got[k] <= everything[k] for k in got)
