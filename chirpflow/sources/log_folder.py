@@ -53,11 +53,23 @@ def read_log_stream(
     return reader.parquet(folder)
 
 
-def kafka_records(reader, servers: str, topic: str, starting: str = "earliest"):
-    """Kafka records in the log schema (needs the Kafka connector on the classpath).
+def from_kafka_columns(raw: DataFrame) -> DataFrame:
+    """Kafka source rows (binary key and value) in the log schema."""
+    return raw.select(
+        F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("bigint").alias("offset"),
+        F.col("timestamp").alias("record_ts"),
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def kafka_records(reader, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
+    """A Kafka topic in the log schema (needs the Kafka connector on the classpath).
 
-    ``reader`` is ``spark.read`` or ``spark.readStream``; each job keeps its
-    own position through its checkpoint, starting at the earliest record.
+    ``reader`` is ``spark.read`` or ``spark.readStream``; a streaming job
+    keeps its own position through its checkpoint, starting at the earliest
+    record.
     """
     raw = (
         reader.format("kafka")
@@ -66,18 +78,15 @@ def kafka_records(reader, servers: str, topic: str, starting: str = "earliest"):
         .option("startingOffsets", starting)
         .load()
     )
-    return raw.select(
-        F.col("partition").cast("int").alias("partition"),
-        F.col("offset").cast("bigint").alias("offset"),
-        F.col("timestamp").alias("record_ts"),
-        F.col("key").cast("string").alias("key"),
-        F.col("value").cast("string").alias("value"),
-    )
+    return from_kafka_columns(raw)
 
 
 def kafka_sink_columns(records: DataFrame) -> DataFrame:
-    """Records as the Kafka sink expects them: ``key`` and ``value`` only."""
-    return records.select(F.col("key"), F.col("value"))
+    """Records as the Kafka sink expects them: string ``key`` and ``value``.
+
+    Binary values (such as encoded counts) pass as they are.
+    """
+    return records.select(F.col("key").cast("string").alias("key"), F.col("value"))
 
 
 def write_log(records: DataFrame, path: str, mode: str = "append") -> None:

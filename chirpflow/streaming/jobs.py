@@ -252,10 +252,11 @@ def count_job(
         folder is read directly; only when it is missing (the first batch,
         or a gap) are the query's folders listed.
         """
-        try:
-            return session.read.parquet(batch_folder(f"{state}/{name}", owner, batch_id - 1))
-        except AnalysisException:
-            pass
+        if batch_id > 0:
+            try:
+                return session.read.parquet(batch_folder(f"{state}/{name}", owner, batch_id - 1))
+            except AnalysisException:
+                pass
         rows = _read_batches(session, f"{state}/{name}")
         if rows is None or QUERY_COLUMN not in rows.columns:
             return None
