@@ -116,16 +116,8 @@ def document(pair_array: Column) -> Column:
     )
 
 
-def has_fields(doc: Column, names=REQUIRED_FIELDS) -> Column:
-    """True when the document carries every name in ``names``."""
-    test = F.lit(True)
-    for name in names:
-        test = test & F.map_contains_key(doc, F.lit(name))
-    return test
-
-
 def pairs_have_fields(pair_array: Column, names=REQUIRED_FIELDS) -> Column:
-    """True when the pairs name every field in ``names`` (same as ``has_fields``)."""
+    """True when the pairs name every field in ``names``."""
     test = F.lit(True)
     for name in names:
         test = test & F.array_contains(pair_array["name"], F.lit(name))

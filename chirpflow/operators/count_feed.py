@@ -83,9 +83,3 @@ def encode_counts(counts: DataFrame, keep_window: bool = False) -> DataFrame:
         cols.append(F.col("window_start"))
     cols.append(codec.long_to_bytes("tweet_count").alias("value"))
     return counts.select(*cols)
-
-
-def count_feed(counts: DataFrame, keep_window: bool = False) -> DataFrame:
-    """``user_id, tweet_count`` updates with the window removed (by default)."""
-    cols = ["user_id"] + (["window_start"] if keep_window else []) + ["tweet_count"]
-    return counts.select(*cols)

@@ -16,11 +16,6 @@ from chirpflow.operators.evaluate import derive
 from chirpflow.operators.positions import one_per_position
 
 
-def with_message(log: DataFrame) -> DataFrame:
-    """Add ``message``: the envelope's inner text, null when there is none."""
-    return log.withColumn("message", msg.message("value"))
-
-
 def extract_messages(log: DataFrame) -> DataFrame:
     """``partition, offset, message`` for every record."""
     return one_per_position(log.select("partition", "offset", msg.message("value").alias("message")))

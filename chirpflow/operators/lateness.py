@@ -117,8 +117,3 @@ def with_lateness(
         .withColumn("window_end", times.shift("window_start", size_seconds))
         .withColumn("late", is_late(F.col("window_end"), "stream_time", grace_seconds))
     )
-
-
-def partition_clocks(records: DataFrame) -> DataFrame:
-    """Stream time each partition reaches after ``records``: ``(partition, clock)``."""
-    return records.groupBy("partition").agg(F.max("record_ts").alias("clock"))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.functions import codec
-from chirpflow.operators import lateness as late_ops
 from chirpflow.operators import windows
 from chirpflow.plans.sql_common import LOG_CTE
 from chirpflow.sources.tables import read_log
@@ -79,11 +78,6 @@ def late_drops_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.late_drops_per_window(read_log(spark, tables_dir))
 
 
-def clock_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream time each partition reached at the end of the log."""
-    return late_ops.partition_clocks(read_log(spark, tables_dir))
-
-
 ADMITTED_RECORDS_SQL = LOG_CTE + """
 SELECT "partition", "offset", record_ts, user_id, window_start FROM timed WHERE NOT late
 """

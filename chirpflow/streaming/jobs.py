@@ -33,7 +33,7 @@ from chirpflow import schemas
 from chirpflow.functions import codec
 from chirpflow.functions import message as msg
 from chirpflow.functions import times
-from chirpflow.operators import decode, lateness
+from chirpflow.operators import count_feed, decode, lateness
 from chirpflow.operators.positions import one_per_position
 from chirpflow.sources.log_folder import read_log_stream
 
@@ -320,10 +320,7 @@ def count_job(
         _write_batch(merged, f"{state}/counts", owner, batch_id)
 
         written = session.read.parquet(batch_folder(f"{state}/counts", owner, batch_id))
-        updates = written.where(F.col("touched")).select(
-            F.col("user_id").alias("key"),
-            codec.long_to_bytes("tweet_count").alias("value"),
-        )
+        updates = count_feed.encode_counts(written.where(F.col("touched")))
         _write_batch(updates, feed, owner, batch_id)
 
     return _foreach_batch(stream, handle, checkpoint, available_now, interval, wait)

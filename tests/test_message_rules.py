@@ -4,7 +4,6 @@ All payloads are made up for the test; several are deliberately malformed.
 """
 
 import pytest
-from pyspark.sql import functions as F
 
 from chirpflow.functions import message as msg
 from chirpflow.operators import decode
