@@ -86,11 +86,6 @@ def with_stream_time(
     )
 
 
-def window_end(ts: Column | str, size_seconds: int = times.WINDOW_SECONDS) -> Column:
-    """End of the tumbling window holding ``ts``."""
-    return times.shift(times.window_start(ts, size_seconds), size_seconds)
-
-
 def is_late(
     window_end_col: Column,
     stream_time: Column | str = "stream_time",

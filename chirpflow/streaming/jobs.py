@@ -185,9 +185,13 @@ def archive_job(
 ):
     """Append one document per valid record; never a second one per position.
 
-    Each batch is anti-joined with the documents of all earlier batches, so
-    a record delivered again, in a later batch or after a restart, is not
-    stored twice.  A replayed batch replaces its own earlier output.
+    Each batch is anti-joined with the documents already stored, so a record
+    delivered again, in a later batch or after a restart, is not stored
+    twice.  Only stored documents inside the batch's offset range of each
+    log partition are read: the ranges (one row per partition) become a
+    filter that Parquet statistics use to skip files, and every batch is
+    written sorted by position to keep those statistics tight.  A replayed
+    batch replaces its own earlier output.
     """
     stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     owner = query_tag(checkpoint)
@@ -196,9 +200,22 @@ def archive_job(
         docs = decode.valid_documents(batch)
         stored = _read_batches(batch.sparkSession, archive)
         if stored is not None:
-            positions = _earlier(stored, owner, batch_id).select("partition", "offset")
+            ranges = batch.groupBy("partition").agg(
+                F.min("offset").alias("low"), F.max("offset").alias("high")
+            ).collect()
+            if not ranges:
+                return
+            in_range = F.lit(False)
+            for r in ranges:
+                in_range = in_range | (
+                    (F.col("partition") == F.lit(r["partition"]))
+                    & F.col("offset").between(F.lit(r["low"]), F.lit(r["high"]))
+                )
+            positions = _earlier(stored, owner, batch_id).where(in_range).select(
+                "partition", "offset"
+            )
             docs = docs.join(positions, ["partition", "offset"], "left_anti")
-        _write_batch(docs, archive, owner, batch_id)
+        _write_batch(docs.sortWithinPartitions("partition", "offset"), archive, owner, batch_id)
 
     return _foreach_batch(stream, handle, checkpoint, available_now, interval, wait)
 
