@@ -18,6 +18,11 @@ new checkpoint) never touches it.
 ``source`` is a log folder (or one Parquet file) read as a file stream, or
 any streaming DataFrame in the log schema, such as a Kafka topic mapped by
 ``sources.log_folder.kafka_records``.
+
+Jobs that must not emit a record twice keep, per log partition, the last
+offset they processed.  Like a Kafka consumer, they expect each partition
+in offset order, and treat a record at or below that offset (a copy of a
+position delivered again) as already processed.
 """
 
 from __future__ import annotations
@@ -95,6 +100,71 @@ def _foreach_batch(
     return _run(writer, available_now, interval, wait)
 
 
+class _BatchState:
+    """Small tables a ``foreachBatch`` job keeps, one copy per micro-batch."""
+
+    def __init__(self, root: str, owner: str):
+        self.root = root.rstrip("/")
+        self.owner = owner
+
+    def previous(self, session: SparkSession, name: str, batch_id: int) -> DataFrame | None:
+        """Table ``name`` as of this query's latest batch before ``batch_id``.
+
+        Batch ids of a query follow each other, so the previous batch's
+        folder is read directly; only when it is missing (the first batch,
+        or a gap) are the query's folders listed.
+        """
+        if batch_id > 0:
+            try:
+                return session.read.parquet(
+                    batch_folder(f"{self.root}/{name}", self.owner, batch_id - 1)
+                )
+            except AnalysisException:
+                pass
+        rows = _read_batches(session, f"{self.root}/{name}")
+        if rows is None or QUERY_COLUMN not in rows.columns:
+            return None
+        rows = rows.where(
+            (F.col(QUERY_COLUMN) == F.lit(self.owner)) & (F.col(BATCH_COLUMN) < batch_id)
+        )
+        last = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+        if last is None:
+            return None
+        return rows.where(F.col(BATCH_COLUMN) == last).drop(QUERY_COLUMN, BATCH_COLUMN)
+
+    def write(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Write table ``name`` for ``batch_id`` and read it back."""
+        _write_batch(df, f"{self.root}/{name}", self.owner, batch_id)
+        return df.sparkSession.read.parquet(batch_folder(f"{self.root}/{name}", self.owner, batch_id))
+
+
+def _skip_delivered(rows: DataFrame, progress: DataFrame | None) -> DataFrame:
+    """Rows above their partition's last processed offset.
+
+    ``progress`` has one row per log partition, so it is broadcast.
+    """
+    if progress is None:
+        return rows
+    last = F.broadcast(progress.select("partition", F.col("last_offset").alias("_last")))
+    return (
+        rows.join(last, "partition", "left")
+        .where(F.col("_last").isNull() | (F.col("offset") > F.col("_last")))
+        .drop("_last")
+    )
+
+
+def _advance(progress: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Last processed offset per partition after ``rows``."""
+    seen = rows.groupBy("partition").agg(F.max("offset").alias("last_offset"))
+    if progress is not None:
+        seen = seen.unionByName(progress.select("partition", "last_offset"))
+    return seen.groupBy("partition").agg(F.max("last_offset").alias("last_offset"))
+
+
+def _state_root(state: str | None, checkpoint: str) -> str:
+    return state or f"{checkpoint.rstrip('/')}-state"
+
+
 def copy_records(
     spark: SparkSession,
     source: str | DataFrame,
@@ -135,16 +205,23 @@ def filter_job(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
     wait: bool = True,
+    state: str | None = None,
 ):
     """Forward records whose message carries ``hashtags=<tag>`` to a log folder.
 
-    Keys and values pass unchanged; copies within a batch are written once.
+    Keys and values pass unchanged, and every position is forwarded once.
+    ``state`` (default: beside the checkpoint) holds the last processed
+    offset per partition.
     """
     stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     owner = query_tag(checkpoint)
+    kept = _BatchState(_state_root(state, checkpoint), owner)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(decode.filter_hashtag(batch, tag), sink, owner, batch_id)
+        progress = kept.previous(batch.sparkSession, "progress", batch_id)
+        fresh = _skip_delivered(batch, progress)
+        _write_batch(decode.filter_hashtag(fresh, tag), sink, owner, batch_id)
+        kept.write(_advance(progress, batch), "progress", batch_id)
 
     return _foreach_batch(stream, handle, checkpoint, available_now, interval, wait)
 
@@ -159,16 +236,24 @@ def decode_job(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
     wait: bool = True,
+    state: str | None = None,
 ):
-    """Split every message into field rows and set records without one aside."""
+    """Split every message into field rows and set records without one aside.
+
+    Each position is decoded once; ``state`` (default: beside the
+    checkpoint) holds the last processed offset per partition.
+    """
     stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     owner = query_tag(checkpoint)
+    kept = _BatchState(_state_root(state, checkpoint), owner)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        _write_batch(decode.explode_fields(batch), fields_sink, owner, batch_id)
-        _write_batch(decode.malformed_records(batch), rejects_sink, owner, batch_id)
-        batch.unpersist()
+        progress = kept.previous(batch.sparkSession, "progress", batch_id)
+        fresh = _skip_delivered(batch, progress).persist()
+        _write_batch(decode.explode_fields(fresh), fields_sink, owner, batch_id)
+        _write_batch(decode.malformed_records(fresh), rejects_sink, owner, batch_id)
+        fresh.unpersist()
+        kept.write(_advance(progress, batch), "progress", batch_id)
 
     return _foreach_batch(stream, handle, checkpoint, available_now, interval, wait)
 
@@ -262,31 +347,12 @@ def count_job(
     stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     owner = query_tag(checkpoint)
 
-    def own_state(session, name: str, batch_id: int) -> DataFrame | None:
-        """This query's state as of its latest batch before ``batch_id``.
-
-        Batch ids of a query follow each other, so the previous batch's
-        folder is read directly; only when it is missing (the first batch,
-        or a gap) are the query's folders listed.
-        """
-        if batch_id > 0:
-            try:
-                return session.read.parquet(batch_folder(f"{state}/{name}", owner, batch_id - 1))
-            except AnalysisException:
-                pass
-        rows = _read_batches(session, f"{state}/{name}")
-        if rows is None or QUERY_COLUMN not in rows.columns:
-            return None
-        rows = rows.where((F.col(QUERY_COLUMN) == F.lit(owner)) & (F.col(BATCH_COLUMN) < batch_id))
-        last = rows.agg(F.max(BATCH_COLUMN)).first()[0]
-        if last is None:
-            return None
-        return rows.where(F.col(BATCH_COLUMN) == last).drop(QUERY_COLUMN, BATCH_COLUMN)
+    kept = _BatchState(state, owner)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        clock = own_state(session, "clock", batch_id)
-        counts = own_state(session, "counts", batch_id)
+        clock = kept.previous(session, "clock", batch_id)
+        counts = kept.previous(session, "counts", batch_id)
         if counts is not None:
             counts = counts.where(F.col("open")).select("user_id", "window_start", "tweet_count")
 
@@ -298,12 +364,7 @@ def count_job(
                 msg.counting_key(msg.message("value")).alias("user_id"),
             )
         )
-        if clock is not None:
-            keyed = keyed.join(
-                F.broadcast(clock.select("partition", "last_offset")), "partition", "left"
-            ).where(
-                F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))
-            ).drop("last_offset")
+        keyed = _skip_delivered(keyed, clock)
 
         timed = lateness.with_lateness(
             keyed, size_seconds, grace_seconds, block_size,
@@ -320,8 +381,7 @@ def count_job(
         new_clock = new_clock.groupBy("partition").agg(
             F.max("clock").alias("clock"), F.max("last_offset").alias("last_offset")
         )
-        _write_batch(new_clock, f"{state}/clock", owner, batch_id)
-        written_clock = session.read.parquet(batch_folder(f"{state}/clock", owner, batch_id))
+        written_clock = kept.write(new_clock, "clock", batch_id)
         oldest_clock = written_clock.select(F.min("clock")).scalar()
 
         touched = deltas.withColumn("touched", F.lit(True))
@@ -334,9 +394,7 @@ def count_job(
         )
         closes = times.shift("window_start", size_seconds + grace_seconds)
         merged = merged.withColumn("open", closes > oldest_clock)
-        _write_batch(merged, f"{state}/counts", owner, batch_id)
-
-        written = session.read.parquet(batch_folder(f"{state}/counts", owner, batch_id))
+        written = kept.write(merged, "counts", batch_id)
         updates = count_feed.encode_counts(written.where(F.col("touched")))
         _write_batch(updates, feed, owner, batch_id)
 

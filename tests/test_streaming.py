@@ -35,9 +35,9 @@ def stage_log(tables_dir, target, files, first=0, last=None):
         os.utime(path, (stamp, stamp))
 
 
-@pytest.fixture(scope="module")
-def tables_dir(data_root):
-    return f"{data_root}/sf0.001"
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def tables_dir(data_root, request):
+    return f"{data_root}/{request.param}"
 
 
 @pytest.fixture(scope="module")
