@@ -40,9 +40,13 @@ def ensure_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
     many file splits already give the parallelism, and re-spreading them
     would shuffle the whole log.
     """
-    spark = df.sparkSession
-    wanted = minimum or min(spark.sparkContext.defaultParallelism, MAX_RESPREAD_TASKS)
-    splits = df.rdd.getNumPartitions()
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    wanted = minimum or min(cores, MAX_RESPREAD_TASKS)
     if splits >= wanted or splits > SMALL_INPUT_SPLITS:
         return df
     return df.repartition(wanted)
