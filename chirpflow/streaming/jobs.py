@@ -219,9 +219,10 @@ def filter_job(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         progress = kept.previous(batch.sparkSession, "progress", batch_id)
-        fresh = _skip_delivered(batch, progress)
+        fresh = _skip_delivered(batch, progress).persist()
         _write_batch(decode.filter_hashtag(fresh, tag), sink, owner, batch_id)
-        kept.write(_advance(progress, batch), "progress", batch_id)
+        kept.write(_advance(progress, fresh), "progress", batch_id)
+        fresh.unpersist()
 
     return _foreach_batch(stream, handle, checkpoint, available_now, interval, wait)
 
@@ -252,8 +253,8 @@ def decode_job(
         fresh = _skip_delivered(batch, progress).persist()
         _write_batch(decode.explode_fields(fresh), fields_sink, owner, batch_id)
         _write_batch(decode.malformed_records(fresh), rejects_sink, owner, batch_id)
+        kept.write(_advance(progress, fresh), "progress", batch_id)
         fresh.unpersist()
-        kept.write(_advance(progress, batch), "progress", batch_id)
 
     return _foreach_batch(stream, handle, checkpoint, available_now, interval, wait)
 
@@ -364,7 +365,7 @@ def count_job(
                 msg.counting_key(msg.message("value")).alias("user_id"),
             )
         )
-        keyed = _skip_delivered(keyed, clock)
+        keyed = _skip_delivered(keyed, clock).persist()
 
         timed = lateness.with_lateness(
             keyed, size_seconds, grace_seconds, block_size,
@@ -397,6 +398,7 @@ def count_job(
         written = kept.write(merged, "counts", batch_id)
         updates = count_feed.encode_counts(written.where(F.col("touched")))
         _write_batch(updates, feed, owner, batch_id)
+        keyed.unpersist()
 
     return _foreach_batch(stream, handle, checkpoint, available_now, interval, wait)
 
