@@ -195,3 +195,50 @@ def test_watermark_job_with_no_delay_drops_only_late_windows(spark, tmp_path, ta
                   for r in windows.window_counts(full_log).collect()}
     assert set(got) <= set(everything)
     assert all(got[k] <= everything[k] for k in got)
+
+
+# Records of one partition around a 30-second boundary, made up for the test:
+# (offset, file, user, milliseconds after 2024-01-01T00:00:00Z).
+BOUNDARY_FILES = [
+    (0, 0, "a", 1000), (1, 0, "a", 29999), (2, 0, "b", 10000), (3, 1, "b", 30000),
+    (4, 2, "a", 5000), (5, 3, "a", 6000), (6, 4, "b", 59000), (7, 4, "b", 31000),
+]
+BOUNDARY_COUNTS = {("a", 0): 2, ("b", 0): 1, ("b", 30): 3}
+
+
+def _stage_boundary(target, files):
+    import pandas as pd
+
+    epoch = pd.Timestamp("2024-01-01", tz="UTC")
+    os.makedirs(target, exist_ok=True)
+    for k in files:
+        rows = [r for r in BOUNDARY_FILES if r[1] == k]
+        frame = pd.DataFrame({
+            "partition": pd.Series([0] * len(rows), dtype="int32"),
+            "offset": pd.Series([r[0] for r in rows], dtype="int64"),
+            "record_ts": [epoch + pd.Timedelta(milliseconds=r[3]) for r in rows],
+            "key": [r[2] for r in rows],
+            "value": ['{"message":"user_id=%s; tweet_text=x"}' % r[2] for r in rows],
+        })
+        path = os.path.join(target, f"part-{k:04d}.parquet")
+        frame.to_parquet(path, index=False, coerce_timestamps="us")
+        stamp = time.time() - 1000 + k
+        os.utime(path, (stamp, stamp))
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 2, None])
+def test_count_job_gives_the_same_counts_under_every_batching(spark, tmp_path, files_per_trigger):
+    import datetime as dt
+
+    source = str(tmp_path / "log")
+    feed, state, cp = str(tmp_path / "feed"), str(tmp_path / "state"), str(tmp_path / "cp")
+    _stage_boundary(source, range(3))
+    jobs.count_job(spark, source, feed, state, cp, max_files_per_trigger=files_per_trigger)
+    _stage_boundary(source, range(3, 5))
+    jobs.count_job(spark, source, feed, state, cp, max_files_per_trigger=files_per_trigger)
+    epoch = dt.datetime(2024, 1, 1)
+    got = {
+        (r["user_id"], int((r["window_start"] - epoch).total_seconds())): r["tweet_count"]
+        for r in _last_updates(spark, state).collect()
+    }
+    assert got == BOUNDARY_COUNTS
