@@ -111,21 +111,35 @@ def admitted_window_counts(
     )
 
 
-def running_counts(admitted: DataFrame) -> DataFrame:
+def running_counts(
+    admitted: DataFrame, block_size: int = lateness.DEFAULT_BLOCK_SIZE
+) -> DataFrame:
     """Running count per (user, window) after each admitted record.
 
-    A group is one user's records in one window, bounded by the post rate
-    times the window size, not by the size of the log.
+    Records are counted in ``(partition, offset)`` order.  A single user
+    can flood one window, so the count is computed in two levels: records
+    are numbered inside pieces of one partition and at most ``block_size``
+    offsets, and a small table with one row per (user, window, piece) adds
+    the records of all earlier pieces.
     """
-    order = Window.partitionBy("user_id", "window_start").orderBy("partition", "offset")
-    return admitted.select(
+    keys = ["user_id", "window_start"]
+    blocked = admitted.withColumn("_block", F.expr(f"`offset` div {int(block_size)}"))
+    piece = [*keys, "partition", "_block"]
+    sizes = blocked.groupBy(*piece).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*keys).orderBy("partition", "_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    bases = sizes.select(
+        *piece, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).cast("bigint").alias("_base")
+    )
+    in_piece = Window.partitionBy(*piece).orderBy("offset")
+    numbered = blocked.withColumn("_n", F.row_number().over(in_piece))
+    return numbered.join(bases, piece, "inner").select(
         "partition",
         "offset",
         "user_id",
         "window_start",
-        F.count(F.lit(1)).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias(
-            "running_count"
-        ),
+        (F.col("_base") + F.col("_n")).cast("bigint").alias("running_count"),
     )
 
 

@@ -135,3 +135,31 @@ def test_offset_resets_two_level_matches_brute_force(spark):
         got = {(r["group_id"], r["partition"], r["committed_offset"], r["previous_offset"])
                for r in commit_ops.offset_resets(df, bucket_seconds=bucket).collect()}
         assert got == want
+
+
+@pytest.mark.parametrize("block_size", [1, 2, 5])
+def test_running_counts_in_small_pieces(boundary_log, block_size):
+    admitted = windows.admitted_records(boundary_log)
+    got = {r["offset"]: r["running_count"]
+           for r in windows.running_counts(admitted, block_size=block_size).collect()}
+    assert got == {o: n for o, _, _, ok, n in BOUNDARY if ok}
+
+
+@pytest.mark.parametrize("block_size", [1, 3, 1 << 20])
+def test_running_counts_match_brute_force(spark, block_size):
+    rng = random.Random(5)
+    rows = []
+    for p in range(3):
+        for o in sorted(rng.sample(range(0, 400), 80)):
+            rows.append((p, o, rng.randrange(0, 90_000), rng.choice(["a", "b"])))
+    log = _log(spark, rows)
+    admitted = windows.admitted_records(log)
+    got = {(r["partition"], r["offset"]): r["running_count"]
+           for r in windows.running_counts(admitted, block_size=block_size).collect()}
+    kept = sorted((r["user_id"], r["window_start"], r["partition"], r["offset"])
+                  for r in admitted.collect())
+    want, seen = {}, {}
+    for user, start, p, o in kept:
+        seen[(user, start)] = seen.get((user, start), 0) + 1
+        want[(p, o)] = seen[(user, start)]
+    assert got == want

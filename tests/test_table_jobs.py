@@ -113,3 +113,9 @@ def test_assign_positions_dense_for_any_chunking(spark, tables_dir, rows_per_chu
         F.count(F.lit(1)).alias("n"), F.countDistinct("offset").alias("d"))
     assert stats.where("lo <> 0 OR hi <> n - 1 OR d <> n").count() == 0
     assert placed.count() == encoded.count()
+
+
+def test_write_rejects(spark, tmp_path, tables_dir):
+    log = tables.read_log(spark, tables_dir)
+    written = table_jobs.write_rejects(log, str(tmp_path / "rejects"))
+    assert spark_rows(written) == spark_rows(decode.malformed_records(log))
