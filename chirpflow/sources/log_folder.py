@@ -89,6 +89,25 @@ def kafka_sink_columns(records: DataFrame) -> DataFrame:
     return records.select(F.col("key").cast("string").alias("key"), F.col("value"))
 
 
+def kafka_publisher(servers: str, topic: str):
+    """A per-batch publish function that writes ``key, value`` rows to a topic.
+
+    Jobs that accept a publish function call it with each micro-batch's
+    output and the batch id; Kafka delivery is at least once.
+    """
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        (
+            kafka_sink_columns(rows)
+            .write.format("kafka")
+            .option("kafka.bootstrap.servers", servers)
+            .option("topic", topic)
+            .save()
+        )
+
+    return publish
+
+
 def write_log(records: DataFrame, path: str, mode: str = "append") -> None:
     """Write records to a log folder, one folder per log partition.
 

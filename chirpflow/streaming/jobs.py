@@ -74,6 +74,14 @@ def _write_batch(df: DataFrame, root: str, tag: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, tag, batch_id))
 
 
+def _emit(df: DataFrame, target, tag: str, batch_id: int) -> None:
+    """Hand a batch's output to a publish function, or write it to a folder."""
+    if callable(target):
+        target(df, batch_id)
+    else:
+        _write_batch(df, target, tag, batch_id)
+
+
 def _read_batches(spark: SparkSession, root: str) -> DataFrame | None:
     """Everything written under ``root`` by any query, or None if nothing is."""
     try:
@@ -198,7 +206,7 @@ def read_copied_records(spark: SparkSession, sink: str) -> DataFrame:
 def filter_job(
     spark: SparkSession,
     source: str | DataFrame,
-    sink: str,
+    sink: str | Callable[[DataFrame, int], None],
     checkpoint: str,
     tag: str = "kafka",
     available_now: bool = True,
@@ -210,6 +218,8 @@ def filter_job(
     """Forward records whose message carries ``hashtags=<tag>`` to a log folder.
 
     Keys and values pass unchanged, and every position is forwarded once.
+    ``sink`` is a folder, or a publish function called with each batch's
+    records and id (for example ``sources.log_folder.kafka_publisher``).
     ``state`` (default: beside the checkpoint) holds the last processed
     offset per partition.
     """
@@ -220,7 +230,7 @@ def filter_job(
     def handle(batch: DataFrame, batch_id: int) -> None:
         progress = kept.previous(batch.sparkSession, "progress", batch_id)
         fresh = _skip_delivered(batch, progress).persist()
-        _write_batch(decode.filter_hashtag(fresh, tag), sink, owner, batch_id)
+        _emit(decode.filter_hashtag(fresh, tag), sink, owner, batch_id)
         kept.write(_advance(progress, fresh), "progress", batch_id)
         fresh.unpersist()
 
@@ -314,7 +324,7 @@ def read_archive_folder(spark: SparkSession, archive: str) -> DataFrame:
 def count_job(
     spark: SparkSession,
     source: str | DataFrame,
-    feed: str,
+    feed: str | Callable[[DataFrame, int], None],
     state: str,
     checkpoint: str,
     size_seconds: int = times.WINDOW_SECONDS,
@@ -331,7 +341,8 @@ def count_job(
     from earlier batches seeds the stream time (``lateness.with_stream_time``),
     late records are dropped, and the admitted counts are added to the open
     windows.  Every changed count is published as a ``(user, 8-byte count)``
-    record with the window removed.
+    record with the window removed, to the ``feed`` folder or through a
+    publish function called with each batch's ``key, value`` rows and id.
 
     State is two small tables written per batch under ``state``:
 
@@ -397,7 +408,7 @@ def count_job(
         merged = merged.withColumn("open", closes > oldest_clock)
         written = kept.write(merged, "counts", batch_id)
         updates = count_feed.encode_counts(written.where(F.col("touched")))
-        _write_batch(updates, feed, owner, batch_id)
+        _emit(updates, feed, owner, batch_id)
         keyed.unpersist()
 
     return _foreach_batch(stream, handle, checkpoint, available_now, interval, wait)

@@ -242,3 +242,18 @@ def test_count_job_gives_the_same_counts_under_every_batching(spark, tmp_path, f
         for r in _last_updates(spark, state).collect()
     }
     assert got == BOUNDARY_COUNTS
+
+
+def test_count_job_hands_updates_to_a_publish_function(spark, tmp_path, tables_dir, full_log):
+    source = str(tmp_path / "log")
+    stage_log(tables_dir, source, files=2)
+    published = str(tmp_path / "published")
+
+    def publish(rows, batch_id):
+        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(published)
+
+    jobs.count_job(spark, source, publish, str(tmp_path / "state"), str(tmp_path / "cp"),
+                   max_files_per_trigger=1)
+    got = spark.read.parquet(published)
+    assert got.columns[:2] == ["key", "value"]
+    assert got.count() == jobs.read_window_updates(spark, str(tmp_path / "state")).count()
