@@ -12,13 +12,17 @@ from chirpflow.plans import QUERIES
 STREAMING = {"read_records", "publish_count_feed", "stream_window_counts_watermark"}
 BATCH = sorted(set(QUERIES) - STREAMING)
 
+# Queries that read one parsed input twice (a piece table joined back to
+# its rows); the shared shuffle stage is computed once and reused.
+SHARED_INPUT = {"running_counts"}
+
 
 @pytest.fixture(scope="module")
 def tables_dir(data_root):
     return f"{data_root}/sf0.001"
 
 
-@pytest.mark.parametrize("name", BATCH)
+@pytest.mark.parametrize("name", sorted(set(BATCH) - SHARED_INPUT))
 def test_each_parse_runs_once(spark, tables_dir, name):
     plan = QUERIES[name](spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(msg.MESSAGE_PATTERN) <= 1
@@ -26,6 +30,14 @@ def test_each_parse_runs_once(spark, tables_dir, name):
     assert plan.count("split(") <= 1
 
 
+@pytest.mark.parametrize("name", sorted(SHARED_INPUT))
+def test_shared_input_is_computed_once(spark, tables_dir, name):
+    df = QUERIES[name](spark, tables_dir)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan and "Reused" in plan
+
+
 @pytest.mark.parametrize("name", BATCH)
 def test_no_python_evaluation(spark, tables_dir, name):
     plan = QUERIES[name](spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
