@@ -74,3 +74,15 @@ def test_records_split_into_messages_and_rejects(spark, data_root):
     messages = decode.extract_messages(log)
     with_message = messages.where(F.col("message").isNotNull()).count()
     assert with_message + decode.malformed_records(log).count() == positions
+
+
+def test_counts_sum_to_the_records_they_count(spark, data_root):
+    from chirpflow.operators import windows
+
+    log = spark.read.parquet(f"{data_root}/odd/tweet_log.parquet")
+    admitted = windows.admitted_records(log).count()
+    counted = windows.admitted_window_counts(log).agg(F.sum("tweet_count")).first()[0]
+    assert counted == admitted
+    positions = log.select("partition", "offset").distinct().count()
+    assert windows.window_counts(log).agg(F.sum("tweet_count")).first()[0] == positions
+    assert admitted + windows.late_records(log).count() == positions
