@@ -54,3 +54,16 @@ def test_command_line_runs_a_query(capsys, spark, data_root):
 
     assert main(["run", "count_documents", f"{data_root}/sf0.001", "--show", "1"]) == 0
     assert "n_documents" in capsys.readouterr().out
+
+
+def test_command_line_publishes_and_counts(spark, tmp_path, data_root):
+    from chirpflow.__main__ import main
+    from chirpflow.streaming import jobs
+
+    log, state = str(tmp_path / "log"), str(tmp_path / "state")
+    assert main(["publish", f"{data_root}/sf0.001/tweets.parquet", log, "--partitions", "3"]) == 0
+    assert main(["stream", "count", "--source", log, "--feed", str(tmp_path / "feed"),
+                 "--state", state, "--checkpoint", str(tmp_path / "cp")]) == 0
+    published = log_folder.read_log_folder(spark, log).count()
+    counted = jobs.read_window_updates(spark, state).agg(F.sum("tweet_count")).first()[0]
+    assert counted == published
