@@ -22,11 +22,10 @@ from chirpflow.sources.log_folder import read_log_folder, write_log
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing is there yet."""
+    reader = spark.read.schema(schema) if schema else spark.read
     try:
-        reader = spark.read.schema(schema) if schema else spark.read
-        df = reader.parquet(path)
-        df.schema  # resolves the path
-        return df
+        return reader.parquet(path)
     except AnalysisException:
         return None
 
