@@ -156,13 +156,13 @@ def closed_windows(counts: DataFrame, log: DataFrame) -> DataFrame:
 def busiest_windows(counts: DataFrame) -> DataFrame:
     """Each key's window or windows with its largest count, ties all kept.
 
-    The per-key group holds one row per active window of that key.
+    The per-key maximum is a partially aggregated ``groupBy``; a semi join
+    on ``(user_id, tweet_count)`` keeps the windows that reach it.  Unlike a
+    window over each key, this spreads a busy key's windows over tasks.
     """
-    per_key = Window.partitionBy("user_id")
-    return (
-        counts.withColumn("_max", F.max("tweet_count").over(per_key))
-        .where(F.col("tweet_count") == F.col("_max"))
-        .select("user_id", "window_start", "tweet_count")
+    maxima = counts.groupBy("user_id").agg(F.max("tweet_count").alias("tweet_count"))
+    return counts.join(maxima, ["user_id", "tweet_count"], "left_semi").select(
+        "user_id", "window_start", "tweet_count"
     )
 
 
