@@ -14,7 +14,7 @@ BATCH = sorted(set(QUERIES) - STREAMING)
 
 # Queries that read one parsed input twice (a piece table joined back to
 # its rows); the shared shuffle stage is computed once and reused.
-SHARED_INPUT = {"running_counts"}
+SHARED_INPUT = {"running_counts", "busiest_window_per_user"}
 
 
 @pytest.fixture(scope="module")
