@@ -92,6 +92,45 @@ def pending_records(log: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """How far each reading job trails the log, per partition.
+
+    For the latest commit of every job and partition: the log end offset
+    (one past the greatest offset), the records at or after the commit, and
+    ``lag_ms``, the newest record time of the partition minus the earliest
+    record time among the waiting records (null when nothing waits).
+    """
+    latest = latest_commits(commits)
+    positions = one_per_position(log.select("partition", "offset", "record_ts"))
+    bounds = checked_broadcast(latest.select("group_id", "partition", "committed_offset"))
+    waiting = positions.join(
+        bounds,
+        (positions["partition"] == bounds["partition"])
+        & (positions["offset"] >= bounds["committed_offset"]),
+        "inner",
+    ).groupBy(bounds["group_id"], bounds["partition"]).agg(
+        F.count(F.lit(1)).alias("pending"), F.min("record_ts").alias("_oldest_waiting")
+    )
+    ends = positions.groupBy("partition").agg(
+        (F.max("offset") + 1).alias("log_end_offset"), F.max("record_ts").alias("_newest")
+    )
+    lag_ms = F.floor(
+        (F.unix_micros("_newest") - F.unix_micros("_oldest_waiting")) / F.lit(1000)
+    ).cast("bigint")
+    return (
+        latest.join(waiting, ["group_id", "partition"], "left")
+        .join(ends, "partition", "left")
+        .select(
+            "group_id",
+            "partition",
+            "committed_offset",
+            "log_end_offset",
+            F.coalesce(F.col("pending"), F.lit(0)).cast("bigint").alias("pending"),
+            lag_ms.alias("lag_ms"),
+        )
+    )
+
+
 def offset_resets(commits: DataFrame, bucket_seconds: int = RESET_BUCKET_SECONDS) -> DataFrame:
     """Commits whose offset is below that of the commit just before them.
 

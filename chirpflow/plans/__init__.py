@@ -66,6 +66,7 @@ QUERIES = {
     "offset_resets": commits.offset_resets,
     "drain_records": commits.drain_records,
     "pending_records": commits.pending_records,
+    "consumer_lag": commits.consumer_lag,
     # publishing posts
     "publish_tweets": publishing.publish_tweets,
     "publish_quarantine": publishing.publish_quarantine,

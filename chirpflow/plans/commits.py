@@ -31,6 +31,11 @@ def pending_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return commit_ops.pending_records(read_log(spark, tables_dir), read_commits(spark, tables_dir))
 
 
+def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reading job and partition: offsets and time the job trails the log by."""
+    return commit_ops.consumer_lag(read_log(spark, tables_dir), read_commits(spark, tables_dir))
+
+
 RESUME_POSITIONS_SQL = "WITH " + LATEST_COMMITS_CTE + """
 SELECT group_id, "partition", committed_offset, committed_at FROM latest
 """
@@ -57,3 +62,20 @@ SELECT l.group_id, l."partition", l.committed_offset,
         WHERE p."partition" = l."partition" AND p."offset" >= l.committed_offset) AS pending
 FROM latest l
 """
+
+CONSUMER_LAG_SQL = "WITH " + LATEST_COMMITS_CTE + """
+, positions AS (SELECT DISTINCT "partition", "offset", record_ts FROM tweet_log)
+, ends AS (SELECT "partition", max("offset") + 1 AS log_end_offset, max(record_ts) AS newest
+           FROM positions GROUP BY "partition")
+, waiting AS (
+  SELECT l.group_id, l."partition", count(*) AS pending, min(p.record_ts) AS oldest
+  FROM latest l JOIN positions p
+    ON p."partition" = l."partition" AND p."offset" >= l.committed_offset
+  GROUP BY ALL)
+SELECT l.group_id, l."partition", l.committed_offset, e.log_end_offset,
+       coalesce(w.pending, 0) AS pending,
+       (epoch_us(e.newest) - epoch_us(w.oldest)) // 1000 AS lag_ms
+FROM latest l
+LEFT JOIN waiting w ON w.group_id = l.group_id AND w."partition" = l."partition"
+LEFT JOIN ends e ON e."partition" = l."partition"
+"""
