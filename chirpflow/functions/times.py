@@ -63,7 +63,10 @@ def iso_utc_text(ts: Column | str) -> Column:
     fraction = F.pmod(of_day, F.lit(MICROS_PER_SECOND))
     fraction_text = (
         F.when(fraction == 0, F.lit(""))
-        .when(F.pmod(fraction, F.lit(1000)) == 0, F.format_string(".%03d", F.floor(fraction / 1000)))
+        .when(
+            F.pmod(fraction, F.lit(1000)) == 0,
+            F.format_string(".%03d", F.floor(fraction / 1000)),
+        )
         .otherwise(F.format_string(".%06d", fraction))
     )
     return F.format_string(

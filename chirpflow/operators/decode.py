@@ -18,7 +18,8 @@ from chirpflow.operators.positions import one_per_position
 
 def extract_messages(log: DataFrame) -> DataFrame:
     """``partition, offset, message`` for every record."""
-    return one_per_position(log.select("partition", "offset", msg.message("value").alias("message")))
+    messages = log.select("partition", "offset", msg.message("value").alias("message"))
+    return one_per_position(messages)
 
 
 def key_by_user(log: DataFrame, default: str = msg.UNKNOWN_USER) -> DataFrame:

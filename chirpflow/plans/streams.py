@@ -22,7 +22,11 @@ def publish_count_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The count job run over the log stream; its published updates, decoded."""
     out = scratch_path(spark, "publish_count_feed")
     jobs.count_job(
-        spark, table_path(tables_dir, "tweet_log"), f"{out}/feed", f"{out}/state", f"{out}/checkpoint"
+        spark,
+        table_path(tables_dir, "tweet_log"),
+        f"{out}/feed",
+        f"{out}/state",
+        f"{out}/checkpoint",
     )
     return jobs.read_count_updates(spark, f"{out}/feed").select("user_id", "tweet_count")
 

@@ -142,8 +142,9 @@ class _BatchState:
 
     def write(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
         """Write table ``name`` for ``batch_id`` and read it back."""
-        _write_batch(df, f"{self.root}/{name}", self.owner, batch_id)
-        return df.sparkSession.read.parquet(batch_folder(f"{self.root}/{name}", self.owner, batch_id))
+        folder = batch_folder(f"{self.root}/{name}", self.owner, batch_id)
+        df.write.mode("overwrite").parquet(folder)
+        return df.sparkSession.read.parquet(folder)
 
 
 def _skip_delivered(rows: DataFrame, progress: DataFrame | None) -> DataFrame:
