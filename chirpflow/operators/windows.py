@@ -123,17 +123,27 @@ def running_counts(
     the records of all earlier pieces.
     """
     keys = ["user_id", "window_start"]
-    blocked = admitted.withColumn("_block", F.expr(f"`offset` div {int(block_size)}"))
     piece = [*keys, "partition", "_block"]
-    sizes = blocked.groupBy(*piece).agg(F.count(F.lit(1)).alias("_size"))
+    # One shuffle by piece feeds both the numbering and the piece table, so
+    # the admitted records are computed once.
+    blocked = admitted.withColumn(
+        "_block", F.expr(f"`offset` div {int(block_size)}")
+    ).repartition(*piece)
+    numbered = blocked.select(
+        "partition",
+        "offset",
+        "user_id",
+        "window_start",
+        "_block",
+        F.row_number().over(Window.partitionBy(*piece).orderBy("offset")).alias("_n"),
+        F.count(F.lit(1)).over(Window.partitionBy(*piece)).alias("_size"),
+    )
     earlier = Window.partitionBy(*keys).orderBy("partition", "_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    bases = sizes.select(
+    bases = numbered.where(F.col("_n") == 1).select(
         *piece, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).cast("bigint").alias("_base")
     )
-    in_piece = Window.partitionBy(*piece).orderBy("offset")
-    numbered = blocked.withColumn("_n", F.row_number().over(in_piece))
     return numbered.join(bases, piece, "inner").select(
         "partition",
         "offset",
