@@ -50,6 +50,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--window", type=int, default=30, help="window seconds (count, watermark)")
     stream.add_argument("--grace", type=int, default=0, help="grace seconds (count)")
     stream.add_argument("--delay", default="0 seconds", help="watermark delay (watermark)")
+    stream.add_argument(
+        "--mode", default="update", choices=("update", "append"), help="output mode (watermark)"
+    )
     stream.add_argument("--interval", default=None, help="trigger interval; run until stopped")
     stream.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
 
@@ -84,7 +87,7 @@ def _stream(spark, args) -> None:
     else:
         query = jobs.watermark_count_job(
             spark, args.source, args.sink, args.checkpoint,
-            size_seconds=args.window, delay=args.delay, **common,
+            size_seconds=args.window, delay=args.delay, output_mode=args.mode, **common,
         )
     if args.interval:
         query.awaitTermination()

@@ -445,6 +445,7 @@ def watermark_count_job(
     checkpoint: str,
     size_seconds: int = times.WINDOW_SECONDS,
     delay: str = "0 seconds",
+    output_mode: str = "update",
     available_now: bool = True,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
@@ -457,8 +458,12 @@ def watermark_count_job(
     only between micro-batches and is global to the stream, so it admits
     some records the per-record rule of ``count_job`` would drop, and
     results can depend on how the input was cut into batches.  Copies of a
-    position are removed while the watermark still holds them.  Changed
-    counts are written per batch (update mode).
+    position are removed while the watermark still holds them.
+
+    ``output_mode="update"`` writes every changed count per batch;
+    ``"append"`` writes one final count per window once the watermark has
+    passed its end, so windows still open when the input ends are not
+    written.
     """
     stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     keyed = (
@@ -487,7 +492,7 @@ def watermark_count_job(
         _write_batch(batch, sink, owner, batch_id)
 
     writer = (
-        updates.writeStream.outputMode("update")
+        updates.writeStream.outputMode(output_mode)
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
     )

@@ -257,3 +257,18 @@ def test_count_job_hands_updates_to_a_publish_function(spark, tmp_path, tables_d
     got = spark.read.parquet(published)
     assert got.columns[:2] == ["key", "value"]
     assert got.count() == jobs.read_window_updates(spark, str(tmp_path / "state")).count()
+
+
+def test_watermark_job_in_append_mode_emits_closed_windows_once(spark, tmp_path, tables_dir, full_log):
+    source, sink = str(tmp_path / "log"), str(tmp_path / "final")
+    stage_log(tables_dir, source, files=4)
+    jobs.watermark_count_job(spark, source, sink, str(tmp_path / "cp"), delay="1 minute",
+                             output_mode="append", max_files_per_trigger=1)
+    final = spark.read.parquet(sink)
+    assert final.groupBy("user_id", "window_start").count().where("count > 1").count() == 0
+    newest = full_log.agg(F.max("record_ts")).first()[0]
+    assert final.where(F.col("window_end") > newest).count() == 0
+    everything = {(r["user_id"], r["window_start"]): r["tweet_count"]
+                  for r in windows.window_counts(full_log).collect()}
+    for r in final.collect():
+        assert r["tweet_count"] <= everything[(r["user_id"], r["window_start"])]
