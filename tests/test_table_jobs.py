@@ -12,9 +12,9 @@ from chirpflow.sources import tables
 from tests.compare import spark_rows
 
 
-@pytest.fixture(scope="module")
-def tables_dir(data_root):
-    return f"{data_root}/sf0.001"
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def tables_dir(data_root, request):
+    return f"{data_root}/{request.param}"
 
 
 def test_publish_posts_round_trip(spark, tmp_path, tables_dir):
@@ -98,10 +98,13 @@ def test_resume_archive_appends_and_advances(spark, tmp_path, tables_dir):
 def test_dedupe_archive_keeps_one_per_position(spark, tmp_path, tables_dir):
     archive = tables.read_archive(spark, tables_dir)
     out = table_jobs.write_deduped_archive(archive, str(tmp_path / "dedupe"))
-    positioned = out.where(F.col("partition").isNotNull())
+    has_position = F.col("partition").isNotNull() & F.col("offset").isNotNull()
+    positioned = out.where(has_position)
     assert positioned.select("partition", "offset").distinct().count() == positioned.count()
-    unpositioned = archive.where(F.col("partition").isNull()).count()
-    assert out.where(F.col("partition").isNull()).count() == unpositioned
+    assert positioned.count() == archive.where(has_position).select(
+        "partition", "offset").distinct().count()
+    assert out.where(~has_position).count() == archive.where(~has_position).count()
+
 
 
 @pytest.mark.parametrize("rows_per_chunk", [1, 7, 1 << 20])
