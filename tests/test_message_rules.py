@@ -134,3 +134,32 @@ def test_no_python_udf_in_decoding_plans(log):
 def test_valid_documents_parse_the_envelope_once(log):
     plan = decode.valid_documents(log)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract") == 1
+
+
+def test_post_time_parsing(spark):
+    import datetime as dt
+
+    from chirpflow.functions import times
+
+    utc = dt.timezone.utc
+    cases = [
+        ("2026-03-02T08:00:07Z", dt.datetime(2026, 3, 2, 8, 0, 7, tzinfo=utc)),
+        ("2026-03-02T08:00:07.5Z", dt.datetime(2026, 3, 2, 8, 0, 7, 500000, tzinfo=utc)),
+        ("2026-03-02T08:00:07.179Z", dt.datetime(2026, 3, 2, 8, 0, 7, 179000, tzinfo=utc)),
+        ("2026-03-02T08:00:07.179575Z", dt.datetime(2026, 3, 2, 8, 0, 7, 179575, tzinfo=utc)),
+        ("2026-03-02T08:00:07.123456789Z", dt.datetime(2026, 3, 2, 8, 0, 7, 123456, tzinfo=utc)),
+        ("1772438407179", dt.datetime(2026, 3, 2, 8, 0, 7, 179000, tzinfo=utc)),
+        ("2026-03-02 08:00:07Z", None),
+        ("2026-03-02T08:00:07", None),
+        ("2026-13-02T08:00:07Z", None),
+        ("2026-03-02T08:00:07.1234567890Z", None),
+        ("-1772438407179", None),
+        ("99999999999999999999999", None),
+        ("", None),
+        (None, None),
+    ]
+    df = spark.createDataFrame([(c,) for c, _ in cases], "t STRING")
+    got = [r["p"] for r in df.select(times.parse_post_time("t").alias("p")).collect()]
+    for (text, want), value in zip(cases, got):
+        value = None if value is None else value.replace(tzinfo=utc)
+        assert value == want, text
