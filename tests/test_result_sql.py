@@ -45,3 +45,32 @@ def test_queries_return_declared_columns(spark, data_root):
         "user_id", "window_start", "window_end", "tweet_count"]
     assert QUERIES["decode_log"](spark, tables_dir).columns == [
         "partition", "offset", "pos", "field", "field_value"]
+
+
+SESSION_SENSITIVE = [
+    "count_posts_per_window", "health_per_hour", "decoded_posts", "publish_tweets",
+    "window_counts_batch", "running_counts", "late_records",
+]
+
+
+@pytest.mark.parametrize("name", SESSION_SENSITIVE)
+def test_results_do_not_depend_on_session_settings(spark, data_root, name):
+    settings = {
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.ansi.enabled": "false",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    saved = {key: spark.conf.get(key) for key in settings}
+    tables_dir = f"{data_root}/odd"
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        got = spark_rows(QUERIES[name](spark, tables_dir))
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    want = duckdb_rows(duckdb_over(tables_dir), result_sql(name))
+    if name == "publish_tweets":
+        got, want = _mask_publish_time(got), _mask_publish_time(want)
+    assert got == want, describe_difference(got, want)
