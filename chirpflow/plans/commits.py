@@ -22,18 +22,18 @@ def offset_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drain_records(spark: SparkSession, tables_dir: str, group: str = "decode-job") -> DataFrame:
     """Records waiting for one reading job, from its committed positions on."""
     return commit_ops.drain_records(
-        read_log(spark, tables_dir), read_commits(spark, tables_dir), group
+        read_log(spark, tables_dir, spread=False), read_commits(spark, tables_dir), group
     )
 
 
 def pending_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reading job's backlog per partition."""
-    return commit_ops.pending_records(read_log(spark, tables_dir), read_commits(spark, tables_dir))
+    return commit_ops.pending_records(read_log(spark, tables_dir, spread=False), read_commits(spark, tables_dir))
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reading job and partition: offsets and time the job trails the log by."""
-    return commit_ops.consumer_lag(read_log(spark, tables_dir), read_commits(spark, tables_dir))
+    return commit_ops.consumer_lag(read_log(spark, tables_dir, spread=False), read_commits(spark, tables_dir))
 
 
 RESUME_POSITIONS_SQL = "WITH " + LATEST_COMMITS_CTE + """

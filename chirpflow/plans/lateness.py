@@ -27,7 +27,7 @@ def admitted_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records dropped as late, with the stream time that closed their window."""
-    return windows.late_records(read_log(spark, tables_dir))
+    return windows.late_records(read_log(spark, tables_dir, spread=False))
 
 
 def running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def health_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_rate_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition: how many records arrive too late, and how late."""
-    return windows.late_rate_per_partition(read_log(spark, tables_dir))
+    return windows.late_rate_per_partition(read_log(spark, tables_dir, spread=False))
 
 
 def late_drops_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:

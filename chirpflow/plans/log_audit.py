@@ -10,12 +10,12 @@ from chirpflow.sources.tables import read_log
 
 def duplicate_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log positions that landed more than once."""
-    return positions.duplicate_positions(read_log(spark, tables_dir))
+    return positions.duplicate_positions(read_log(spark, tables_dir, spread=False))
 
 
 def resent_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records the producer appended more than once under different offsets."""
-    return positions.resent_records(read_log(spark, tables_dir))
+    return positions.resent_records(read_log(spark, tables_dir, spread=False))
 
 
 DUPLICATE_POSITIONS_SQL = """

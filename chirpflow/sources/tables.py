@@ -52,9 +52,15 @@ def ensure_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
     return df.repartition(wanted)
 
 
-def read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed input log (``tweet_log``), spread over the cores if under-split."""
-    return ensure_parallelism(read_table(spark, tables_dir, "tweet_log"))
+def read_log(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+    """The landed input log (``tweet_log``).
+
+    With ``spread`` an under-split log is spread over the cores first; that
+    pays off before per-row parsing of values, not for queries that only
+    read positions and times.
+    """
+    log = read_table(spark, tables_dir, "tweet_log")
+    return ensure_parallelism(log) if spread else log
 
 
 def read_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
