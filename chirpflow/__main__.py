@@ -5,6 +5,12 @@
     python -m chirpflow explain NAME TABLES_DIR
     python -m chirpflow stream JOB --source LOG --checkpoint DIR [outputs] [--interval 30s]
     python -m chirpflow publish TWEETS LOG [--partitions N] [--quarantine PATH]
+    python -m chirpflow table JOB [inputs and outputs]
+
+Table jobs: ``drain`` (--log --commits --output [--group]), ``rejects``
+(--log --output), ``quarantine`` (--tweets --output), ``archive-dedupe``
+(--archive --output), ``archive-merge`` (--archive --log --output) and
+``archive-resume`` (--log --archive --commits).
 
 Streaming jobs drain what is waiting and stop, unless ``--interval`` is
 given; then they run until stopped, with a trigger every interval.
@@ -21,6 +27,9 @@ from chirpflow.session import build_session
 from chirpflow.streaming import jobs
 
 STREAM_JOBS = ("copy", "filter", "decode", "archive", "count", "watermark")
+TABLE_JOBS = (
+    "drain", "rejects", "quarantine", "archive-dedupe", "archive-merge", "archive-resume"
+)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -61,9 +70,39 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("log")
     publish.add_argument("--partitions", type=int, default=8)
     publish.add_argument("--quarantine", default=None)
+    table = commands.add_parser("table", help="run a batch job that writes a table")
+    table.add_argument("job", choices=TABLE_JOBS)
+    for name in ("log", "tweets", "archive", "commits", "output"):
+        table.add_argument(f"--{name}")
+    table.add_argument("--group", default=None, help="reading job (drain, archive-resume)")
     return parser
 
 
+def _table(spark, args) -> int:
+    def log():
+        return spark.read.schema(schemas.RECORDS).parquet(args.log)
+
+    if args.job == "drain":
+        written = table_jobs.drain(log(), args.commits, args.output, args.group or "decode-job")
+    elif args.job == "rejects":
+        written = table_jobs.write_rejects(log(), args.output)
+    elif args.job == "quarantine":
+        tweets = spark.read.schema(schemas.TWEETS).parquet(args.tweets)
+        written = table_jobs.write_quarantine(tweets, args.output)
+    elif args.job == "archive-dedupe":
+        archive = spark.read.schema(schemas.ARCHIVE).parquet(args.archive)
+        written = table_jobs.write_deduped_archive(archive, args.output)
+    elif args.job == "archive-merge":
+        archive = spark.read.schema(schemas.ARCHIVE).parquet(args.archive)
+        written = table_jobs.merge_into_archive(archive, log(), args.output)
+    else:
+        written = table_jobs.resume_archive(
+            log(), args.archive, args.commits, args.group or "archive-job"
+        )
+    print(f"{args.job}: {written.count()} rows")
+    return 0
+
+
 def _stream(spark, args) -> None:
     common = {
         "interval": args.interval,
@@ -104,6 +143,8 @@ def main(argv: list[str] | None = None) -> int:
     spark.sparkContext.setLogLevel(args.log_level)
     if args.command == "stream":
         _stream(spark, args)
+    elif args.command == "table":
+        return _table(spark, args)
     elif args.command == "publish":
         tweets = spark.read.schema(schemas.TWEETS).parquet(args.tweets)
         log = table_jobs.publish_posts(tweets, args.log, args.partitions, args.quarantine)

@@ -67,3 +67,20 @@ def test_command_line_publishes_and_counts(spark, tmp_path, data_root):
     published = log_folder.read_log_folder(spark, log).count()
     counted = jobs.read_window_updates(spark, state).agg(F.sum("tweet_count")).first()[0]
     assert counted == published
+
+
+def test_command_line_table_jobs(spark, tmp_path, data_root, capsys):
+    from chirpflow.__main__ import main
+
+    tables_dir = f"{data_root}/sf0.001"
+    commits = str(tmp_path / "commits")
+    tables.read_commits(spark, tables_dir).write.parquet(commits)
+    log = f"{tables_dir}/tweet_log.parquet"
+    assert main(["table", "drain", "--log", log, "--commits", commits,
+                 "--output", str(tmp_path / "d1")]) == 0
+    assert main(["table", "drain", "--log", log, "--commits", commits,
+                 "--output", str(tmp_path / "d2")]) == 0
+    assert main(["table", "archive-dedupe", "--archive", f"{tables_dir}/tweet_archive.parquet",
+                 "--output", str(tmp_path / "dedupe")]) == 0
+    out = capsys.readouterr().out
+    assert "drain: 0 rows" in out and "archive-dedupe:" in out
