@@ -50,20 +50,26 @@ def explode_fields(log: DataFrame) -> DataFrame:
 
     ``pos`` is the 0-based index among the record's kept pairs.  Repeated
     names stay separate rows; records without a message give no rows.
+    Copies are merged once per record, on the message, and the pairs are
+    exploded after that shuffle: the same bytes move in far fewer rows.
     """
-    exploded = log.select(
+    messages = derive(
+        log,
+        ["partition", "offset"],
+        {"message": msg.message("value")},
+        where=lambda r: r["message"].isNotNull(),
+    )
+    exploded = one_per_position(messages).select(
         "partition",
         "offset",
-        F.posexplode(msg.pairs(msg.message("value"))).alias("pos", "pair"),
+        F.posexplode(msg.pairs("message")).alias("pos", "pair"),
     )
-    return one_per_position(
-        exploded.select(
-            "partition",
-            "offset",
-            F.col("pos").cast("int").alias("pos"),
-            F.col("pair.name").alias("field"),
-            F.col("pair.value").alias("field_value"),
-        )
+    return exploded.select(
+        "partition",
+        "offset",
+        F.col("pos").cast("int").alias("pos"),
+        F.col("pair.name").alias("field"),
+        F.col("pair.value").alias("field_value"),
     )
 
 
