@@ -179,17 +179,22 @@ def decoded_posts(log: DataFrame) -> DataFrame:
 def field_name_profile(log: DataFrame) -> DataFrame:
     """Per field name: pairs over all records and records with at least one.
 
-    Only names are exploded and shuffled; values never leave the scan.
+    Copies are merged on each record's list of names (values never leave
+    the scan), then one aggregation counts every name and, through the
+    first occurrence of a name in its record, the records carrying it.
     """
-    names = log.select(
-        "partition",
-        "offset",
-        F.posexplode(msg.pairs(msg.message("value"))["name"]).alias("pos", "field"),
+    names = derive(
+        log,
+        ["partition", "offset"],
+        {"names": msg.pairs(msg.message("value"))["name"]},
+        where=lambda r: r["names"].isNotNull(),
     )
-    per_record = one_per_position(names).groupBy("field", "partition", "offset").agg(
-        F.count(F.lit(1)).alias("n")
+    unique = one_per_position(names)
+    flagged = unique.select("names", F.posexplode("names").alias("pos", "field")).select(
+        "field",
+        (F.array_position("names", F.col("field")) == F.col("pos") + 1).alias("first"),
     )
-    return per_record.groupBy("field").agg(
-        F.sum("n").cast("bigint").alias("n_pairs"),
-        F.count(F.lit(1)).alias("n_records"),
+    return flagged.groupBy("field").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.count_if(F.col("first")).alias("n_records"),
     )
