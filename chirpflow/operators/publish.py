@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.functions import message as msg
 from chirpflow.functions import times
+from chirpflow.operators.evaluate import derive
 
 TEXT_FIELDS = ("user_id", "tweet_text", "hashtags")
 
@@ -39,6 +40,41 @@ def encode_tweets(tweets: DataFrame) -> DataFrame:
     )
 
 
+def round_trip(tweets: DataFrame) -> DataFrame:
+    """Publish every post, decode it back, and list the fields that do not survive.
+
+    ``decoded`` says whether the published record reads back as a valid
+    document; ``lost`` holds, sorted, the fields among ``hashtags``,
+    ``timestamp``, ``tweet_text`` and ``user_id`` whose decoded value
+    differs from the post's value (the published text for ``timestamp``),
+    a null counting as different from the text ``null``.  Repeated rows
+    stay repeated.
+    """
+    created = F.coalesce(F.col("created_at"), F.current_timestamp())
+    stamped = tweets.select(
+        "tweet_id", "user_id", "tweet_text", "hashtags", times.iso_utc_text(created).alias("_ts")
+    )
+    body = msg.message_body(F.col("user_id"), F.col("_ts"), F.col("tweet_text"), F.col("hashtags"))
+    parsed = derive(
+        stamped,
+        ["tweet_id", "user_id", "tweet_text", "hashtags", "_ts"],
+        {"kv": msg.pairs(msg.message(msg.envelope(body)))},
+    )
+    doc = msg.document(F.col("kv"))
+    checks = [
+        ("hashtags", F.col("hashtags")),
+        ("timestamp", F.col("_ts")),
+        ("tweet_text", F.col("tweet_text")),
+        ("user_id", F.col("user_id")),
+    ]
+    lost = F.filter(
+        F.array(*[F.when(~doc[name].eqNullSafe(original), F.lit(name)) for name, original in checks]),
+        lambda x: x.isNotNull(),
+    )
+    decoded = F.coalesce(msg.pairs_have_fields(F.col("kv")), F.lit(False))
+    return parsed.select("tweet_id", decoded.alias("decoded"), lost.alias("lost"))
+
+
 def _any_text(test) -> Column:
     result = F.lit(False)
     for name in TEXT_FIELDS:

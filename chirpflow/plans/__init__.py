@@ -71,6 +71,7 @@ QUERIES = {
     "publish_tweets": publishing.publish_tweets,
     "publish_quarantine": publishing.publish_quarantine,
     "latest_tweets": publishing.latest_tweets,
+    "publish_round_trip": publishing.publish_round_trip,
     # streaming runs, read back as tables
     "read_records": streams.read_records,
     "publish_count_feed": streams.publish_count_feed,
