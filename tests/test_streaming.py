@@ -272,3 +272,21 @@ def test_watermark_job_in_append_mode_emits_closed_windows_once(spark, tmp_path,
                   for r in windows.window_counts(full_log).collect()}
     for r in final.collect():
         assert r["tweet_count"] <= everything[(r["user_id"], r["window_start"])]
+
+
+def test_watermark_job_differs_from_the_per_record_rule(spark, tmp_path):
+    import datetime as dt
+
+    source, sink = str(tmp_path / "log"), str(tmp_path / "updates")
+    _stage_boundary(source, range(5))
+    jobs.watermark_count_job(spark, source, sink, str(tmp_path / "cp"))
+    epoch = dt.datetime(2024, 1, 1)
+    got = {
+        (r["user_id"], int((r["window_start"] - epoch).total_seconds())): r["tweet_count"]
+        for r in jobs.latest_window_counts(spark, sink).collect()
+    }
+    # With every file in one micro-batch the watermark has not moved yet, so
+    # the two records that arrive after window 0 closed are counted too; the
+    # per-record rule drops them under every batching.
+    assert got == {("a", 0): 4, ("b", 0): 1, ("b", 30): 3}
+    assert got[("a", 0)] > BOUNDARY_COUNTS[("a", 0)]
