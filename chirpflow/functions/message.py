@@ -97,6 +97,20 @@ def last_value(pair_array: Column, name: str) -> Column:
     return F.when(index > 0, F.element_at(pair_array["value"], index))
 
 
+def last_field(msg: Column | str, name: str) -> Column:
+    """Value of the message's last field called ``name``, or null; no full parse.
+
+    A field starts the message or follows a ``;``; its name is what comes
+    before its first ``=``, stripped of characters up to U+0020, and its
+    value runs to the next ``;``.  One native regex finds every field named
+    ``name``; the last one's value is stripped like ``pairs`` strips it.
+    """
+    edge = r"[\x00-\x20]*"
+    pattern = rf"(?:\A|;){edge}\Q{name}\E{edge}=([^;]*)"
+    values = F.regexp_extract_all(_col(msg), F.lit(pattern), 1)
+    return strip_edges(F.try_element_at(values, F.lit(-1)))
+
+
 def document(pair_array: Column) -> Column:
     """``map<string,string>`` of the pairs; the last value of a name wins.
 

@@ -245,15 +245,12 @@ def hashtag_share(
 
 def tag_window_counts(log: DataFrame, size_seconds: int = times.WINDOW_SECONDS) -> DataFrame:
     """Posts per hashtag value (the last ``hashtags`` field) and window."""
-    parsed = derive(
-        log, ["partition", "offset", "record_ts"], {"kv": msg.pairs(msg.message("value"))}
+    tagged = derive(
+        log,
+        ["partition", "offset", "record_ts"],
+        {"hashtags": msg.last_field(msg.message("value"), "hashtags")},
+        where=lambda r: r["hashtags"].isNotNull(),
     )
-    tagged = parsed.select(
-        "partition",
-        "offset",
-        "record_ts",
-        msg.last_value(F.col("kv"), "hashtags").alias("hashtags"),
-    ).where(F.col("hashtags").isNotNull())
     keyed = one_per_position(tagged).withColumn(
         "window_start", times.window_start("record_ts", size_seconds)
     )

@@ -163,3 +163,20 @@ def test_post_time_parsing(spark):
     for (text, want), value in zip(cases, got):
         value = None if value is None else value.replace(tzinfo=utc)
         assert value == want, text
+
+
+def test_last_field_agrees_with_the_full_parse(spark):
+    # Messages made up for the test, with names padded, prefixed, repeated or embedded.
+    messages = [
+        "hashtags=a; hashtags = b ;x=1", "tweet_text=hashtags=x", " hashtags\t=\tk\t",
+        "hashtagsX=1", "xhashtags=1", "hashtags=", ";hashtags=z", "a;  hashtags=q",
+        "hashtags=a=b", "user_id=u1;hashtags=kafka;", "hashtags", "", None,
+        "tweet_text=hi; hashtags=java; note hashtags=kafka",
+    ]
+    df = spark.createDataFrame([(m,) for m in messages], "m STRING")
+    rows = df.select(
+        msg.last_field("m", "hashtags").alias("fast"),
+        msg.last_value(msg.pairs("m"), "hashtags").alias("full"),
+    ).collect()
+    for m, r in zip(messages, rows):
+        assert r["fast"] == r["full"], m
