@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.llm import bpe, lines, mixing, quality, simhash, text
+from chirpflow.llm import bpe, language_id, language_model, lines, mixing, neighbours, quality, repeats, simhash, text
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -65,3 +65,32 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which lines of each document stay when later near copies of lines go."""
     return lines.repeated_lines(read(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of the labelled ones."""
+    docs = read(spark, tables_dir, "documents").select(
+        "doc_id", "text", "lang", (language_id.fold("doc_id", 3) == 1).alias("held_out")
+    )
+    found = language_id.predict_language(docs.drop("lang"), docs.filter("not held_out"))
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest_vectors(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is to a model learnt from four fifths of them."""
+    docs = read(spark, tables_dir, "documents")
+    found = language_model.score_texts(docs, language_id.fold("doc_id", 5) != 1)
+    return found.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere."""
+    found = repeats.drop_repeated_passages(read(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -119,3 +119,27 @@ def _spread(start: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
     step[start] += 1  # starts are distinct, and so are ends
     step[end] -= 1
     return np.cumsum(step[:-1], dtype=np.int8).astype(bool)
+
+
+#: A random number for each byte value, and an odd one whose powers mark places.
+BYTE_CODES = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
+PLACE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spreads every bit of 64-bit numbers over the others; one to one."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def word_hashes(words: Words) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    length = words.end - words.start
+    if not len(length):
+        return np.zeros(0, np.uint64)
+    first = np.cumsum(length) - length
+    place = np.arange(int(length.sum())) - np.repeat(first, length)
+    powers = np.cumprod(np.full(int(length.max()), PLACE))
+    codes = BYTE_CODES[words.data[_spread(words.start, words.end, len(words.data))]] * powers[place]
+    return mixed(np.add.reduceat(codes, first))
