@@ -7,7 +7,7 @@ are learnt by expectation maximisation on held-out counts: every occurrence in
 the training texts is predicted from the counts without it.
 
 Counts are looked up without any table of all words on one machine.  Texts are
-packed into blocks of a few megabytes.  A block asks for each different word
+packed into blocks of about a million tokens.  A block asks for each different word
 and word pair it holds once, and says how often they occur in its training
 texts.  Requests meet by hash, are added up, and each block gets the totals
 back.  A pair found everywhere costs one number per block.
@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from chirpflow.llm.parts import ASKED, add_up, deal, question
+from chirpflow.llm.parts import ASKED, add_up, deal, packed, question, unpacked
 from chirpflow.llm.text import LOWER, PLACE, find_words, mixed, text_blocks, word_hashes
 from chirpflow.session import scratch_path
 
-BLOCK_BYTES = 1 << 21
+#: Tokens in a block, unless one text has more.
+BLOCK_TOKENS = 1_200_000
 #: Different words and pairs that meet in one task, about.
 KEYS_PER_PART = 1 << 21
 END = np.uint64(1)
@@ -34,7 +35,7 @@ END = np.uint64(1)
 STEPS = 4
 ROUNDS = 50
 
-BLOCK_COLUMNS = "block long, ids array<{}>, training array<boolean>, sizes array<int>, words binary, tokens binary, wide boolean"
+BLOCK_COLUMNS = "block long, ids array<{}>, training array<boolean>, sizes array<int>, words binary, tokens binary"
 
 
 def pack_blocks(docs: DataFrame) -> DataFrame:
@@ -44,27 +45,35 @@ def pack_blocks(docs: DataFrame) -> DataFrame:
     token's place among them; every text ends with a token of its own.
     """
 
+    id_type = to_arrow_type(docs.schema["id"].dataType)
+
+    def block(number: int, ids: list, training: list, sizes: list, hashes: list) -> pa.RecordBatch:
+        different, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
+        return pa.RecordBatch.from_pydict({
+            "block": pa.array([number]),
+            "ids": pa.array([ids], pa.list_(id_type)),
+            "training": pa.array([training], pa.list_(pa.bool_())),
+            "sizes": pa.array([sizes], pa.list_(pa.int32())),
+            "words": pa.array([packed(np.diff(different, prepend=np.uint64(0)))], pa.binary()),
+            "tokens": pa.array([packed(tokens.astype(np.uint32))], pa.binary()),
+        })
+
     def pack(batches):
-        number = TaskContext.get().partitionId() << 32
+        number, ids, training, sizes, hashes = TaskContext.get().partitionId() << 32, [], [], [], []
         for batch in batches:
-            for row, data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
-                words = find_words(LOWER[data], offsets)
-                rows = len(offsets) - 1
-                hashes = np.full(len(words.start) + rows, END)
-                hashes[np.arange(len(words.start)) + words.row] = word_hashes(words)
-                different, tokens = np.unique(hashes, return_inverse=True)
-                wide = len(different) > 1 << 16
-                part = batch.slice(row, rows)
-                yield pa.RecordBatch.from_pydict({
-                    "block": pa.array([number]),
-                    "ids": pa.array([part.column("id").to_pylist()], pa.list_(part.column("id").type)),
-                    "training": pa.array([part.column("training").to_pylist()], pa.list_(pa.bool_())),
-                    "sizes": pa.array([(words.per_row + 1).tolist()], pa.list_(pa.int32())),
-                    "words": pa.array([different.tobytes()], pa.binary()),
-                    "tokens": pa.array([tokens.astype(np.uint32 if wide else np.uint16).tobytes()], pa.binary()),
-                    "wide": pa.array([wide]),
-                })
-                number += 1
+            for row, data, offsets in text_blocks(batch.column("text"), 1 << 21):
+                words, some = find_words(LOWER[data], offsets), batch.slice(row, len(offsets) - 1)
+                if hashes and sum(sizes) + len(words.start) > BLOCK_TOKENS:
+                    yield block(number, ids, training, sizes, hashes)
+                    number, ids, training, sizes, hashes = number + 1, [], [], [], []
+                tokens = np.full(len(words.start) + some.num_rows, END)
+                tokens[np.arange(len(words.start)) + words.row] = word_hashes(words)
+                hashes.append(tokens)
+                ids += some.column("id").to_pylist()
+                training += some.column("training").to_pylist()
+                sizes += (words.per_row + 1).tolist()
+        if hashes:
+            yield block(number, ids, training, sizes, hashes)
 
     return docs.mapInArrow(pack, BLOCK_COLUMNS.format(docs.schema["id"].dataType.simpleString()))
 
@@ -73,8 +82,8 @@ class Block:
     """A packed block, with its different word pairs."""
 
     def __init__(self, row: dict):
-        self.words = np.frombuffer(row["words"], np.uint64)
-        self.tokens = np.frombuffer(row["tokens"], np.uint32 if row["wide"] else np.uint16).astype(np.int64)
+        self.words = np.cumsum(unpacked(row["words"], np.uint64))
+        self.tokens = unpacked(row["tokens"], np.uint32).astype(np.int64)
         self.sizes = np.array(row["sizes"])
         self.training = np.repeat(np.array(row["training"], dtype=bool), self.sizes)
         before = np.r_[self.tokens[-1:], self.tokens[:-1]]  # an end comes before each text
@@ -97,7 +106,7 @@ class Block:
         counts = [np.zeros(len(keys), dtype=np.int64) for keys in self.keys]
         reply = {r["part"]: r["counts"] for r in replies}
         for kind, part, places in self.requests(parts):
-            counts[kind][places] = np.frombuffer(reply[part], np.int64)
+            counts[kind][places] = unpacked(reply[part], np.int64)
         return counts
 
 
@@ -171,14 +180,14 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     spark = docs.sparkSession
     path = scratch_path(spark, "token-blocks")
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    pack_blocks(rows).write.option("compression", "zstd").parquet(f"{path}/blocks")
+    pack_blocks(rows).write.parquet(f"{path}/blocks")
     blocks = spark.read.parquet(f"{path}/blocks")
     trained = F.aggregate(
         F.zip_with("sizes", "training", lambda size, training: F.when(training, size).otherwise(0)), F.lit(0).cast("long"), lambda a, b: a + b
     )
     tokens, n = blocks.agg(F.coalesce(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0)), F.coalesce(F.sum(trained), F.lit(0))).first()
     parts = tokens // KEYS_PER_PART + 1
-    count_everywhere(blocks, parts).write.option("compression", "zstd").parquet(f"{path}/counts")
+    count_everywhere(blocks, parts).write.parquet(f"{path}/counts")
     counts = spark.read.parquet(f"{path}/counts")
     # The first parts have the words, the others the pairs.
     different = counts.filter(F.col("part") < parts).agg(F.coalesce(F.sum("seen"), F.lit(0))).first()[0]

@@ -1,8 +1,9 @@
 """Counting keys over blocks of texts that many tasks hold.
 
 A block names each different key it has once, with how often it has it.  Keys
-are dealt to numbered parts by their upper half; each part adds up its keys, and
-answers every block in the order in which the block asked.
+are dealt to numbered parts by their size; each part adds up its keys, and
+answers every block in the order in which the block asked.  Numbers are packed
+by place of their bytes, since the higher ones are mostly alike.
 """
 
 from __future__ import annotations
@@ -11,16 +12,26 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 ASKED = "part int, block long, keys binary, own binary"
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes())
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    places = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
+
+
 def deal(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each part that some of the 64-bit ``keys`` belong to, and their places."""
-    part = (keys >> np.uint64(32)) % np.uint64(parts)
-    order = np.argsort(part, kind="stable")
-    numbers, first = np.unique(part[order], return_index=True)
+    """Each part that some of the 64-bit ``keys`` belong to, and their places, by key."""
+    order = np.argsort(keys, kind="stable")
+    part = ((keys[order] >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    numbers, first = np.unique(part, return_index=True)
     return zip(numbers.tolist(), np.split(order, first[1:]))
 
 
@@ -30,8 +41,8 @@ def question(block: int, asked: Iterable[tuple[int, np.ndarray, np.ndarray]]) ->
     return pa.RecordBatch.from_pydict({
         "part": pa.array([part for part, _, _ in asked], pa.int32()),
         "block": pa.array([block] * len(asked), pa.int64()),
-        "keys": pa.array([keys.tobytes() for _, keys, _ in asked], pa.binary()),
-        "own": pa.array([own.astype(np.uint32).tobytes() for _, _, own in asked], pa.binary()),
+        "keys": pa.array([packed(np.diff(keys, prepend=np.uint64(0))) for _, keys, _ in asked], pa.binary()),
+        "own": pa.array([packed(own.astype(np.uint32)) for _, _, own in asked], pa.binary()),
     })
 
 
@@ -42,15 +53,15 @@ def add_up(asked: DataFrame) -> DataFrame:
     """
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-        own = np.frombuffer(b"".join(table["own"].to_pylist()), np.uint32)
-        different, at = np.unique(keys, return_inverse=True)
+        keys = [np.cumsum(unpacked(steps, np.uint64)) for steps in table["keys"].to_pylist()]
+        own = np.concatenate([unpacked(own, np.uint32) for own in table["own"].to_pylist()])
+        ends = np.cumsum([*map(len, keys)])
+        different, at = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(at, own, len(different)).astype(np.int64)
-        ends = np.cumsum([len(k) // 8 for k in table["keys"].to_pylist()])
         return pa.table({
             "block": table["block"],
             "part": table["part"],
-            "counts": pa.array([c.tobytes() for c in np.split(total[at], ends[:-1])], pa.binary()),
+            "counts": pa.array([packed(c) for c in np.split(total[at], ends[:-1])], pa.binary()),
             "seen": pa.array([int((total > 0).sum())] + [0] * (len(ends) - 1), pa.int64()),
         })
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from chirpflow.llm.parts import ASKED, add_up, deal, question
+from chirpflow.llm.parts import ASKED, add_up, deal, question, unpacked
 from chirpflow.llm.text import PLACE, Words, find_words, mixed, single_spaced, text_blocks, word_hashes
 from chirpflow.session import scratch_path
 
@@ -145,7 +145,7 @@ class Passages:
         """How often the anchor of each passage occurs in the corpus."""
         total, reply = np.zeros(len(self.keys), np.int64), {r["part"]: r["counts"] for r in replies}
         for part, at in deal(self.keys, parts):
-            total[at] = np.frombuffer(reply[part], np.int64)
+            total[at] = unpacked(reply[part], np.int64)
         return total[self.key]
 
     def shared(self, total: np.ndarray):
