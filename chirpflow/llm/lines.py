@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.llm.text import unused_names
 from chirpflow.operators.evaluate import derive
-from chirpflow.session import work_dir
+from chirpflow.session import scratch_path, work_dir
 
 MAX_EDITS = 1
 #: Shorter lines, in characters, stay wherever they are.
@@ -38,19 +38,19 @@ CROWD = 1000
 BROADCAST_LINES = 500_000
 
 
-def segment_entries(text: Column, max_edits: int) -> Column:
-    """The segments a line is indexed under, and those it probes for.
+def segment_entries(text: Column, chars: Column, max_edits: int) -> Column:
+    """The segments a line of ``chars`` characters is indexed under, and those it probes for.
 
     An array of ``key, at, size, probe``.  Indexed lines of equal length find
     each other, so probes are only made where the places differ.
     """
 
     def entry(longer: int, part: int, shift: int) -> Column:
-        length = F.length(text) - longer  # of the indexed line
+        length = chars - longer  # of the indexed line
         start = F.floor(length * part / (max_edits + 1)).cast("int")
         size = F.floor(length * (part + 1) / (max_edits + 1)).cast("int") - start
         at = start + shift
-        fits = (length >= 0) & (at >= 0) & (at + size <= F.length(text))
+        fits = (length >= 0) & (at >= 0) & (at + size <= chars)
         return F.when(
             fits,
             F.struct(
@@ -85,8 +85,10 @@ def candidate_pairs(lines: DataFrame, max_edits: int, crowd: int = CROWD) -> Dat
     # Rests of lines, by the segments already shared; `probe`: not indexed.
     level = lines.select("id", F.col("line").alias("rest"), F.lit(0).cast("long").alias("within"), F.lit(False).alias("probe"))
     while True:
-        entries = level.select(
-            "id", "rest", "within", F.col("probe").alias("only_probe"), F.inline(segment_entries(F.col("rest"), max_edits))
+        measured = derive(level, level.columns, {"chars": F.length("rest")})
+        segments = segment_entries(F.col("rest"), F.col("chars"), max_edits)
+        entries = measured.select(
+            "id", "rest", "within", F.col("probe").alias("only_probe"), F.inline(segments)
         ).withColumns({"key": F.xxhash64("within", "key"), "probe": F.col("probe") | F.col("only_probe")})
         slim = entries.select("id", "key", "probe", "size")
         indexed = slim.filter("not probe")
@@ -188,20 +190,6 @@ def document_of(place: Column) -> Column:
     return ((place - F.pmod(place, F.lit(PLACES))) / PLACES).cast("long")
 
 
-def line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``(place, line)`` of the wanted ``places``, read from ``docs``."""
-    number = F.pmod("place", F.lit(PLACES)).cast("int").alias("number")
-    wanted = places.groupBy(document_of(F.col("place")).alias("doc_id")).agg(
-        F.collect_list(F.struct("place", number)).alias("wanted")
-    )
-    if places.count() <= BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
-    lines = derive(docs.join(wanted, "doc_id"), ["wanted"], {"lines": lines_of("text")})
-    found = F.transform("wanted", lambda w: F.struct(w["place"], F.get(F.col("lines"), w["number"]).alias("line")))
-    # Of rows that repeat an id, only one has the line there.
-    return lines.select(F.inline(found)).filter("line is not null").dropDuplicates(["place"])
-
-
 def first_long_lines(docs: DataFrame, max_edits: int = MAX_EDITS, crowd: int = CROWD) -> DataFrame:
     """``(doc_id, stay)``: sorted numbers of the long lines that stay in each document.
 
@@ -219,8 +207,14 @@ def first_long_lines(docs: DataFrame, max_edits: int = MAX_EDITS, crowd: int = C
         .select("doc_id", F.inline(long_lines))
         .groupBy("line").agg(F.min(place.cast("decimal(38,0)")).alias("id"))
     )
+    path = scratch_path(docs.sparkSession, "lines")
+    lines.write.option("compression", "zstd").parquet(path)
+    lines = docs.sparkSession.read.parquet(path)
     pairs = candidate_pairs(lines, max_edits, crowd).checkpoint()
-    texts = line_texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("place")).distinct()).checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    if wanted.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
+    texts = lines.join(wanted, "id").select("id", "line").checkpoint()
     pairs = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     later = near_pairs(pairs, max_edits).select(F.greatest("a", "b").alias("id")).distinct()
     return (
