@@ -90,7 +90,9 @@ def candidate_pairs(lines: DataFrame, max_edits: int, crowd: int = CROWD) -> Dat
         entries = measured.select(
             "id", "rest", "within", F.col("probe").alias("only_probe"), F.inline(segments)
         ).withColumns({"key": F.xxhash64("within", "key"), "probe": F.col("probe") | F.col("only_probe")})
-        slim = entries.select("id", "key", "probe", "size")
+        path = scratch_path(lines.sparkSession, "segments")
+        entries.select("id", "key", "probe", "size").write.parquet(path)
+        slim = lines.sparkSession.read.parquet(path)
         indexed = slim.filter("not probe")
         crowded = (
             indexed.filter("size > 0").groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > crowd).select("key")
