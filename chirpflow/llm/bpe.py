@@ -101,7 +101,9 @@ class Codec:
             lookup = ids.__getitem__
             return pa.array((b"".join(map(lookup, split(text.as_py()))) for text in texts), pa.binary())
 
-        return encoded(F.coalesce(F.make_valid_utf8(text), F.lit("")))
+        # Deterministic functions are copied into each expression that uses them,
+        # and decoding what was encoded would then encode every text again.
+        return encoded.asNondeterministic()(F.coalesce(F.make_valid_utf8(text), F.lit("")))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that packed ids stand for; null as empty."""
