@@ -20,9 +20,8 @@ WINDOW_SECONDS = 30
 ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
 ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]X"
 
-# Epoch milliseconds Spark can hold as a timestamp (years 1 to 9999).
-MIN_EPOCH_MILLIS = -62_135_596_800_000
-MAX_EPOCH_MILLIS = 253_402_300_799_999
+# Most epoch milliseconds that fit a timestamp, which counts microseconds.
+MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
 
 
 def _col(c: Column | str) -> Column:
@@ -88,7 +87,7 @@ def parse_post_time(text: Column | str) -> Column:
     t = _col(text)
     iso = F.try_to_timestamp(t, F.lit(ISO_UTC_FORMAT))
     millis = t.try_cast("bigint")
-    in_range = (millis >= F.lit(MIN_EPOCH_MILLIS)) & (millis <= F.lit(MAX_EPOCH_MILLIS))
+    in_range = millis <= F.lit(MAX_EPOCH_MILLIS)
     return (
         F.when(t.rlike(ISO_UTC_PATTERN), iso)
         .when(t.rlike(r"^[0-9]+$") & in_range, F.timestamp_millis(millis))

@@ -172,10 +172,17 @@ def drain_records(log: DataFrame, commits: DataFrame, group: str = "decode-job")
     return one_per_position(at_or_after_resume(log, commits, group))
 
 
-def next_commits(drained: DataFrame, group: str) -> DataFrame:
-    """Commits a drain makes: per partition, the offset after the last read."""
-    return drained.groupBy("partition").agg(
+def next_commits(drained: DataFrame, group: str, commits: DataFrame) -> DataFrame:
+    """Commits a drain makes: per partition, the offset after the last read.
+
+    They are later than all of ``commits``, even if those lie ahead of the clock.
+    """
+    last = commits.where(F.col("group_id") == group).groupBy("partition").agg(F.max("committed_at").alias("last"))
+    after = F.col("last") + F.expr("INTERVAL 1 MILLISECOND")
+    read = drained.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset"))
+    return read.join(last, "partition", "left").select(
         F.lit(group).alias("group_id"),
-        (F.max("offset") + 1).alias("committed_offset"),
-        F.current_timestamp().alias("committed_at"),
-    ).select("group_id", "partition", "committed_offset", "committed_at")
+        "partition",
+        "committed_offset",
+        F.greatest(F.current_timestamp(), after).alias("committed_at"),
+    )

@@ -82,12 +82,8 @@ def _any_text(test) -> Column:
     return result
 
 
-def quarantine_reasons(tweets: DataFrame) -> DataFrame:
-    """``tweet_id, reasons`` for posts the message format would damage.
-
-    Reasons, sorted: ``line_break``, ``null_field``, ``padding``,
-    ``quote``, ``separator``.  Repeated rows stay repeated.
-    """
+def _reasons() -> Column:
+    """Why the message format would damage a post; empty if it wouldn't."""
     null_field = F.lit(False)
     for name in ("user_id", "created_at", "tweet_text", "hashtags"):
         null_field = null_field | F.col(name).isNull()
@@ -99,17 +95,24 @@ def quarantine_reasons(tweets: DataFrame) -> DataFrame:
         ("quote", _any_text(lambda c: c.contains('"'))),
         ("separator", _any_text(lambda c: c.contains(";"))),
     ]
-    reasons = F.filter(
+    return F.filter(
         F.array(*[F.when(test, F.lit(name)) for name, test in checks]),
         lambda r: r.isNotNull(),
     )
-    return tweets.select("tweet_id", reasons.alias("reasons")).where(F.size("reasons") > 0)
+
+
+def quarantine_reasons(tweets: DataFrame) -> DataFrame:
+    """``tweet_id, reasons`` for posts the message format would damage.
+
+    Reasons, sorted: ``line_break``, ``null_field``, ``padding``,
+    ``quote``, ``separator``.  Repeated rows stay repeated.
+    """
+    return tweets.select("tweet_id", _reasons().alias("reasons")).where(F.size("reasons") > 0)
 
 
 def publishable(tweets: DataFrame) -> DataFrame:
-    """Posts with no quarantine reason."""
-    flagged = quarantine_reasons(tweets).select("tweet_id").distinct()
-    return tweets.join(flagged, "tweet_id", "left_anti")
+    """Versions of posts with no quarantine reason of their own."""
+    return tweets.where(F.size(_reasons()) == 0)
 
 
 def latest_tweets(tweets: DataFrame) -> DataFrame:

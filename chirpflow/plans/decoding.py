@@ -123,7 +123,7 @@ SELECT "partition", "offset", user_id, tweet_text, hashtags,
                THEN CAST(rpad(substr(ts_text, 21, least(length(ts_text) - 21, 6)), 6, '0') AS BIGINT)
                ELSE 0 END))
     WHEN regexp_full_match(ts_text, '[0-9]+')
-         AND try_cast(ts_text AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
+         AND try_cast(ts_text AS BIGINT) <= 9223372036854775
       THEN timezone('UTC', epoch_ms(CAST(ts_text AS BIGINT)))
   END AS posted_at
 FROM posts

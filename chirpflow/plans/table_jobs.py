@@ -9,6 +9,8 @@ commits.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,16 +107,18 @@ def drain(
 
     Commits are appended to ``commits_path`` (the commit history), one per
     partition read: the offset after the last record.  A second drain with
-    no new records returns nothing.
+    no new records returns nothing.  Every drain writes a folder of its own in
+    ``output_path``, which can be read as a whole; returned is this drain's.
     """
     spark = log.sparkSession
     commits = _read_or_none(spark, commits_path, schemas.COMMITS)
     if commits is None:
         commits = spark.createDataFrame([], schemas.COMMITS)
     drained = commit_ops.drain_records(log, commits, group)
-    drained.write.mode("overwrite").parquet(output_path)
-    written = spark.read.schema(schemas.RECORDS).parquet(output_path)
-    commit_ops.next_commits(written, group).write.mode("append").parquet(commits_path)
+    folder = f"{output_path.rstrip('/')}/drain={uuid.uuid4().hex}"
+    drained.write.parquet(folder)
+    written = spark.read.schema(schemas.RECORDS).parquet(folder)
+    commit_ops.next_commits(written, group, commits).write.mode("append").parquet(commits_path)
     return written
 
 
@@ -151,5 +155,5 @@ def resume_archive(
     new.write.parquet(staged)
     appended = spark.read.schema(schemas.ARCHIVE).parquet(staged)
     appended.write.mode("append").parquet(archive_path)
-    commit_ops.next_commits(read, group).write.mode("append").parquet(commits_path)
+    commit_ops.next_commits(read, group, commits).write.mode("append").parquet(commits_path)
     return appended

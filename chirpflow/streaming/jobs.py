@@ -19,10 +19,8 @@ new checkpoint) never touches it.
 any streaming DataFrame in the log schema, such as a Kafka topic mapped by
 ``sources.log_folder.kafka_records``.
 
-Jobs that must not emit a record twice keep, per log partition, the last
-offset they processed.  Like a Kafka consumer, they expect each partition
-in offset order, and treat a record at or below that offset (a copy of a
-position delivered again) as already processed.
+Jobs that must not emit a record twice keep the positions they processed and
+drop those that are delivered again.  Records may land in any order.
 """
 
 from __future__ import annotations
@@ -109,65 +107,45 @@ def _foreach_batch(
 
 
 class _BatchState:
-    """Small tables a ``foreachBatch`` job keeps, one copy per micro-batch."""
+    """Tables a ``foreachBatch`` job keeps, with one folder per micro-batch."""
 
     def __init__(self, root: str, owner: str):
         self.root = root.rstrip("/")
         self.owner = owner
 
-    def previous(self, session: SparkSession, name: str, batch_id: int) -> DataFrame | None:
-        """Table ``name`` as of this query's latest batch before ``batch_id``.
-
-        Batch ids of a query follow each other, so the previous batch's
-        folder is read directly; only when it is missing (the first batch,
-        or a gap) are the query's folders listed.
-        """
-        if batch_id > 0:
-            try:
-                return session.read.parquet(
-                    batch_folder(f"{self.root}/{name}", self.owner, batch_id - 1)
-                )
-            except AnalysisException:
-                pass
+    def earlier(self, session: SparkSession, name: str, batch_id: int) -> DataFrame | None:
+        """Rows of table ``name`` from this query's batches before ``batch_id``."""
         rows = _read_batches(session, f"{self.root}/{name}")
         if rows is None or QUERY_COLUMN not in rows.columns:
             return None
-        rows = rows.where(
-            (F.col(QUERY_COLUMN) == F.lit(self.owner)) & (F.col(BATCH_COLUMN) < batch_id)
-        )
-        last = rows.agg(F.max(BATCH_COLUMN)).first()[0]
-        if last is None:
-            return None
-        return rows.where(F.col(BATCH_COLUMN) == last).drop(QUERY_COLUMN, BATCH_COLUMN)
+        own = (F.col(QUERY_COLUMN) == F.lit(self.owner)) & (F.col(BATCH_COLUMN) < batch_id)
+        return rows.where(own).drop(QUERY_COLUMN)
 
     def write(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
         """Write table ``name`` for ``batch_id`` and read it back."""
         folder = batch_folder(f"{self.root}/{name}", self.owner, batch_id)
         df.write.mode("overwrite").parquet(folder)
-        return df.sparkSession.read.parquet(folder)
+        return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _skip_delivered(rows: DataFrame, progress: DataFrame | None) -> DataFrame:
-    """Rows above their partition's last processed offset.
+def _without(rows: DataFrame, done: DataFrame | None) -> DataFrame:
+    """``rows`` at positions that ``done`` lacks.
 
-    ``progress`` has one row per log partition, so it is broadcast.
+    Only positions between the smallest and greatest offset of ``rows`` are
+    read; tables of positions are written in order, so others are skipped by
+    their Parquet statistics.
     """
-    if progress is None:
+    if done is None:
         return rows
-    last = F.broadcast(progress.select("partition", F.col("last_offset").alias("_last")))
-    return (
-        rows.join(last, "partition", "left")
-        .where(F.col("_last").isNull() | (F.col("offset") > F.col("_last")))
-        .drop("_last")
-    )
+    low, high = rows.agg(F.min("offset"), F.max("offset")).first()
+    if low is None:
+        return rows
+    near = done.where(F.col("offset").between(low, high)).select("partition", "offset")
+    return rows.join(near, ["partition", "offset"], "left_anti")
 
 
-def _advance(progress: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Last processed offset per partition after ``rows``."""
-    seen = rows.groupBy("partition").agg(F.max("offset").alias("last_offset"))
-    if progress is not None:
-        seen = seen.unionByName(progress.select("partition", "last_offset"))
-    return seen.groupBy("partition").agg(F.max("last_offset").alias("last_offset"))
+def _positions(rows: DataFrame) -> DataFrame:
+    return rows.select("partition", "offset").distinct().sortWithinPartitions("partition", "offset")
 
 
 def _state_root(state: str | None, checkpoint: str) -> str:
@@ -221,18 +199,16 @@ def filter_job(
     Keys and values pass unchanged, and every position is forwarded once.
     ``sink`` is a folder, or a publish function called with each batch's
     records and id (for example ``sources.log_folder.kafka_publisher``).
-    ``state`` (default: beside the checkpoint) holds the last processed
-    offset per partition.
+    ``state`` (default: beside the checkpoint) holds the processed positions.
     """
     stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     owner = query_tag(checkpoint)
     kept = _BatchState(_state_root(state, checkpoint), owner)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        progress = kept.previous(batch.sparkSession, "progress", batch_id)
-        fresh = _skip_delivered(batch, progress).persist()
+        fresh = _without(batch, kept.earlier(batch.sparkSession, "positions", batch_id)).persist()
         _emit(decode.filter_hashtag(fresh, tag), sink, owner, batch_id)
-        kept.write(_advance(progress, fresh), "progress", batch_id)
+        kept.write(_positions(fresh), "positions", batch_id)
         fresh.unpersist()
 
     return _foreach_batch(stream, handle, checkpoint, available_now, interval, wait)
@@ -253,18 +229,17 @@ def decode_job(
     """Split every message into field rows and set records without one aside.
 
     Each position is decoded once; ``state`` (default: beside the
-    checkpoint) holds the last processed offset per partition.
+    checkpoint) holds the processed positions.
     """
     stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     owner = query_tag(checkpoint)
     kept = _BatchState(_state_root(state, checkpoint), owner)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        progress = kept.previous(batch.sparkSession, "progress", batch_id)
-        fresh = _skip_delivered(batch, progress).persist()
+        fresh = _without(batch, kept.earlier(batch.sparkSession, "positions", batch_id)).persist()
         _write_batch(decode.explode_fields(fresh), fields_sink, owner, batch_id)
         _write_batch(decode.malformed_records(fresh), rejects_sink, owner, batch_id)
-        kept.write(_advance(progress, fresh), "progress", batch_id)
+        kept.write(_positions(fresh), "positions", batch_id)
         fresh.unpersist()
 
     return _foreach_batch(stream, handle, checkpoint, available_now, interval, wait)
@@ -284,11 +259,9 @@ def archive_job(
 
     Each batch is anti-joined with the documents already stored, so a record
     delivered again, in a later batch or after a restart, is not stored
-    twice.  Only stored documents inside the batch's offset range of each
-    log partition are read: the ranges (one row per partition) become a
-    filter that Parquet statistics use to skip files, and every batch is
-    written sorted by position to keep those statistics tight.  A replayed
-    batch replaces its own earlier output.
+    twice.  Only stored documents inside the batch's offset range are read;
+    every batch is written sorted by position, so that Parquet statistics
+    skip the others.  A replayed batch replaces its own earlier output.
     """
     stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     owner = query_tag(checkpoint)
@@ -297,21 +270,7 @@ def archive_job(
         docs = decode.valid_documents(batch)
         stored = _read_batches(batch.sparkSession, archive)
         if stored is not None:
-            ranges = batch.groupBy("partition").agg(
-                F.min("offset").alias("low"), F.max("offset").alias("high")
-            ).collect()
-            if not ranges:
-                return
-            in_range = F.lit(False)
-            for r in ranges:
-                in_range = in_range | (
-                    (F.col("partition") == F.lit(r["partition"]))
-                    & F.col("offset").between(F.lit(r["low"]), F.lit(r["high"]))
-                )
-            positions = _earlier(stored, owner, batch_id).where(in_range).select(
-                "partition", "offset"
-            )
-            docs = docs.join(positions, ["partition", "offset"], "left_anti")
+            docs = _without(docs, _earlier(stored, owner, batch_id))
         _write_batch(docs.sortWithinPartitions("partition", "offset"), archive, owner, batch_id)
 
     return _foreach_batch(stream, handle, checkpoint, available_now, interval, wait)
@@ -338,78 +297,74 @@ def count_job(
 ):
     """Count posts per user and window, dropping late records record by record.
 
-    Per micro-batch: records are keyed by user, each log partition's clock
-    from earlier batches seeds the stream time (``lateness.with_stream_time``),
-    late records are dropped, and the admitted counts are added to the open
-    windows.  Every changed count is published as a ``(user, 8-byte count)``
-    record with the window removed, to the ``feed`` folder or through a
-    publish function called with each batch's ``key, value`` rows and id.
-
-    State is two small tables written per batch under ``state``:
+    The result doesn't depend on the order in which records land.  A batch that
+    brings offsets below others already counted can make those records late, so
+    lateness is worked out again from the lowest new offset of each partition,
+    and windows change by the difference.  In offset order nothing is repeated.
+    Every changed count, 0 included, is published as a ``(user, 8-byte count)``
+    record with the window removed, to the ``feed`` folder or through a publish
+    function called with each batch's ``key, value`` rows and id.
 
-    * ``clock``   one row per log partition: stream time and last offset
-    * ``counts``  open windows' counts, and the windows this batch changed
+    Tables under ``state``, written per batch:
 
-    A window is dropped from the state once every partition's clock has
-    passed its end (plus grace): no admitted record can reach it again.
-
-    Each partition's records must arrive in offset order, as a Kafka source
-    delivers them; a record at or below its partition's last processed
-    offset is a re-delivery and is skipped.
+    * ``records``  position, time and user of each processed record
+    * ``extents``  per log partition: offsets from and to, greatest record time
+    * ``counts``   new totals of the windows the batch changed
     """
     stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     owner = query_tag(checkpoint)
-
     kept = _BatchState(state, owner)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        clock = kept.previous(session, "clock", batch_id)
-        counts = kept.previous(session, "counts", batch_id)
-        if counts is not None:
-            counts = counts.where(F.col("open")).select("user_id", "window_start", "tweet_count")
-
-        keyed = one_per_position(
-            batch.select(
-                "partition",
-                "offset",
-                "record_ts",
-                msg.counting_key(msg.message("value")).alias("user_id"),
-            )
+    columns = ["partition", "offset", "record_ts", "user_id"]
+    window = ["user_id", "window_start"]
+
+    def repeated_part(session: SparkSession, records: DataFrame, new: DataFrame, batch_id: int):
+        """Counted records from each lowest new offset on, and the clocks before it."""
+        lowest = F.broadcast(new.groupBy("partition").agg(F.min("offset").alias("lowest")))
+        extents = kept.earlier(session, "extents", batch_id).join(lowest, "partition")
+        clocks = extents.where("to < lowest").select("partition", "clock")
+        reached = extents.where("to >= lowest").select(BATCH_COLUMN).distinct().collect()
+        old = records.where(F.col(BATCH_COLUMN).isin([row[0] for row in reached])).join(lowest, "partition")
+        clocks = clocks.unionByName(
+            old.where("offset < lowest").select("partition", F.col("record_ts").alias("clock"))
         )
-        keyed = _skip_delivered(keyed, clock).persist()
+        clocks = clocks.groupBy("partition").agg(F.max("clock").alias("clock"))
+        return old.where("offset >= lowest").select(*columns), clocks
 
-        timed = lateness.with_lateness(
-            keyed, size_seconds, grace_seconds, block_size,
-            initial_clock=None if clock is None else clock.select("partition", "clock"),
-        )
-        deltas = timed.where(~F.col("late")).groupBy("user_id", "window_start").agg(
-            F.count(F.lit(1)).alias("tweet_count")
-        )
+    def admitted(records: DataFrame, clocks: DataFrame | None, sign: int) -> DataFrame:
+        timed = lateness.with_lateness(records, size_seconds, grace_seconds, block_size, clocks)
+        return timed.where(~F.col("late")).groupBy(*window).agg((sign * F.count("*")).alias("change"))
 
-        batch_clock = keyed.groupBy("partition").agg(
-            F.max("record_ts").alias("clock"), F.max("offset").alias("last_offset")
-        )
-        new_clock = batch_clock if clock is None else clock.unionByName(batch_clock)
-        new_clock = new_clock.groupBy("partition").agg(
-            F.max("clock").alias("clock"), F.max("last_offset").alias("last_offset")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        user = msg.counting_key(msg.message("value")).alias("user_id")
+        keyed = one_per_position(batch.select("partition", "offset", "record_ts", user)).persist()
+        records = kept.earlier(session, "records", batch_id)
+        new = kept.write(
+            _without(keyed, records).select(*columns).sortWithinPartitions("partition", "offset"), "records", batch_id
         )
-        written_clock = kept.write(new_clock, "clock", batch_id)
-        oldest_clock = written_clock.select(F.min("clock")).scalar()
-
-        touched = deltas.withColumn("touched", F.lit(True))
-        if counts is not None:
-            carried = counts.withColumn("touched", F.lit(False))
-            touched = carried.unionByName(touched)
-        merged = touched.groupBy("user_id", "window_start").agg(
-            F.sum("tweet_count").cast("bigint").alias("tweet_count"),
-            F.max("touched").alias("touched"),
+        if records is None:
+            changes = admitted(new, None, 1)
+        else:
+            again, clocks = repeated_part(session, records, new, batch_id)
+            changes = admitted(new.unionByName(again), clocks, 1).unionByName(admitted(again, clocks, -1))
+            changes = changes.groupBy(*window).agg(F.sum("change").alias("change")).where("change <> 0")
+        changes = changes.persist()
+        counts = kept.earlier(session, "counts", batch_id)
+        if counts is None:
+            totals = changes.withColumnRenamed("change", "tweet_count")
+        else:
+            first, last = changes.agg(F.min("window_start"), F.max("window_start")).first()
+            counts = counts.where(F.col("window_start").between(first, last))
+            before = counts.groupBy(*window).agg(F.max_by("tweet_count", BATCH_COLUMN).alias("before"))
+            total = F.coalesce("before", F.lit(0)) + F.col("change")
+            totals = changes.join(before, window, "left").select(*window, total.alias("tweet_count"))
+        written = kept.write(totals.sortWithinPartitions("window_start"), "counts", batch_id)
+        extents = new.groupBy("partition").agg(
+            F.min("offset").alias("from"), F.max("offset").alias("to"), F.max("record_ts").alias("clock")
         )
-        closes = times.shift("window_start", size_seconds + grace_seconds)
-        merged = merged.withColumn("open", closes > oldest_clock)
-        written = kept.write(merged, "counts", batch_id)
-        updates = count_feed.encode_counts(written.where(F.col("touched")))
-        _emit(updates, feed, owner, batch_id)
+        kept.write(extents, "extents", batch_id)
+        _emit(count_feed.encode_counts(written), feed, owner, batch_id)
+        changes.unpersist()
         keyed.unpersist()
 
     return _foreach_batch(stream, handle, checkpoint, available_now, interval, wait)
@@ -428,7 +383,6 @@ def read_window_updates(spark: SparkSession, state: str) -> DataFrame:
     """Window counts changed by each batch of ``count_job``, with the window."""
     return (
         spark.read.parquet(f"{state}/counts")
-        .where(F.col("touched"))
         .select(
             F.col(BATCH_COLUMN).cast("bigint").alias(BATCH_COLUMN),
             "user_id",

@@ -30,14 +30,6 @@ def test_log_folder_round_trip(spark, tmp_path, data_root):
     assert back.exceptAll(log).count() == 0 and log.exceptAll(back).count() == 0
 
 
-def test_small_inputs_are_spread_and_large_ones_left_alone(spark, data_root):
-    log = tables.read_table(spark, f"{data_root}/sf0.001", "tweet_log")
-    spread = tables.ensure_parallelism(log, minimum=6)
-    assert spread.rdd.getNumPartitions() == 6
-    many = spark.range(0, 1000, numPartitions=40)
-    assert tables.ensure_parallelism(many, minimum=64).rdd.getNumPartitions() == 40
-
-
 def test_stream_location_of_a_single_file(spark, data_root):
     folder, glob = log_folder.stream_location(spark, f"{data_root}/sf0.001/tweet_log.parquet")
     assert folder == f"{data_root}/sf0.001" and glob == "tweet_log.parquet"

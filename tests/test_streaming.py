@@ -3,6 +3,7 @@
 import os
 import time
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -13,18 +14,22 @@ from chirpflow.streaming import jobs
 from tests.compare import spark_rows
 
 
-def stage_log(tables_dir, target, files, first=0, last=None):
+def stage_log(tables_dir, target, files, first=0, last=None, landed=False):
     """Write the log as ``files`` files, each partition's records in offset order.
 
-    File k holds the k-th slice of every partition; files get increasing
+    File k holds the k-th slice of every partition, or with ``landed`` of the
+    rows as they landed, in no order of offsets; files get increasing
     modification times so a file stream reads them in order.  Only files
     ``first`` to ``last - 1`` are written.
     """
     table = pq.read_table(f"{tables_dir}/tweet_log.parquet").to_pandas()
-    table = table.sort_values(["partition", "offset"], kind="stable")
-    rank = table.groupby("partition").cumcount()
-    size = table.groupby("partition")["offset"].transform("count")
-    table["_file"] = (rank * files // size).astype(int)
+    if landed:
+        table["_file"] = np.arange(len(table)) * files // len(table)
+    else:
+        table = table.sort_values(["partition", "offset"], kind="stable")
+        rank = table.groupby("partition").cumcount()
+        size = table.groupby("partition")["offset"].transform("count")
+        table["_file"] = (rank * files // size).astype(int)
     os.makedirs(target, exist_ok=True)
     last = files if last is None else last
     for k in range(first, last):
@@ -290,3 +295,22 @@ def test_watermark_job_differs_from_the_per_record_rule(spark, tmp_path):
     # per-record rule drops them under every batching.
     assert got == {("a", 0): 4, ("b", 0): 1, ("b", 30): 3}
     assert got[("a", 0)] > BOUNDARY_COUNTS[("a", 0)]
+
+
+def test_jobs_lose_nothing_that_lands_out_of_order(spark, tmp_path, tables_dir, full_log):
+    source = str(tmp_path / "log")
+    path = lambda name: str(tmp_path / name)
+    for first, last in ((0, 2), (2, 4)):  # with a stop in between
+        stage_log(tables_dir, source, 4, first, last, landed=True)
+        jobs.filter_job(spark, source, path("filtered"), path("cp1"), max_files_per_trigger=1)
+        jobs.decode_job(spark, source, path("fields"), path("rejects"), path("cp2"), max_files_per_trigger=1)
+        jobs.count_job(spark, source, path("feed"), path("counts"), path("cp3"), max_files_per_trigger=1)
+    filtered = spark.read.parquet(path("filtered")).select(*full_log.columns)
+    assert spark_rows(filtered) == spark_rows(decode.filter_hashtag(full_log))
+    fields = spark.read.parquet(path("fields")).select("partition", "offset", "pos", "field", "field_value")
+    assert spark_rows(fields) == spark_rows(decode.explode_fields(full_log))
+    rejects = spark.read.parquet(path("rejects")).select("partition", "offset", "value")
+    assert spark_rows(rejects) == spark_rows(decode.malformed_records(full_log))
+    counts = _last_updates(spark, path("counts")).where("tweet_count > 0")
+    want = windows.admitted_window_counts(full_log).select("user_id", "window_start", "tweet_count")
+    assert spark_rows(counts) == spark_rows(want)

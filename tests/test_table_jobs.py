@@ -122,3 +122,21 @@ def test_write_rejects(spark, tmp_path, tables_dir):
     log = tables.read_log(spark, tables_dir)
     written = table_jobs.write_rejects(log, str(tmp_path / "rejects"))
     assert spark_rows(written) == spark_rows(decode.malformed_records(log))
+
+
+def test_a_clean_version_of_a_post_is_publishable(spark):
+    rows = [(1, "u1", "clean"), (1, "u1", "a; b"), (2, "u2", None)]
+    tweets = spark.createDataFrame(rows, "tweet_id long, user_id string, tweet_text string")
+    tweets = tweets.selectExpr("*", "timestamp '2026-03-02 08:00:00' created_at", "'kafka' hashtags")
+    assert [(r.tweet_id, r.tweet_text) for r in publish.publishable(tweets).collect()] == [(1, "clean")]
+
+
+def test_drains_advance_past_commits_ahead_of_the_clock(spark, tmp_path):
+    commits, output = str(tmp_path / "commits"), str(tmp_path / "out")
+    ahead = "SELECT 'decode-job' group_id, 0 `partition`, 2L committed_offset, timestamp '2999-01-01 00:00:00' committed_at"
+    spark.sql(ahead).write.parquet(commits)
+    log = lambda n: spark.range(n).selectExpr(
+        "0 `partition`", "id offset", "timestamp '2026-03-02 08:00:00' record_ts", "'k' key", "'v' value"
+    )
+    assert [table_jobs.drain(log(n), commits, output).count() for n in (5, 5, 7)] == [3, 0, 2]
+    assert sorted(r.offset for r in spark.read.parquet(output).collect()) == [2, 3, 4, 5, 6]
