@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 #: Vectors that centroids are fitted to, and how many of them share one.
 SAMPLE, PER_LIST = 20_000, 40
 #: A vector is in up to so many lists, none farther than the nearest times this.
-COPIES, COPY_RATIO = 4, 1.1
+COPIES, COPY_RATIO = 4, 1.2
 #: A query reads up to so many lists, none farther than the nearest times this.
-PROBES, PROBE_RATIO = 96, 1.35
+PROBES, PROBE_RATIO = 160, 1.5
 #: Vectors and queries of a list that one task compares at a time.
 BLOCK = 8192
 
@@ -57,7 +57,7 @@ class Centroids:
         found = self.starts[np.argsort(distances(vectors, self.points[self.starts]), axis=1)[:, :8]]
         best = np.full(len(vectors), np.inf)
         while True:
-            found = np.concatenate([found, self.near[found[:, :8]].reshape(len(vectors), -1)], axis=1)
+            found = np.concatenate([found, self.near[found[:, : max(8, wanted // 4)]].reshape(len(vectors), -1)], axis=1)
             found.sort(axis=1)
             gap = ((vectors[:, None] - self.points[found]) ** 2).sum(axis=2)
             gap[:, 1:][found[:, 1:] == found[:, :-1]] = np.inf
