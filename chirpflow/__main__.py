@@ -13,7 +13,9 @@ Table jobs: ``drain`` (--log --commits --output [--group]), ``rejects``
 ``archive-resume`` (--log --archive --commits).
 
 Streaming jobs drain what is waiting and stop, unless ``--interval`` is
-given; then they run until stopped, with a trigger every interval.
+given; then they run until stopped, with a trigger every interval.  With
+``--kafka HOST:PORT``, ``--source`` names a topic of those brokers, and so
+does the output of ``filter`` (--sink) and ``count`` (--feed).
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ import sys
 from chirpflow import schemas
 from chirpflow.plans import QUERIES, table_jobs
 from chirpflow.session import build_session
+from chirpflow.sources import log_folder
 from chirpflow.streaming import jobs
 
 STREAM_JOBS = ("copy", "filter", "decode", "archive", "count", "watermark")
@@ -48,7 +51,9 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = commands.add_parser("stream", help="run a streaming job")
     stream.add_argument("job", choices=STREAM_JOBS)
-    stream.add_argument("--source", required=True, help="log folder or Parquet file")
+    stream.add_argument("--source", required=True, help="log folder, Parquet file or topic")
+    stream.add_argument("--kafka", metavar="SERVERS", help="read and publish topics of these brokers")
+    stream.add_argument("--max-offsets", type=int, default=None, help="records per micro-batch of a topic")
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--sink", help="output folder (copy, filter, archive, watermark)")
     stream.add_argument("--fields", help="field table folder (decode)")
@@ -108,24 +113,33 @@ def _stream(spark, args) -> None:
         "interval": args.interval,
         "max_files_per_trigger": args.max_files,
     }
+    source, sink, feed = args.source, args.sink, args.feed
+    if args.kafka:
+        source = log_folder.kafka_records(
+            spark.readStream, args.kafka, args.source, max_offsets_per_trigger=args.max_offsets
+        )
+        if args.job == "filter":
+            sink = log_folder.kafka_publisher(args.kafka, args.sink)
+        elif args.job == "count":
+            feed = log_folder.kafka_publisher(args.kafka, args.feed)
     if args.job == "copy":
-        query = jobs.copy_records(spark, args.source, args.sink, args.checkpoint, **common)
+        query = jobs.copy_records(spark, source, sink, args.checkpoint, **common)
     elif args.job == "filter":
-        query = jobs.filter_job(spark, args.source, args.sink, args.checkpoint, args.tag, **common)
+        query = jobs.filter_job(spark, source, sink, args.checkpoint, args.tag, **common)
     elif args.job == "decode":
         query = jobs.decode_job(
-            spark, args.source, args.fields, args.rejects, args.checkpoint, **common
+            spark, source, args.fields, args.rejects, args.checkpoint, **common
         )
     elif args.job == "archive":
-        query = jobs.archive_job(spark, args.source, args.sink, args.checkpoint, **common)
+        query = jobs.archive_job(spark, source, sink, args.checkpoint, **common)
     elif args.job == "count":
         query = jobs.count_job(
-            spark, args.source, args.feed, args.state, args.checkpoint,
+            spark, source, feed, args.state, args.checkpoint,
             size_seconds=args.window, grace_seconds=args.grace, **common,
         )
     else:
         query = jobs.watermark_count_job(
-            spark, args.source, args.sink, args.checkpoint,
+            spark, source, sink, args.checkpoint,
             size_seconds=args.window, delay=args.delay, output_mode=args.mode, **common,
         )
     if args.interval:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirpflow.operators import commits as commit_ops
+from chirpflow.operators import decode
 
 
 def as_map(doc: Column | str = "doc") -> Column:
@@ -112,18 +113,18 @@ def merge_archive(archive: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def archive_gaps(
-    docs: DataFrame, archive: DataFrame, commits: DataFrame, group: str = "archive-job"
+    log: DataFrame, archive: DataFrame, commits: DataFrame, group: str = "archive-job"
 ) -> DataFrame:
     """Valid documents the archive job already passed but never stored."""
-    passed = commit_ops.before_resume(docs, commits, group)
+    passed = decode.valid_documents(commit_ops.before_resume(log, commits, group))
     return missing_from_archive(passed.select("partition", "offset"), archive)
 
 
 def resume_archive(
-    docs: DataFrame, archive: DataFrame, commits: DataFrame, group: str = "archive-job"
+    log: DataFrame, archive: DataFrame, commits: DataFrame, group: str = "archive-job"
 ) -> DataFrame:
     """Documents a restarted archive job stores: at or after its positions, new."""
-    waiting = commit_ops.at_or_after_resume(docs, commits, group)
+    waiting = decode.valid_documents(commit_ops.at_or_after_resume(log, commits, group))
     return missing_from_archive(waiting, archive)
 
 

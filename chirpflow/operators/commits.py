@@ -9,7 +9,7 @@ checking that bound, and the log side is never shuffled to meet it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from chirpflow.operators.positions import one_per_position
@@ -34,61 +34,77 @@ def latest_commits(commits: DataFrame, group: str | None = None) -> DataFrame:
     )
 
 
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``small`` marked for broadcast if it has at most ``max_rows`` rows.
+def _resume_offsets(commits: DataFrame, group: str) -> tuple[DataFrame, Row]:
+    """``partition, resume_offset`` of a reading job, and the range of both columns.
 
-    The count is one cheap job over an already reduced table.  Above the
-    bound the join falls back to a shuffle join, with adaptive skew
-    handling splitting any hot partition.
+    The table is broadcast if it has at most ``BROADCAST_MAX_ROWS`` rows.
     """
-    if small.count() <= max_rows:
-        return F.broadcast(small)
-    return small
-
-
-def resume_offsets(commits: DataFrame, group: str) -> DataFrame:
-    """``partition, resume_offset`` for one reading job, broadcast-ready."""
-    latest = latest_commits(commits, group).select(
-        "partition", F.col("committed_offset").alias("resume_offset")
-    )
-    return checked_broadcast(latest)
+    latest = latest_commits(commits, group).select("partition", F.col("committed_offset").alias("resume_offset"))
+    bounds = latest.agg(
+        F.count("*").alias("rows"),
+        F.min("resume_offset").alias("lowest"),
+        F.max("resume_offset").alias("highest"),
+        F.collect_set("partition").alias("partitions"),
+    ).first()
+    return (F.broadcast(latest) if bounds.rows <= BROADCAST_MAX_ROWS else latest), bounds
 
 
 def at_or_after_resume(rows: DataFrame, commits: DataFrame, group: str) -> DataFrame:
-    """Rows at or after the job's resume offset; uncommitted partitions fully."""
-    joined = rows.join(resume_offsets(commits, group), "partition", "left")
+    """Rows at or after the job's resume offset; uncommitted partitions fully.
+
+    Given the log as it was read, the scan skips files and row groups that
+    lie below every resume offset.
+    """
+    resume, bounds = _resume_offsets(commits, group)
+    if not bounds.rows:
+        return rows
+    uncommitted = F.col("partition").isNull() | ~F.col("partition").isin(bounds.partitions)
+    joined = rows.where((F.col("offset") >= bounds.lowest) | uncommitted).join(resume, "partition", "left")
     keep = F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset"))
-    return joined.where(keep).drop("resume_offset")
+    return joined.where(keep).select(*rows.columns)
 
 
 def before_resume(rows: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Rows the job already passed: below its resume offset in the partition."""
-    joined = rows.join(resume_offsets(commits, group), "partition", "inner")
-    return joined.where(F.col("offset") < F.col("resume_offset")).drop("resume_offset")
+    resume, bounds = _resume_offsets(commits, group)
+    joined = rows.where(F.col("offset") < F.lit(bounds.highest)).join(resume, "partition")
+    return joined.where(F.col("offset") < F.col("resume_offset")).select(*rows.columns)
+
+
+def _waiting(positions: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per partition and committed offset: records from there on, and their earliest time.
+
+    The commits cut a partition into ranges.  Each record is counted in its
+    range only, however many jobs wait for it; ranges are then added up from
+    the end of the log.
+    """
+    commits = latest.select("partition", "committed_offset").distinct()
+    cuts = commits.groupBy("partition").agg(F.collect_set("committed_offset").alias("cuts"))
+    if latest.count() <= BROADCAST_MAX_ROWS:
+        cuts = F.broadcast(cuts)
+    cut = F.array_max(F.filter("cuts", lambda offset: offset <= F.col("offset")))
+    ranges = (
+        positions.join(cuts, "partition")
+        .groupBy("partition", cut.alias("committed_offset"))
+        .agg(F.count("*").alias("records"), F.min("record_ts").alias("earliest"))
+    )
+    to_end = Window.partitionBy("partition").orderBy(F.desc("committed_offset")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return commits.join(ranges, ["partition", "committed_offset"], "left").select(
+        "partition",
+        "committed_offset",
+        F.coalesce(F.sum("records").over(to_end), F.lit(0)).alias("pending"),
+        F.min("earliest").over(to_end).alias("oldest_waiting"),
+    )
 
 
 def pending_records(log: DataFrame, commits: DataFrame) -> DataFrame:
     """Records per job and partition at or after the latest commit (may be 0)."""
     latest = latest_commits(commits)
-    positions = one_per_position(log.select("partition", "offset"))
-    bounds = checked_broadcast(latest.select("group_id", "partition", "committed_offset"))
-    matched = positions.join(
-        bounds,
-        (positions["partition"] == bounds["partition"])
-        & (positions["offset"] >= bounds["committed_offset"]),
-        "inner",
-    )
-    counts = matched.groupBy(bounds["group_id"], bounds["partition"]).agg(
-        F.count(F.lit(1)).alias("pending")
-    )
-    return (
-        latest.join(counts, ["group_id", "partition"], "left")
-        .select(
-            "group_id",
-            "partition",
-            "committed_offset",
-            F.coalesce(F.col("pending"), F.lit(0)).cast("bigint").alias("pending"),
-        )
+    positions = one_per_position(log.select("partition", "offset", "record_ts"))
+    return latest.join(_waiting(positions, latest), ["partition", "committed_offset"]).select(
+        "group_id", "partition", "committed_offset", "pending"
     )
 
 
@@ -102,32 +118,14 @@ def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
     """
     latest = latest_commits(commits)
     positions = one_per_position(log.select("partition", "offset", "record_ts"))
-    bounds = checked_broadcast(latest.select("group_id", "partition", "committed_offset"))
-    waiting = positions.join(
-        bounds,
-        (positions["partition"] == bounds["partition"])
-        & (positions["offset"] >= bounds["committed_offset"]),
-        "inner",
-    ).groupBy(bounds["group_id"], bounds["partition"]).agg(
-        F.count(F.lit(1)).alias("pending"), F.min("record_ts").alias("_oldest_waiting")
-    )
     ends = positions.groupBy("partition").agg(
-        (F.max("offset") + 1).alias("log_end_offset"), F.max("record_ts").alias("_newest")
+        (F.max("offset") + 1).alias("log_end_offset"), F.max("record_ts").alias("newest")
     )
-    lag_ms = F.floor(
-        (F.unix_micros("_newest") - F.unix_micros("_oldest_waiting")) / F.lit(1000)
-    ).cast("bigint")
+    lag_ms = F.floor((F.unix_micros("newest") - F.unix_micros("oldest_waiting")) / F.lit(1000)).cast("bigint")
     return (
-        latest.join(waiting, ["group_id", "partition"], "left")
+        latest.join(_waiting(positions, latest), ["partition", "committed_offset"])
         .join(ends, "partition", "left")
-        .select(
-            "group_id",
-            "partition",
-            "committed_offset",
-            "log_end_offset",
-            F.coalesce(F.col("pending"), F.lit(0)).cast("bigint").alias("pending"),
-            lag_ms.alias("lag_ms"),
-        )
+        .select("group_id", "partition", "committed_offset", "log_end_offset", "pending", lag_ms.alias("lag_ms"))
     )
 
 

@@ -43,17 +43,15 @@ def merge_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid log records the archive job passed without storing them."""
-    docs = decode.valid_documents(read_log(spark, tables_dir))
     return archive_ops.archive_gaps(
-        docs, read_archive(spark, tables_dir), read_commits(spark, tables_dir)
+        read_log(spark, tables_dir), read_archive(spark, tables_dir), read_commits(spark, tables_dir)
     )
 
 
 def resume_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents a restarted archive job stores: new positions from its commits on."""
-    docs = decode.valid_documents(read_log(spark, tables_dir))
     return archive_ops.resume_archive(
-        docs, read_archive(spark, tables_dir), read_commits(spark, tables_dir)
+        read_log(spark, tables_dir), read_archive(spark, tables_dir), read_commits(spark, tables_dir)
     ).select("partition", "offset", "doc")
 
 

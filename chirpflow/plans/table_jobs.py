@@ -142,7 +142,7 @@ def resume_archive(
     if archive is None:
         archive = spark.createDataFrame([], schemas.ARCHIVE)
     read = commit_ops.at_or_after_resume(log.select("partition", "offset"), commits, group)
-    docs = archive_ops.resume_archive(decode.valid_documents(log), archive, commits, group)
+    docs = archive_ops.resume_archive(log, archive, commits, group)
     batch_time = F.current_timestamp()
     new = docs.select(
         F.lit(None).cast("string").alias("doc_id"),

@@ -7,7 +7,6 @@ a Kafka topic through ``kafka_records`` instead.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +20,10 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     a glob that matches only that file.
     """
     clean = path.rstrip("/")
-    try:
-        files = spark.read.schema(schemas.RECORDS).parquet(path).inputFiles()
-    except AnalysisException:
-        return clean, None
-    folder, _, name = clean.rpartition("/")
-    if len(files) == 1 and files[0].endswith("/" + name):
+    location = spark._jvm.org.apache.hadoop.fs.Path(clean)
+    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.exists(location) and files.getFileStatus(location).isFile():
+        folder, _, name = clean.rpartition("/")
         return folder or ".", name
     return clean, None
 
@@ -64,21 +61,24 @@ def from_kafka_columns(raw: DataFrame) -> DataFrame:
     )
 
 
-def kafka_records(reader, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
+def kafka_records(
+    reader, servers: str, topic: str, starting: str = "earliest", max_offsets_per_trigger: int | None = None
+) -> DataFrame:
     """A Kafka topic in the log schema (needs the Kafka connector on the classpath).
 
     ``reader`` is ``spark.read`` or ``spark.readStream``; a streaming job
     keeps its own position through its checkpoint, starting at the earliest
-    record.
+    record, and reads at most ``max_offsets_per_trigger`` records at a time.
     """
-    raw = (
+    reader = (
         reader.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting)
-        .load()
     )
-    return from_kafka_columns(raw)
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return from_kafka_columns(reader.load())
 
 
 def kafka_sink_columns(records: DataFrame) -> DataFrame:
@@ -108,15 +108,17 @@ def kafka_publisher(servers: str, topic: str):
     return publish
 
 
-def write_log(records: DataFrame, path: str, mode: str = "append") -> None:
+def write_log(
+    records: DataFrame, path: str, mode: str = "append", offsets_per_file: int = 1 << 20
+) -> None:
     """Write records to a log folder, one folder per log partition.
 
-    Rows are clustered by log partition, so a partition's records sit
-    together and can be read back in offset order.
+    Each file holds whole ranges of ``offsets_per_file`` offsets, in order, so
+    several tasks write a long partition.
     """
     (
         records.select("partition", "offset", "record_ts", "key", "value")
-        .repartition("partition")
+        .repartition("partition", F.floor(F.col("offset") / offsets_per_file))
         .sortWithinPartitions("partition", "offset")
         .write.mode(mode)
         .partitionBy("partition")

@@ -248,12 +248,13 @@ def decode_job(
 def archive_job(
     spark: SparkSession,
     source: str | DataFrame,
-    archive: str,
+    archive: str | Callable[[DataFrame, int], None],
     checkpoint: str,
     available_now: bool = True,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
     wait: bool = True,
+    state: str | None = None,
 ):
     """Append one document per valid record; never a second one per position.
 
@@ -262,9 +263,22 @@ def archive_job(
     twice.  Only stored documents inside the batch's offset range are read;
     every batch is written sorted by position, so that Parquet statistics
     skip the others.  A replayed batch replaces its own earlier output.
+
+    ``archive`` is a folder, or a store function called with each batch's
+    ``partition, offset, doc`` and id.  What such a store holds isn't read, so
+    the job keeps the stored positions under ``state`` (default: beside the
+    checkpoint); a batch that failed half way is handed over again.
     """
     stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     owner = query_tag(checkpoint)
+    kept = _BatchState(_state_root(state, checkpoint), owner)
+
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
+        stored = kept.earlier(batch.sparkSession, "positions", batch_id)
+        docs = _without(decode.valid_documents(batch), stored).persist()
+        archive(docs, batch_id)
+        kept.write(_positions(docs), "positions", batch_id)
+        docs.unpersist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = decode.valid_documents(batch)
@@ -273,7 +287,8 @@ def archive_job(
             docs = _without(docs, _earlier(stored, owner, batch_id))
         _write_batch(docs.sortWithinPartitions("partition", "offset"), archive, owner, batch_id)
 
-    return _foreach_batch(stream, handle, checkpoint, available_now, interval, wait)
+    handler = hand_over if callable(archive) else handle
+    return _foreach_batch(stream, handler, checkpoint, available_now, interval, wait)
 
 
 def read_archive_folder(spark: SparkSession, archive: str) -> DataFrame:

@@ -30,6 +30,64 @@ def test_log_folder_round_trip(spark, tmp_path, data_root):
     assert back.exceptAll(log).count() == 0 and log.exceptAll(back).count() == 0
 
 
+def test_a_long_log_partition_is_written_as_several_files_in_offset_order(spark, tmp_path):
+    log = spark.range(1000).select(
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds("id").alias("record_ts"),
+        F.lit("k").alias("key"), F.lit("v").alias("value"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would share a task
+    log_folder.write_log(log, str(tmp_path / "log"), offsets_per_file=50)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    files = sorted((tmp_path / "log").rglob("*.parquet"))
+    assert len(files) > 1
+    read = [[row.offset for row in spark.read.parquet(str(file)).collect()] for file in files]
+    assert all(offsets == sorted(offsets) for offsets in read)
+    assert sorted(sum(read, [])) == list(range(1000))
+
+
+class KafkaReader:
+    """Takes options as a stream reader does; made up for the test, no broker is asked."""
+
+    def __init__(self, rows):
+        self.rows, self.options = rows, {}
+
+    def format(self, name):
+        assert name == "kafka"
+        return self
+
+    def option(self, name, value):
+        self.options[name] = value
+        return self
+
+    def load(self):
+        return self.rows
+
+
+def test_kafka_options(spark):
+    rows = spark.createDataFrame([], "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP")
+    reader = KafkaReader(rows)
+    log_folder.kafka_records(reader, "broker:9092", "posts", max_offsets_per_trigger=500)
+    assert reader.options == {
+        "kafka.bootstrap.servers": "broker:9092", "subscribe": "posts", "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": 500,
+    }
+
+
+def test_command_line_reads_and_publishes_topics(spark, monkeypatch):
+    from chirpflow import __main__ as command
+
+    called = {}
+    monkeypatch.setattr(command.log_folder, "kafka_records", lambda reader, *args, **options: ("records", *args, options))
+    monkeypatch.setattr(command.log_folder, "kafka_publisher", lambda *args: ("publisher", *args))
+    monkeypatch.setattr(command.jobs, "filter_job", lambda spark, source, sink, *rest, **options: called.update(source=source, sink=sink))
+    assert command.main(["stream", "filter", "--kafka", "broker:9092", "--source", "posts", "--sink", "tagged",
+                         "--checkpoint", "cp", "--max-offsets", "500"]) == 0
+    assert called == {
+        "source": ("records", "broker:9092", "posts", {"max_offsets_per_trigger": 500}),
+        "sink": ("publisher", "broker:9092", "tagged"),
+    }
+
+
 def test_stream_location_of_a_single_file(spark, data_root):
     folder, glob = log_folder.stream_location(spark, f"{data_root}/sf0.001/tweet_log.parquet")
     assert folder == f"{data_root}/sf0.001" and glob == "tweet_log.parquet"

@@ -97,6 +97,17 @@ def test_archive_job_never_stores_a_position_twice(spark, tmp_path, tables_dir,
     assert spark_rows(jobs.read_archive_folder(spark, archive)) == want
 
 
+def test_archive_job_hands_each_document_to_a_store_once(spark, tmp_path, tables_dir, full_log):
+    source, stored = str(tmp_path / "log"), str(tmp_path / "stored")
+
+    def store(docs, batch_id):
+        docs.write.mode("append").parquet(stored)
+
+    stage_log(tables_dir, source, files=3)
+    jobs.archive_job(spark, source, store, str(tmp_path / "cp"), max_files_per_trigger=1)
+    assert spark_rows(spark.read.parquet(stored)) == spark_rows(decode.valid_documents(full_log))
+
+
 def _last_updates(spark, state):
     updates = jobs.read_window_updates(spark, state)
     return updates.groupBy("user_id", "window_start").agg(

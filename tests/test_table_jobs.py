@@ -88,8 +88,7 @@ def test_resume_archive_appends_and_advances(spark, tmp_path, tables_dir):
     before = spark.read.parquet(archive_path).count()
     appended = table_jobs.resume_archive(log, archive_path, commits_path)
     want = archive_ops.resume_archive(
-        decode.valid_documents(log), tables.read_archive(spark, tables_dir),
-        tables.read_commits(spark, tables_dir))
+        log, tables.read_archive(spark, tables_dir), tables.read_commits(spark, tables_dir))
     assert appended.count() == want.count() > 0
     assert spark.read.parquet(archive_path).count() == before + appended.count()
     assert table_jobs.resume_archive(log, archive_path, commits_path).count() == 0
@@ -140,3 +139,31 @@ def test_drains_advance_past_commits_ahead_of_the_clock(spark, tmp_path):
     )
     assert [table_jobs.drain(log(n), commits, output).count() for n in (5, 5, 7)] == [3, 0, 2]
     assert sorted(r.offset for r in spark.read.parquet(output).collect()) == [2, 3, 4, 5, 6]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_resume_offsets_reach_the_scan_and_cut_before_parsing(spark, tables_dir):
+    log, commits = tables.read_log(spark, tables_dir), tables.read_commits(spark, tables_dir)
+    drained = plan_of(commit_ops.drain_records(log, commits))
+    assert "GreaterThanOrEqual(offset," in drained
+    resumed = plan_of(archive_ops.resume_archive(log, tables.read_archive(spark, tables_dir), commits))
+    # Plans print from the result down to the scans.
+    assert resumed.index("regexp_extract") < resumed.index("resume_offset#")
+
+
+def test_waiting_records_of_several_jobs(spark):
+    log = spark.createDataFrame(
+        [(0, offset, 100 * offset) for offset in (1, 2, 2, 5, 7)] + [(1, 0, 0)], "partition INT, offset BIGINT, ms BIGINT"
+    ).select("partition", "offset", F.timestamp_millis("ms").alias("record_ts"))
+    commits = spark.createDataFrame(
+        [("a", 0, 0), ("b", 0, 2), ("c", 0, 2), ("d", 0, 6), ("e", 0, 8), ("a", 2, 4)],
+        "group_id STRING, partition INT, committed_offset BIGINT",
+    ).withColumn("committed_at", F.timestamp_seconds(F.lit(0)))
+    pending = {(r.group_id, r.partition): r.pending for r in commit_ops.pending_records(log, commits).collect()}
+    assert pending == {("a", 0): 4, ("b", 0): 3, ("c", 0): 3, ("d", 0): 1, ("e", 0): 0, ("a", 2): 0}
+    lag = {(r.group_id, r.partition): (r.log_end_offset, r.lag_ms) for r in commit_ops.consumer_lag(log, commits).collect()}
+    assert lag == {("a", 0): (8, 600), ("b", 0): (8, 500), ("c", 0): (8, 500), ("d", 0): (8, 0),
+                   ("e", 0): (8, None), ("a", 2): (None, None)}
