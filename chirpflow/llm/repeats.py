@@ -149,10 +149,11 @@ class Passages:
         return total[self.key]
 
     def shared(self, total: np.ndarray):
-        """Keys, texts, first windows and sizes of all that may occur elsewhere.
+        """Keys, texts and numbers of all that may occur elsewhere; then where they lie.
 
         Passages come as their words; single windows of common anchors as a
-        hash, with a key of their own.
+        hash, with a key of their own, once for all that are equal.  They lie in
+        places: the first window, the number of windows and which text it is.
         """
         some = np.flatnonzero((total > 1) & (total <= COMMON))
         start, end, text = self.words.start, self.words.end, self.words.data.tobytes()
@@ -162,11 +163,23 @@ class Passages:
         single = np.repeat(self.first[common], self.size[common])
         single += np.arange(len(single)) - np.repeat(np.cumsum(self.size[common]) - self.size[common], self.size[common])
         second = np.repeat(self.anchor[common], self.size[common]) ^ self.windows[single]
-        return (
-            np.r_[self.anchor[some], mixed(self.windows[single])],
-            texts + [h.tobytes() for h in second],
+        key = mixed(self.windows[single])
+        order = np.lexsort((second, key))
+        new = np.r_[True, (np.diff(key[order]) != 0) | (np.diff(second[order]) != 0)][: len(order)]
+        which = np.empty(len(order), np.int64)
+        which[order] = len(some) + np.cumsum(new) - 1
+        different = order[new]
+        places = (
             np.r_[self.first[some], single],
-            np.r_[self.size[some], np.zeros(len(single), np.int64)],
+            np.r_[self.size[some], np.ones(len(single), np.int64)],
+            np.r_[np.arange(len(some)), which],
+        )
+        return (
+            np.r_[self.anchor[some], key[different]],
+            texts + [h.tobytes() for h in second[different]],
+            np.bincount(places[2], minlength=len(some)),
+            len(some),
+            places,
         )
 
 
@@ -179,8 +192,8 @@ def judge(shard: pa.Table) -> pa.Table:
         keys = np.frombuffer(row["keys"], np.uint64).tolist()
         single = np.frombuffer(row["single"], bool).tolist()
         own = [(key, texts[a:b], s) for key, a, b, s in zip(keys, [0, *ends], ends, single)]
-        for item in own:
-            times[item[0], item[2]][item[1]] += 1
+        for item, n in zip(own, np.frombuffer(row["own"], np.uint32).tolist()):
+            times[item[0], item[2]][item[1]] += n
         sent.append(own)
     bits = {}
     for (key, single), variants in times.items():
@@ -245,33 +258,35 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     def send(batches):
         for row in each_row(batches):
             passages = Passages(row)
-            keys, texts, _, size = passages.shared(passages.totals(row["anchors"] or [], parts))
+            keys, texts, own, n_passages, _ = passages.shared(passages.totals(row["anchors"] or [], parts))
             found = [(part, at, [texts[i] for i in at]) for part, at in deal(keys, parts)]
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([row["block"]] * len(found), pa.int64()),
                 "part": pa.array([part for part, _, _ in found], pa.int32()),
                 "keys": pa.array([keys[at].tobytes() for _, at, _ in found], pa.binary()),
-                "single": pa.array([(size[at] == 0).tobytes() for _, at, _ in found], pa.binary()),
-                "lengths": pa.array([np.array([*map(len, own)], np.uint32).tobytes() for _, _, own in found], pa.binary()),
-                "texts": pa.array([zstandard.compress(b"".join(own)) for _, _, own in found], pa.binary()),
+                "single": pa.array([(at >= n_passages).tobytes() for _, at, _ in found], pa.binary()),
+                "own": pa.array([own[at].astype(np.uint32).tobytes() for _, at, _ in found], pa.binary()),
+                "lengths": pa.array([np.array([*map(len, part)], np.uint32).tobytes() for _, _, part in found], pa.binary()),
+                "texts": pa.array([zstandard.compress(b"".join(part)) for _, _, part in found], pa.binary()),
             })
 
     known = blocks.join(anchors, "block", "left")
-    sent = known.mapInArrow(send, "block long, part int, keys binary, single binary, lengths binary, texts binary")
+    sent = known.mapInArrow(send, "block long, part int, keys binary, single binary, own binary, lengths binary, texts binary")
     verdicts = sent.groupBy("part").applyInArrow(judge, "block long, part int, repeated binary")
     verdicts = verdicts.groupBy("block").agg(F.collect_list(F.struct("part", "repeated")).alias("verdicts"))
 
     def remove(batches):
         for row in each_row(batches):
             passages = Passages(row)
-            keys, _, first, size = passages.shared(passages.totals(row["anchors"] or [], parts))
+            keys, _, _, _, (first, size, which) = passages.shared(passages.totals(row["anchors"] or [], parts))
             bits, reply = np.zeros(len(keys), np.int32), {r["part"]: r["repeated"] for r in row["verdicts"] or []}
             for part, at in deal(keys, parts):
                 bits[at] = np.frombuffer(reply[part], np.int32)
+            bits = bits[which]
             words = passages.words
             cover = np.zeros(len(words.start) + 1, np.int64)
             for i in range(WINDOW - ANCHOR + 1):
-                at = first[(bits >> i & 1 == 1) & (i < np.maximum(size, 1))] + i
+                at = first[(bits >> i & 1 == 1) & (i < size)] + i
                 np.add.at(cover, at, 1)
                 np.add.at(cover, at + WINDOW, -1)
             gone = np.cumsum(cover[:-1]) > 0
