@@ -34,6 +34,9 @@ def publish_count_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Watermark delay of the registered watermark run: records up to two minutes
 # behind the newest record time are still counted.
 WATERMARK_DELAY = "2 minutes"
+# Log files of one micro-batch.  The watermark moves between micro-batches, so
+# this also bounds the positions and windows kept as state.
+FILES_PER_BATCH = 64
 
 
 def stream_window_counts_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,6 +48,7 @@ def stream_window_counts_watermark(spark: SparkSession, tables_dir: str) -> Data
         f"{out}/updates",
         f"{out}/checkpoint",
         delay=WATERMARK_DELAY,
+        max_files_per_trigger=FILES_PER_BATCH,
     )
     return jobs.latest_window_counts(spark, f"{out}/updates")
 

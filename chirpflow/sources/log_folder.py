@@ -51,13 +51,17 @@ def read_log_stream(
 
 
 def from_kafka_columns(raw: DataFrame) -> DataFrame:
-    """Kafka source rows (binary key and value) in the log schema."""
+    """Kafka source rows (binary key and value) in the log schema.
+
+    Bytes that are not UTF-8 are read as U+FFFD.
+    """
+    as_text = lambda name: F.make_valid_utf8(F.col(name).cast("string")).alias(name)
     return raw.select(
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("bigint").alias("offset"),
         F.col("timestamp").alias("record_ts"),
-        F.col("key").cast("string").alias("key"),
-        F.col("value").cast("string").alias("value"),
+        as_text("key"),
+        as_text("value"),
     )
 
 

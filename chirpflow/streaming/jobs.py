@@ -424,7 +424,8 @@ def watermark_count_job(
 
     The watermark trails the greatest record time seen by ``delay``; Spark
     drops records for windows behind it and evicts their state.  It moves
-    only between micro-batches and is global to the stream, so it admits
+    only between micro-batches, drops records one batch after it has moved,
+    and is global to the stream, so it admits
     some records the per-record rule of ``count_job`` would drop, and
     results can depend on how the input was cut into batches.  Copies of a
     position are removed while the watermark still holds them.

@@ -21,6 +21,14 @@ def test_kafka_rows_map_to_the_log_schema(spark):
     assert row["value"] == '{"message":"user_id=u1"}'
 
 
+def test_bytes_that_are_no_text_are_replaced(spark):
+    raw = spark.sql(
+        "SELECT X'61FF' AS key, X'C3A9C3' AS value, 0 AS partition, 1L AS offset, current_timestamp() AS timestamp"
+    )
+    row = log_folder.from_kafka_columns(raw).first()
+    assert (row["key"], row["value"]) == ("a\ufffd", "\u00e9\ufffd")
+
+
 def test_log_folder_round_trip(spark, tmp_path, data_root):
     log = tables.read_log(spark, f"{data_root}/sf0.001")
     path = str(tmp_path / "log")

@@ -222,13 +222,13 @@ BOUNDARY_FILES = [
 BOUNDARY_COUNTS = {("a", 0): 2, ("b", 0): 1, ("b", 30): 3}
 
 
-def _stage_boundary(target, files):
+def _stage_boundary(target, files, records=BOUNDARY_FILES):
     import pandas as pd
 
     epoch = pd.Timestamp("2024-01-01", tz="UTC")
     os.makedirs(target, exist_ok=True)
     for k in files:
-        rows = [r for r in BOUNDARY_FILES if r[1] == k]
+        rows = [r for r in records if r[1] == k]
         frame = pd.DataFrame({
             "partition": pd.Series([0] * len(rows), dtype="int32"),
             "offset": pd.Series([r[0] for r in rows], dtype="int64"),
@@ -308,6 +308,30 @@ def test_watermark_job_differs_from_the_per_record_rule(spark, tmp_path):
     assert got[("a", 0)] > BOUNDARY_COUNTS[("a", 0)]
 
 
+def test_watermark_drops_only_records_behind_the_delay(spark, tmp_path):
+    import datetime as dt
+
+    source, sink = str(tmp_path / "log"), str(tmp_path / "updates")
+    # Made up for the test.  The first file moves the watermark to 120 s, which
+    # Spark holds late records against from the batch after the next on.
+    records = [
+        (0, 0, "a", 10_000), (1, 0, "b", 180_000),
+        (2, 1, "b", 181_000),
+        (3, 2, "a", 20_000),  # behind the delay
+        (4, 2, "a", 125_000),
+    ]
+    _stage_boundary(source, range(3), records)
+    jobs.watermark_count_job(
+        spark, source, sink, str(tmp_path / "cp"), delay="1 minute", max_files_per_trigger=1
+    )
+    epoch = dt.datetime(2024, 1, 1)
+    got = {
+        (r["user_id"], int((r["window_start"] - epoch).total_seconds())): r["tweet_count"]
+        for r in jobs.latest_window_counts(spark, sink).collect()
+    }
+    assert got == {("a", 0): 1, ("a", 120): 1, ("b", 180): 2}
+
+
 def test_jobs_lose_nothing_that_lands_out_of_order(spark, tmp_path, tables_dir, full_log):
     source = str(tmp_path / "log")
     path = lambda name: str(tmp_path / name)
