@@ -37,14 +37,18 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def with_quality_label(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """``docs`` with the ``quality`` that the labels table gives a document, or null."""
+    labels = read(spark, tables_dir, "labels").select(F.col("doc_id").alias("labelled"), "quality")
+    return docs.join(labels.dropDuplicates(["labelled"]), F.col("doc_id") == F.col("labelled"), "left").drop("labelled")
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document a mix with source weights 1, 2, 3 takes."""
     docs = read(spark, tables_dir, "documents").select(
         "doc_id", "source", text.word_count(F.col("text")).alias("size")
     )
-    labels = read(spark, tables_dir, "labels").select(F.col("doc_id").alias("labelled"), "quality")
-    docs = docs.join(labels.dropDuplicates(["labelled"]), F.col("doc_id") == F.col("labelled"), "left")
-    taken = mixing.mix(docs, quality=mixing.quality_weight(F.col("quality")))
+    taken = mixing.mix(with_quality_label(spark, docs, tables_dir), quality=mixing.quality_weight(F.col("quality")))
     return taken.select("doc_id", "size", "source_size", "target", "taken")
 
 

@@ -9,6 +9,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from chirpflow.llm import bpe, components, lines, mixing, queries, quality, simhash, text
 from tests.llm.texts import by_id, documents, odd_texts, prose
 
@@ -76,6 +77,16 @@ def test_better_documents_are_taken_more_often(spark):
     assert good > 1.5 * poor > 0
 
 
+def test_the_corpus_takes_better_documents_more_often(spark, tmp_path):
+    ids = spark.range(4000)
+    ids.selectExpr("id doc_id", "int(id % 2) quality").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = ids.selectExpr("id doc_id", "'some words of text' text", "'en' lang", "if(id < 2000, 'a', 'b') source", "18L n_chars")
+    found = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
+    assert found.columns == docs.columns
+    good, poor = (found.filter(f"source = 'a' and doc_id % 2 = {g}").count() for g in (1, 0))
+    assert good > 1.5 * poor > 0
+
+
 def test_mixed_documents_hold_the_words_taken(spark):
     docs = documents(spark)
     found = mixing.mixed_documents(docs)
