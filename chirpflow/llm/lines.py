@@ -1,7 +1,8 @@
 """Removing lines that repeat an earlier line up to an edit.
 
 A line first occurs in the document of the smallest id that has it, at the
-place nearest its top.  Later occurrences go, and so does a line that is within
+place nearest its top.  Later occurrences go, unless the line holds no word:
+blank lines part paragraphs.  So does a line that is within
 ``max_edits`` insertions, deletions and replacements of characters of a line
 that first occurs earlier.
 
@@ -25,12 +26,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chirpflow.llm.text import unused_names
+from chirpflow.llm.text import WORD, unused_names
 from chirpflow.operators.evaluate import derive
 from chirpflow.session import scratch_path, work_dir
 
 MAX_EDITS = 1
-#: Shorter lines, in characters, stay wherever they are.
+#: Shorter lines, in characters, only go if they repeat exactly.
 MIN_CHARS = 20
 #: Lines indexed under one segment before they are cut again.
 CROWD = 1000
@@ -192,27 +193,31 @@ def document_of(place: Column) -> Column:
     return ((place - F.pmod(place, F.lit(PLACES))) / PLACES).cast("long")
 
 
-def first_long_lines(docs: DataFrame, max_edits: int = MAX_EDITS, crowd: int = CROWD) -> DataFrame:
-    """``(doc_id, stay)``: sorted numbers of the long lines that stay in each document.
+def has_word(line: Column) -> Column:
+    return line.rlike(WORD[:-1])
+
+
+def first_lines(docs: DataFrame, max_edits: int = MAX_EDITS, crowd: int = CROWD) -> DataFrame:
+    """``(doc_id, stay)``: sorted numbers of the lines with words that stay in each document.
 
     ``docs`` has ``doc_id``, an integer, and ``text``.  Documents that keep no
-    long line have no row.
+    such line have no row.
     """
     work_dir(docs.sparkSession)
-    long_lines = F.filter(
+    with_words = F.filter(
         F.transform(lines_of("text"), lambda line, i: F.struct(line.alias("line"), i.alias("at"))),
-        lambda x: F.length(x["line"]) >= MIN_CHARS,
+        lambda x: has_word(x["line"]),
     )
     place = F.col("doc_id").cast("decimal(20,0)") * PLACES + F.col("at")
     lines = (
         docs.filter("doc_id is not null")
-        .select("doc_id", F.inline(long_lines))
+        .select("doc_id", F.inline(with_words))
         .groupBy("line").agg(F.min(place.cast("decimal(38,0)")).alias("id"))
     )
     path = scratch_path(docs.sparkSession, "lines")
     lines.write.option("compression", "zstd").parquet(path)
     lines = docs.sparkSession.read.parquet(path)
-    pairs = candidate_pairs(lines, max_edits, crowd).checkpoint()
+    pairs = candidate_pairs(lines.filter(F.length("line") >= MIN_CHARS), max_edits, crowd).checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
@@ -229,17 +234,17 @@ def first_long_lines(docs: DataFrame, max_edits: int = MAX_EDITS, crowd: int = C
 def with_kept_lines(docs: DataFrame, doc_id: str, text: str, kept: str, extra: dict[str, Column]) -> DataFrame:
     """``docs`` with the numbers, from 0, of the lines that stay, as ``kept``."""
     stay, key = unused_names(docs, "stay", "stay_id")
-    found = first_long_lines(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))).toDF(key, stay)
+    found = first_lines(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))).toDF(key, stay)
     always = F.filter(
-        F.transform(lines_of(text), lambda line, i: F.when((F.length(line) < MIN_CHARS) | F.col(doc_id).isNull(), i)),
+        F.transform(lines_of(text), lambda line, i: F.when(~has_word(line) | F.col(doc_id).isNull(), i)),
         lambda i: i.isNotNull(),
     )
-    (short,) = unused_names(docs, "short")
+    (blank,) = unused_names(docs, "blank")
     return (
-        docs.withColumn(short, always).withColumns(extra)
+        docs.withColumn(blank, always).withColumns(extra)
         .join(found, F.col(doc_id) == F.col(key), "left")
-        .withColumn(kept, F.sort_array(F.concat(short, F.coalesce(stay, F.array().cast("array<int>")))))
-        .drop(stay, key, short)
+        .withColumn(kept, F.sort_array(F.concat(blank, F.coalesce(stay, F.array().cast("array<int>")))))
+        .drop(stay, key, blank)
     )
 
 
@@ -247,8 +252,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """``(doc_id, n_lines, n_removed, kept_lines)`` of every document.
 
     ``kept_lines`` numbers the lines that stay from 0.  A null text is one
-    empty line.  Lines shorter than ``MIN_CHARS`` stay, and so do all lines of
-    documents without an id.  Rows that repeat an id are taken for one document.
+    empty line.  Lines without a word stay, and so do all lines of documents
+    without an id.  Rows that repeat an id are taken for one document.
     """
     n_lines = F.size(lines_of("text"))
     slim = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))

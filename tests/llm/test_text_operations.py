@@ -203,16 +203,20 @@ def distance(a, b):
     return row[-1]
 
 
+def is_near(a, b, edits):
+    return min(len(a), len(b)) >= lines.MIN_CHARS and abs(len(a) - len(b)) <= edits and distance(a, b) <= edits
+
+
 def kept_by_hand(texts, edits):
     first = {}
     for doc, value in enumerate(texts):
         for at, line in enumerate((value or "").split("\n")):
-            if len(line) >= lines.MIN_CHARS:
+            if WORD.search(line):
                 first.setdefault(line, (doc, at))
     seen = sorted(first, key=first.get)
-    stay = {first[b] for i, b in enumerate(seen) if not any(abs(len(a) - len(b)) <= edits and distance(a, b) <= edits for a in seen[:i])}
+    stay = {first[b] for i, b in enumerate(seen) if not any(is_near(a, b, edits) for a in seen[:i])}
     return {
-        doc: [at for at, line in enumerate((value or "").split("\n")) if len(line) < lines.MIN_CHARS or (doc, at) in stay]
+        doc: [at for at, line in enumerate((value or "").split("\n")) if not WORD.search(line) or (doc, at) in stay]
         for doc, value in enumerate(texts)
     }
 
@@ -225,11 +229,16 @@ NEAR = [LINE, LINE[:-1] + "1", LINE[:-2] + "22", "A" + LINE[1:], LINE[1:], LINE
 def test_lines_that_stay_match_all_pairs(spark, edits, crowd):
     texts = [None, "", *NEAR, "\n".join(NEAR[::-1]), prose(5, 30) + "\n" + prose(5, 30), prose(5, 30)[:-1]]
     docs = documents(spark, texts)
-    found = {r.doc_id: r.stay for r in lines.first_long_lines(docs.select("doc_id", "text"), edits, crowd).collect()}
+    found = {r.doc_id: r.stay for r in lines.first_lines(docs.select("doc_id", "text"), edits, crowd).collect()}
     want = kept_by_hand(texts, edits)
     for doc, value in enumerate(texts):
-        long_lines = [at for at in want[doc] if len((value or "").split("\n")[at]) >= lines.MIN_CHARS]
-        assert found.get(doc, []) == long_lines, (doc, value)
+        with_words = [at for at in want[doc] if WORD.search((value or "").split("\n")[at])]
+        assert found.get(doc, []) == with_words, (doc, value)
+
+
+def test_short_lines_that_repeat_go_and_blank_ones_stay(spark):
+    found = by_id(lines.drop_repeated_lines(documents(spark, ["Share\n\nnews", "Share\n\nShare it\n \nnews"])))
+    assert [found[i].text for i in (0, 1)] == ["Share\n\nnews", "\nShare it\n "]
 
 
 def test_repeated_lines_leave_the_text(spark):
