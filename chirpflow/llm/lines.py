@@ -1,184 +1,133 @@
-"""Removing lines that repeat an earlier line up to an edit.
+"""Removing lines that repeat an earlier line up to some edits.
 
 A line first occurs in the document of the smallest id that has it, at the
 place nearest its top.  Later occurrences go, unless the line holds no word:
-blank lines part paragraphs.  So does a line that is within
-``max_edits`` insertions, deletions and replacements of characters of a line
-that first occurs earlier.
-
-Near lines are found by a segment-partition join.  Cut a line into one segment
-more than edits are allowed, and one segment survives the edits unchanged, a
-few places further left or right.  Every line is indexed under its segments and
-probes the indexes of lines as long as itself or a little shorter, at the
-places where such a segment can be.  Pairs that meet are verified by an edit
-distance that follows one band of the comparison table, a bit per diagonal.
-
-A segment shared by very many lines (a template, say) would pair all of them.
-These are cut again instead: without the shared segment, the rests of two near
-lines are as near, so they are compared by their own segments, among the lines
-that share the first.
+blank lines part paragraphs.  So does a line that is near a line that first
+occurs earlier: one insertion, deletion or replacement of a character is
+allowed for every ``CHARS_PER_EDIT`` characters of the shorter line.
+
+So few edits leave two near lines a run of characters in common, of a length
+that follows from theirs.  Each line is cut into overlapping windows of that
+length, and the piece of smallest hash in a window is an anchor: near lines
+share one, at about the same place.  Lines that share an anchor are compared
+with the earliest of them first.  That settles most copies of a line, however
+many there are; only lines that are still there meet all earlier ones.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from chirpflow.llm.text import WORD, unused_names
 from chirpflow.operators.evaluate import derive
 from chirpflow.session import scratch_path, work_dir
 
-MAX_EDITS = 1
 #: Shorter lines, in characters, only go if they repeat exactly.
-MIN_CHARS = 20
-#: Lines indexed under one segment before they are cut again.
-CROWD = 1000
+CHARS_PER_EDIT = 20
 #: Candidate lines whose ids may be broadcast (16 bytes each) to fetch their text.
 BROADCAST_LINES = 500_000
+#: The lower bits of an anchor hold its place in the line, the others its hash.
+PLACE_BITS = 31
 
 
-def segment_entries(text: Column, chars: Column, max_edits: int) -> Column:
-    """The segments a line of ``chars`` characters is indexed under, and those it probes for.
+def length_classes() -> list[int]:
+    """Least lengths of the classes in which lines are compared, for lines of any length."""
+    least = [CHARS_PER_EDIT]
+    while least[-1] < 1 << 30:
+        least.append(max(least[-1] + CHARS_PER_EDIT, least[-1] * 5 // 4 // CHARS_PER_EDIT * CHARS_PER_EDIT))
+    return least
 
-    An array of ``key, at, size, probe``.  Indexed lines of equal length find
-    each other, so probes are only made where the places differ.
-    """
 
-    def entry(longer: int, part: int, shift: int) -> Column:
-        length = chars - longer  # of the indexed line
-        start = F.floor(length * part / (max_edits + 1)).cast("int")
-        size = F.floor(length * (part + 1) / (max_edits + 1)).cast("int") - start
-        at = start + shift
-        fits = (length >= 0) & (at >= 0) & (at + size <= chars)
-        return F.when(
-            fits,
-            F.struct(
-                F.xxhash64(length, F.lit(part), F.substring(text, at + 1, size)).alias("key"),
-                at.alias("at"),
-                size.alias("size"),
-                F.lit(bool(longer or shift)).alias("probe"),
-            ),
-        )
-
-    # Of the edits, at most `part` lie left of the first segment that survives;
-    # those left over bound how far the right side can have moved.
-    return F.array_compact(
-        F.array(
-            *[
-                entry(longer, part, shift)
-                for longer in range(max_edits + 1)
-                for part in range(max_edits + 1)
-                for shift in range(-part, part + 1)
-                if abs(shift - longer) <= max_edits - part
-            ]
-        )
-    )
+def allowed_edits(chars: Column) -> Column:
+    return F.floor(chars / CHARS_PER_EDIT).cast("int")
 
 
-def candidate_pairs(lines: DataFrame, max_edits: int, crowd: int = CROWD) -> DataFrame:
-    """``(a, b)`` ids of lines that share a segment in matching places.
+def anchors(lines: DataFrame) -> DataFrame:
+    """``(id, chars, at, key)``: near lines share a ``key`` at places ``at`` no further apart than the edits allowed.
 
     ``lines`` holds distinct lines as ``id`` and ``line``.
     """
-    found = []
-    # Rests of lines, by the segments already shared; `probe`: not indexed.
-    level = lines.select("id", F.col("line").alias("rest"), F.lit(0).cast("long").alias("within"), F.lit(False).alias("probe"))
-    while True:
-        measured = derive(level, level.columns, {"chars": F.length("rest")})
-        segments = segment_entries(F.col("rest"), F.col("chars"), max_edits)
-        entries = measured.select(
-            "id", "rest", "within", F.col("probe").alias("only_probe"), F.inline(segments)
-        ).withColumns({"key": F.xxhash64("within", "key"), "probe": F.col("probe") | F.col("only_probe")})
-        path = scratch_path(lines.sparkSession, "segments")
-        entries.select("id", "key", "probe", "size").write.parquet(path)
-        slim = lines.sparkSession.read.parquet(path)
-        indexed = slim.filter("not probe")
-        crowded = (
-            indexed.filter("size > 0").groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > crowd).select("key")
-        ).checkpoint()
-        is_crowded = not crowded.isEmpty()
-        if is_crowded:
-            slim, indexed = slim.join(crowded, "key", "left_anti"), indexed.join(crowded, "key", "left_anti")
-        pairs = indexed.select("key", F.col("id").alias("a")).join(slim.select("key", F.col("id").alias("b"), "probe"), "key")
-        found.append(pairs.filter(F.when(F.col("probe"), F.col("a") != F.col("b")).otherwise(F.col("a") < F.col("b"))))
-        if not is_crowded:
-            return reduce(DataFrame.unionByName, found).select("a", "b").distinct()
-        rest = F.concat(F.expr("substring(rest, 1, at)"), F.expr("substring(rest, at + size + 1)"))
-        level = entries.join(crowded, "key").select("id", rest.alias("rest"), F.col("key").alias("within"), "probe").checkpoint()
-
-
-def shared_length(a: Column, b: Column, from_end: bool = False) -> Column:
-    """How many characters ``a`` and ``b`` have in common at the start, or the end.
-
-    Tries steps of halving length, up to 2^20 in all; a shorter answer than the
-    true one would only cost time.
-    """
-    least = F.least(F.length(a), F.length(b))
-
-    def step(done: Column, size: Column) -> Column:
-        if from_end:
-            piece = lambda s: F.substring(s, F.length(s) - done - size + 1, size)
-        else:
-            piece = lambda s: F.substring(s, done + 1, size)
-        return F.when((done + size <= least) & (piece(a) == piece(b)), done + size).otherwise(done)
-
-    sizes = F.filter(F.array(*[F.lit(1 << i) for i in range(19, -1, -1)]), lambda size: size <= least)
-    return F.aggregate(sizes, F.lit(0), step)
-
+    chars = F.length("line")
+    bounds = F.array(*[F.lit(least) for least in length_classes()])
+    # A line a little too long for a class can be near the longest lines in it.
+    classes = F.filter(
+        F.transform(bounds, lambda least, i: F.struct(least.alias("least"), F.get(bounds, i + 1).alias("above"))),
+        lambda c: (c["least"] <= chars) & (F.coalesce(chars - allowed_edits(c["above"]) < c["above"], F.lit(True))),
+    )
+    edits = allowed_edits(F.col("least"))
+    # k edits part the rest of a line into k + 1 runs at most.
+    run = F.floor(edits * CHARS_PER_EDIT / (edits + 1)).cast("int")
+    measured = (
+        # Four bytes a character, so that pieces are found without counting characters.
+        lines.select("id", chars.alias("chars"), F.encode("line", "UTF-32").alias("codes"), F.inline(classes))
+        .withColumn("run", run)
+        .withColumn("pieces", F.least(F.lit(8), F.floor((F.col("run") - 2) / 2)).cast("int"))
+        .withColumn("reach", allowed_edits(F.coalesce("above", F.lit((1 << 31) - 1))))
+    )
+    size = F.col("run") - F.col("pieces") + 1
+    place = (1 << PLACE_BITS) - 1
+
+    def pieces(codes: Column) -> Column:
+        code = lambda i: F.xxhash64(F.substring(codes, i * 4 + 1, size * 4))
+        hashed = lambda i: code(i).bitwiseAND(F.lit(~place)).bitwiseOR(i.cast("long"))
+        return F.transform(F.sequence(F.lit(0), F.col("chars") - size), hashed)
+
+    kept = ["id", "chars", "least", "run", "pieces", "reach"]
+    # Read from a row, binary values are copied each time; a lambda's argument is not.
+    found = derive(measured, kept, {"hashes": F.get(F.transform(F.array("codes"), pieces), F.lit(0))})
+    # The least of every four hashes, then of the 4 to 8 pieces of a window.
+    four = lambda x, i: F.least(x, *[F.get("hashes", i + step) for step in (1, 2, 3)])
+    found = derive(found, kept, {"hashes": F.transform("hashes", four)})
+    window = lambda x, i: F.least(x, F.get("hashes", i + F.col("pieces") - 4))
+    windows = F.transform(F.slice("hashes", F.lit(1), F.col("chars") - F.col("run") + 1), window)
+    found = found.select("id", "chars", "least", "reach", F.explode(F.array_distinct(windows)).alias("anchor"))
+    at, stretch = F.col("at"), F.col("reach") * 4
+    return (
+        found.withColumn("at", F.col("anchor").bitwiseAND(F.lit(place)).cast("int"))
+        .withColumn("stretch", F.explode(F.sequence(F.floor(at / stretch), F.floor((at + F.col("reach")) / stretch))))
+        .select("id", "chars", "at", F.xxhash64(F.shiftright("anchor", PLACE_BITS), "least", "stretch").alias("key"))
+    )
 
-def band_distance_within(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether character arrays ``a`` and ``b`` are at most ``max_edits`` apart.
 
-    State e is a bit set of diagonals: bit d is set if the first j characters of
-    ``b`` turn into the first j + d - max_edits of ``a`` with at most e edits.
-    Each character of ``b`` advances all diagonals by shifts and masks.
-    """
-    width = 2 * max_edits + 1
-    every = (1 << width) - 1
-    names = [f"e{e}" for e in range(max_edits + 1)]
-
-    def advance(state: Column, j: Column) -> Column:
-        same = reduce(
-            Column.bitwiseOR,
-            [
-                F.when(F.get(a, j + (d - max_edits)) == F.get(b, j), 1 << d).otherwise(0)
-                for d in range(width)
-            ],
-        )
-        below, now = None, []
-        for name in names:
-            kept = state[name].bitwiseAND(same)
-            if below is not None:
-                old, new = below
-                # Replaced, inserted in b, or deleted from a.
-                kept = kept.bitwiseOR(old).bitwiseOR(F.shiftright(old, 1)).bitwiseOR(F.shiftleft(new, 1))
-            kept = kept.bitwiseAND(every)
-            below = state[name], kept
-            now.append(kept.alias(name))
-        return F.struct(*now)
-
-    # Before any character of b, d characters of a are deleted with d edits.
-    start = F.struct(*[F.lit(((1 << (e + 1)) - 1) << max_edits & every).alias(name) for e, name in enumerate(names)])
-    last = F.aggregate(F.sequence(F.lit(0), F.size(b) - 1), start, advance, lambda state: state[names[-1]])
-    last = F.when(F.size(b) > 0, last).otherwise(F.lit(((1 << (max_edits + 1)) - 1) << max_edits & every))
-    diagonal = F.size(a) - F.size(b) + max_edits
-    return F.when(
-        F.abs(F.size(a) - F.size(b)) <= max_edits, F.getbit(last, diagonal) == 1
-    ).otherwise(False)
-
-
-def near_pairs(pairs: DataFrame, max_edits: int) -> DataFrame:
-    """Those of ``pairs`` (``a, b, line_a, line_b``) within ``max_edits`` edits."""
-    a, b = F.col("line_a"), F.col("line_b")
-    cut = lambda line: F.substring(line, F.col("head") + 1, F.length(line) - F.col("head"))
-    rests = derive(pairs, ["a", "b", "line_a", "line_b"], {"head": shared_length(a, b)})
-    rests = derive(rests, ["a", "b"], {"line_a": cut(a), "line_b": cut(b)})
-    rests = derive(rests, ["a", "b", "line_a", "line_b"], {"tail": shared_length(a, b, from_end=True)})
-    letters = lambda line: F.filter(F.split(F.substring(line, F.lit(1), F.length(line) - F.col("tail")), ""), lambda c: c != "")
-    rests = derive(rests, ["a", "b"], {"x": letters(a), "y": letters(b)})
-    return rests.filter(band_distance_within(F.col("x"), F.col("y"), max_edits)).select("a", "b")
+def near_lines(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``b`` of those ``pairs`` (``a, b``) of ids whose lines are near."""
+    pairs = pairs.distinct().checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    if wanted.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
+    texts = lines.join(wanted, "id").select("id", "line").checkpoint()
+    pairs = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    edits = allowed_edits(F.least(F.length("line_a"), F.length("line_b")))
+    near = pairs.withColumn("edits", edits).filter("levenshtein(line_a, line_b, edits) >= 0")
+    return near.select(F.col("b").alias("id")).distinct().checkpoint()
+
+
+def later_near_lines(lines: DataFrame) -> DataFrame:
+    """``id`` of the ``lines`` (``id, line``) near one of a smaller id."""
+    same = W.partitionBy("key")
+    met = (
+        anchors(lines)
+        .withColumns({"first": F.min(F.struct("id", "chars", "at")).over(same), "n": F.count("*").over(same)})
+        .filter("n > 1").drop("n")
+    )
+    path = scratch_path(lines.sparkSession, "anchors")
+    met.write.option("compression", "zstd").parquet(path)
+    met = lines.sparkSession.read.parquet(path)
+
+    def fits(a: str, b: str) -> Column:
+        edits = allowed_edits(F.least(f"{a}.chars", f"{b}.chars"))
+        return (F.abs(F.col(f"{a}.chars") - F.col(f"{b}.chars")) <= edits) & (F.abs(F.col(f"{a}.at") - F.col(f"{b}.at")) <= edits)
+
+    later = met.alias("b").filter("b.id > b.first.id")
+    firsts = later.filter(fits("first", "b")).select(F.col("first.id").alias("a"), F.col("b.id").alias("b"))
+    found = near_lines(firsts, lines)
+    left = met.filter("id > first.id").join(found, "id", "left_anti")
+    others = met.alias("a").join(left.alias("b"), F.col("a.key") == F.col("b.key")).filter(
+        (F.col("a.id") < F.col("b.id")) & (F.col("a.id") != F.col("b.first.id")) & fits("a", "b")
+    )
+    return found.union(near_lines(others.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), lines))
 
 
 def lines_of(text: str) -> Column:
@@ -197,7 +146,7 @@ def has_word(line: Column) -> Column:
     return line.rlike(WORD[:-1])
 
 
-def first_lines(docs: DataFrame, max_edits: int = MAX_EDITS, crowd: int = CROWD) -> DataFrame:
+def first_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, stay)``: sorted numbers of the lines with words that stay in each document.
 
     ``docs`` has ``doc_id``, an integer, and ``text``.  Documents that keep no
@@ -217,13 +166,7 @@ def first_lines(docs: DataFrame, max_edits: int = MAX_EDITS, crowd: int = CROWD)
     path = scratch_path(docs.sparkSession, "lines")
     lines.write.option("compression", "zstd").parquet(path)
     lines = docs.sparkSession.read.parquet(path)
-    pairs = candidate_pairs(lines.filter(F.length("line") >= MIN_CHARS), max_edits, crowd).checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    if wanted.count() <= BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
-    texts = lines.join(wanted, "id").select("id", "line").checkpoint()
-    pairs = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    later = near_pairs(pairs, max_edits).select(F.greatest("a", "b").alias("id")).distinct()
+    later = later_near_lines(lines.filter(F.length("line") >= CHARS_PER_EDIT))
     return (
         lines.select("id").join(later, "id", "left_anti")
         .groupBy(document_of(F.col("id")).alias("doc_id"))

@@ -1,6 +1,7 @@
 import hashlib
 import itertools
 import os
+import random
 import re
 from collections import Counter
 
@@ -203,18 +204,19 @@ def distance(a, b):
     return row[-1]
 
 
-def is_near(a, b, edits):
-    return min(len(a), len(b)) >= lines.MIN_CHARS and abs(len(a) - len(b)) <= edits and distance(a, b) <= edits
+def is_near(a, b):
+    edits = min(len(a), len(b)) // 20
+    return edits > 0 and abs(len(a) - len(b)) <= edits and distance(a, b) <= edits
 
 
-def kept_by_hand(texts, edits):
+def kept_by_hand(texts):
     first = {}
     for doc, value in enumerate(texts):
         for at, line in enumerate((value or "").split("\n")):
             if WORD.search(line):
                 first.setdefault(line, (doc, at))
     seen = sorted(first, key=first.get)
-    stay = {first[b] for i, b in enumerate(seen) if not any(is_near(a, b, edits) for a in seen[:i])}
+    stay = {first[b] for i, b in enumerate(seen) if not any(is_near(a, b) for a in seen[:i])}
     return {
         doc: [at for at, line in enumerate((value or "").split("\n")) if not WORD.search(line) or (doc, at) in stay]
         for doc, value in enumerate(texts)
@@ -225,12 +227,23 @@ LINE = "a line that many pages share, number 000"
 NEAR = [LINE, LINE[:-1] + "1", LINE[:-2] + "22", "A" + LINE[1:], LINE[1:], LINE + ".", LINE[:9] + "X" + LINE[9:], LINE[:20] + LINE[21:], "short", "short"]
 
 
-@pytest.mark.parametrize("edits, crowd", [(1, 1000), (1, 2), (2, 1000)])
-def test_lines_that_stay_match_all_pairs(spark, edits, crowd):
+def edited(line, n, seed):
+    """``line`` after ``n`` edits, spread evenly so that the runs between them are short."""
+    pick, letters = random.Random(seed), list(line)
+    for i in range(n, 0, -1):
+        at = i * len(line) // (n + 1)
+        letters[at : at + pick.randint(0, 1)] = pick.choice(["", "é", "🎉"])
+    return "".join(letters)
+
+
+def test_lines_that_stay_match_all_pairs(spark):
     texts = [None, "", *NEAR, "\n".join(NEAR[::-1]), prose(5, 30) + "\n" + prose(5, 30), prose(5, 30)[:-1]]
+    for seed, size in enumerate([20, 21, 39, 40, 41, 60, 79, 80, 100, 119, 140, 199, 200, 241, 300, 420]):
+        line = prose(seed + 10, 120)[:size]
+        texts += [line, *[edited(line, size // 20 + more, seed + more) for more in (-1, 0, 0, 1)]]
     docs = documents(spark, texts)
-    found = {r.doc_id: r.stay for r in lines.first_lines(docs.select("doc_id", "text"), edits, crowd).collect()}
-    want = kept_by_hand(texts, edits)
+    found = {r.doc_id: r.stay for r in lines.first_lines(docs.select("doc_id", "text")).collect()}
+    want = kept_by_hand(texts)
     for doc, value in enumerate(texts):
         with_words = [at for at in want[doc] if WORD.search((value or "").split("\n")[at])]
         assert found.get(doc, []) == with_words, (doc, value)
@@ -246,7 +259,7 @@ def test_repeated_lines_leave_the_text(spark):
     docs = documents(spark, texts).withColumn("kept", F.lit("clash"))
     left = lines.drop_repeated_lines(docs)
     assert left.columns == docs.columns
-    want = kept_by_hand([t if t and len(t) < 9000 else "" for t in texts], 1)
+    want = kept_by_hand([t if t and len(t) < 9000 else "" for t in texts])
     found = by_id(left)
     assert len(found) == len(texts)
     for i, value in enumerate(texts):
