@@ -4,210 +4,369 @@ A line first occurs in the document of the smallest id that has it, at the
 place nearest its top.  Later occurrences go, unless the line holds no word:
 blank lines part paragraphs.  So does a line that is near a line that first
 occurs earlier: one insertion, deletion or replacement of a character is
-allowed for every ``CHARS_PER_EDIT`` characters of the shorter line.
-
-So few edits leave two near lines a run of characters in common, of a length
-that follows from theirs.  Each line is cut into overlapping windows of that
-length, and the piece of smallest hash in a window is an anchor: near lines
-share one, at about the same place.  Lines that share an anchor are compared
-with the earliest of them first.  That settles most copies of a line, however
-many there are; only lines that are still there meet all earlier ones.
+allowed for every ``chars_per_edit`` characters of the shorter line, up to
+``most_edits``.
+
+Near lines are found by segments.  k edits leave at least one of k + 1
+segments of the shorter line whole, and the longer line has it at nearly the
+same place.  So each line is entered under the hashes of its own segments, and
+looked up under those of its substrings that could be a segment of a line
+which is as long or a little shorter.  Lines that meet are compared by their
+edit distance.
+
+A segment that very many lines have, such as a shared opening, doesn't make
+all of them meet: each is compared with the first of them only, and those that
+aren't settled by that meet by the segments of another part of the line.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from chirpflow.llm.text import WORD, unused_names
 from chirpflow.operators.evaluate import derive
 from chirpflow.session import scratch_path, work_dir
 
-#: Shorter lines, in characters, only go if they repeat exactly.
+#: Characters for each edit allowed.  Shorter lines only go if they repeat exactly.
 CHARS_PER_EDIT = 20
-#: Candidate lines whose ids may be broadcast (16 bytes each) to fetch their text.
+#: Edits allowed however long a line is.
+MOST_EDITS = 4
+#: The comparison keeps 2k + 1 bits for k edits in a signed 64-bit number.
+WIDEST_BAND = 30
+#: So many lines with one segment all meet.
+COMMON = 100
+#: Parts of a line, from and to, that are cut into segments, in turn while segments are common.
+#: In the last one, all lines with a segment meet that aren't settled yet.
+PARTS = [(0.0, 1.0), (0.5, 1.0), (0.0, 0.5), (0.75, 1.0), (0.0, 0.25), (0.0, 1.0)]
+#: Candidate lines whose ids may be broadcast (8 bytes each) to fetch their text.
 BROADCAST_LINES = 500_000
-#: The lower bits of an anchor hold its place in the line, the others its hash.
-PLACE_BITS = 31
 
 
-def length_classes() -> list[int]:
-    """Least lengths of the classes in which lines are compared, for lines of any length."""
-    least = [CHARS_PER_EDIT]
-    while least[-1] < 1 << 30:
-        least.append(max(least[-1] + CHARS_PER_EDIT, least[-1] * 5 // 4 // CHARS_PER_EDIT * CHARS_PER_EDIT))
-    return least
+def bound(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
 
+def least_length(chars: Column, chars_per_edit: int, most_edits: int) -> Column:
+    """The least length of those cut like a line of ``chars``, at most a quarter longer.
 
-def allowed_edits(chars: Column) -> Column:
-    return F.floor(chars / CHARS_PER_EDIT).cast("int")
+    Lengths of one class allow the same number of edits.
+    """
+    shift = lambda by: F.call_function("shiftleft", F.lit(1), by)
+    quarter = chars - F.pmod(chars, shift(F.length(F.bin(chars)).cast("int") - 3))
+    capped = chars_per_edit * most_edits
+    return F.when(chars < capped, chars - F.pmod(chars, F.lit(chars_per_edit))).otherwise(F.greatest(F.lit(capped), quarter))
 
 
-def anchors(lines: DataFrame) -> DataFrame:
-    """``(id, chars, at, key)``: near lines share a ``key`` at places ``at`` no further apart than the edits allowed.
+def segments(lines: DataFrame, part: tuple[float, float], limits: tuple[int, int], probing: bool = False) -> DataFrame:
+    """``lines`` (``id, place, line``) under the hashes of their segments, as ``key``.
 
-    ``lines`` holds distinct lines as ``id`` and ``line``.
+    With ``probing``, under those of all substrings that may be a segment of a
+    line as long or shorter.  Such a line has ``chars`` characters less
+    ``shift``, give or take ``slack``.
     """
-    chars = F.length("line")
-    bounds = F.array(*[F.lit(least) for least in length_classes()])
-    # A line a little too long for a class can be near the longest lines in it.
-    classes = F.filter(
-        F.transform(bounds, lambda least, i: F.struct(least.alias("least"), F.get(bounds, i + 1).alias("above"))),
-        lambda c: (c["least"] <= chars) & (F.coalesce(chars - allowed_edits(c["above"]) < c["above"], F.lit(True))),
-    )
-    edits = allowed_edits(F.col("least"))
-    # k edits part the rest of a line into k + 1 runs at most.
-    run = F.floor(edits * CHARS_PER_EDIT / (edits + 1)).cast("int")
-    measured = (
+    chars_per_edit, most_edits = limits
+    chars, least, edits, i, shift = (F.col(name) for name in ("chars", "least", "edits", "i", "shift"))
+    edits_of = lambda length: F.least(F.lit(most_edits), F.floor(length / chars_per_edit).cast("int"))
+    # A near line that is shorter may be of another class; every class is chars_per_edit lengths wide or more.
+    steps = range(0, most_edits + chars_per_edit, chars_per_edit) if probing else [0]
+    lengths = F.array_distinct(F.array(*[least_length(chars - F.least(F.lit(n), edits_of(chars)), *limits) for n in steps]))
+    size = F.floor(least * (part[1] - part[0]) / (edits + 1)).cast("int")
+    start = F.floor(least * part[0]).cast("int") + i * F.col("size") + shift
+    # The first whole segment with i others before it has i edits before it.
+    shifts = F.sequence(-F.least(i, edits - i), i) if probing else F.array(F.lit(0))
+    return (
         # Four bytes a character, so that pieces are found without counting characters.
-        lines.select("id", chars.alias("chars"), F.encode("line", "UTF-32").alias("codes"), F.inline(classes))
-        .withColumn("run", run)
-        .withColumn("pieces", F.least(F.lit(8), F.floor((F.col("run") - 2) / 2)).cast("int"))
-        .withColumn("reach", allowed_edits(F.coalesce("above", F.lit((1 << 31) - 1))))
+        lines.select("id", "place", F.length("line").alias("chars"), F.encode("line", "UTF-32").alias("codes"))
+        .select("*", F.explode(lengths).alias("least")).filter(least >= chars_per_edit)
+        .withColumn("edits", edits_of(least)).withColumn("size", size)
+        .select("*", F.explode(F.sequence(F.lit(0), edits)).alias("i"))
+        .select("*", F.explode(shifts).alias("shift"))
+        .select(
+            "id", "place", "chars", "shift", (edits - i).alias("slack"),
+            F.xxhash64(F.substring("codes", start * 4 + 1, F.col("size") * 4), "least", "i").alias("key"),
+        )
     )
-    size = F.col("run") - F.col("pieces") + 1
-    place = (1 << PLACE_BITS) - 1
-
-    def pieces(codes: Column) -> Column:
-        code = lambda i: F.xxhash64(F.substring(codes, i * 4 + 1, size * 4))
-        hashed = lambda i: code(i).bitwiseAND(F.lit(~place)).bitwiseOR(i.cast("long"))
-        return F.transform(F.sequence(F.lit(0), F.col("chars") - size), hashed)
-
-    kept = ["id", "chars", "least", "run", "pieces", "reach"]
-    # Read from a row, binary values are copied each time; a lambda's argument is not.
-    found = derive(measured, kept, {"hashes": F.get(F.transform(F.array("codes"), pieces), F.lit(0))})
-    # The least of every four hashes, then of the 4 to 8 pieces of a window.
-    four = lambda x, i: F.least(x, *[F.get("hashes", i + step) for step in (1, 2, 3)])
-    found = derive(found, kept, {"hashes": F.transform("hashes", four)})
-    window = lambda x, i: F.least(x, F.get("hashes", i + F.col("pieces") - 4))
-    windows = F.transform(F.slice("hashes", F.lit(1), F.col("chars") - F.col("run") + 1), window)
-    found = found.select("id", "chars", "least", "reach", F.explode(F.array_distinct(windows)).alias("anchor"))
-    at, stretch = F.col("at"), F.col("reach") * 4
-    return (
-        found.withColumn("at", F.col("anchor").bitwiseAND(F.lit(place)).cast("int"))
-        .withColumn("stretch", F.explode(F.sequence(F.floor(at / stretch), F.floor((at + F.col("reach")) / stretch))))
-        .select("id", "chars", "at", F.xxhash64(F.shiftright("anchor", PLACE_BITS), "least", "stretch").alias("key"))
+
+
+#: Characters of two lines that are compared at once to find where they differ.
+STRIDE = 16
+
+
+def differing_parts(longer: Column, shorter: Column) -> Column:
+    """``longer`` and ``shorter`` without most of what both begin and end with.
+
+    Their edit distance stays the same.
+    """
+    def equal_ends(x: Column, y: Column, chars: Column, from_end: bool) -> Column:
+        """Characters in the equal strides at one end of two texts, as UTF-32, of ``chars`` or more."""
+        size = STRIDE * 4
+        start = (lambda z, i: F.octet_length(z) - (i + 1) * size + 1) if from_end else (lambda z, i: i * size + 1)
+        same = lambda i: F.substring(x, start(x, i), F.lit(size)) == F.substring(y, start(y, i), F.lit(size))
+        strides = F.floor(chars / STRIDE).cast("int")
+        differs = F.array_position(F.transform(F.slice(F.sequence(F.lit(0), strides), F.lit(1), strides), same), False)
+        return F.when(differs > 0, differs.cast("int") - 1).otherwise(strides) * STRIDE
+
+    def rest(x: Column) -> Column:
+        both = lambda start, end: F.struct(*[
+            F.substring(text, start + 1, F.length(text) - start - end).alias(name)
+            for text, name in ((longer, "longer"), (shorter, "shorter"))
+        ])
+        n = F.length(shorter)
+        ends = lambda start: bound(equal_ends(x["a"], x["b"], n - start, True), lambda end: both(start, end))
+        return bound(equal_ends(x["a"], x["b"], n, False), ends)
+
+    return bound(F.struct(F.encode(longer, "UTF-32").alias("a"), F.encode(shorter, "UTF-32").alias("b")), rest)
+
+
+def edit_distance(longer: Column, shorter: Column, most: Column) -> Column:
+    """Edits between two texts if they are ``most`` or fewer, else any number above ``most``.
+
+    Works through the shorter text by character.  For the 2 ``most`` + 1 places
+    of the longer text around it, one bit each says whether the distance grows
+    or falls from the place before; a few operations on whole numbers update all.
+    The texts differ in length by ``most`` or less.
+    """
+    one = F.lit(1).cast("long")
+    edge = F.array_repeat(F.lit(""), most)
+    top = F.call_function("shiftleft", one, most * 2)
+    given = F.struct(
+        F.concat(edge, F.reverse(F.split(longer, "")), edge).alias("around"),
+        F.split(shorter, "").alias("letters"),
+        F.length(longer).alias("length"),
+        (F.length(longer) - F.length(shorter)).alias("ahead"),
+        F.sequence(F.lit(0), most * 2).alias("places"),
+        most.alias("most"),
+        top.alias("top"),
+        ((top - 1) * 2 + 1).alias("full"),
+        (F.call_function("shiftleft", one, most + 1) - 1).alias("below"),
     )
 
+    def distance(x: Column) -> Column:
+        top, full = x["top"], x["full"]
+
+        def equal(i: Column) -> Column:
+            """A bit for each place around letter ``i``: does it hold the same one?"""
+            at = lambda letter, place: (F.get(x["around"], x["length"] - i - 1 + place) == letter).cast("long")
+            same = lambda letter: F.aggregate(x["places"], F.lit(0).cast("long"), lambda bits, place: bits * 2 + at(letter, place))
+            return bound(F.get(x["letters"], i), same)
+
+        def step(state: Column, same: Column) -> Column:
+            up = F.shiftrightunsigned(state["up"], 1).bitwiseOR(top)
+            down = F.shiftrightunsigned(state["down"], 1)
+            level = (same.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(same).bitwiseOR(down).bitwiseAND(full)
+
+            def after(level: Column) -> Column:
+                right = (down.bitwiseOR(full - level.bitwiseOR(up)) * 2 + 1).bitwiseAND(full)
+                left = (level.bitwiseAND(up) * 2).bitwiseAND(full)
+                on_diagonal = F.call_function("shiftright", level, x["most"] + x["ahead"]).bitwiseAND(one)
+                return F.struct(
+                    left.bitwiseOR(full - level.bitwiseOR(right)).alias("up"),
+                    right.bitwiseAND(level).alias("down"),
+                    (state["edits"] + 1 - on_diagonal).alias("edits"),
+                )
 
-def near_lines(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``b`` of those ``pairs`` (``a, b``) of ids whose lines are near."""
-    pairs = pairs.distinct().checkpoint()
+            return bound(level, after)
+
+        # The distance never falls on the way, so that the rest can be left out once it is too great.
+        unless_over = lambda state, i: F.when(
+            state["edits"] > x["most"], state
+        ).otherwise(bound(equal(i), lambda same: step(state, same)))
+        start = F.struct(
+            (full - x["below"]).alias("up"), F.lit(0).cast("long").alias("down"), x["ahead"].cast("long").alias("edits")
+        )
+        return F.aggregate(F.transform(x["letters"], lambda letter, i: i), start, unless_over, lambda state: state["edits"])
+
+    return bound(given, distance)
+
+
+#: Pieces of a line that are looked for in another before the two are compared by character.
+PIECES = 20
+
+
+def whole_pieces(longer: Column, shorter: Column, most: Column) -> Column:
+    """Pieces of the shorter text that the longer one has within ``most`` characters of their place.
+
+    An edit breaks one piece at most.
+    """
+    def whole(i: Column, size: Column) -> Column:
+        around = F.substring(longer, F.greatest(i * size + 1 - most, F.lit(1)), size + most * 2)
+        return F.position(F.substring(shorter, i * size + 1, size), around) > 0
+
+    count = lambda size: F.size(F.filter(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda i: whole(i, size)))
+    return bound(F.floor(F.length(shorter) / PIECES).cast("int"), count)
+
+
+def near_pairs(pairs: DataFrame, texts: DataFrame, limits: tuple[int, int]) -> DataFrame:
+    """``id`` of the later lines of those ``pairs`` (``earlier, later``) that are near; ``texts`` has ``id`` and ``line``."""
+    # Pairs are few bytes but much work, so they aren't put together in a few tasks.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pairs.join(texts.toDF("earlier", "x"), "earlier").repartition(tasks, "later").join(texts.toDF("later", "y"), "later")
+    x_longer, (chars_per_edit, most_edits) = F.length("x") > F.length("y"), limits
+    pairs = derive(pairs, ["later"], {
+        "longer": F.when(x_longer, F.col("x")).otherwise(F.col("y")),
+        "shorter": F.when(x_longer, F.col("y")).otherwise(F.col("x")),
+    })
+    longer, shorter, most = (F.col(name) for name in ("longer", "shorter", "most"))
+    pairs = (
+        pairs.withColumn("most", F.least(F.lit(most_edits), F.floor(F.length(shorter) / chars_per_edit).cast("int")))
+        .filter(F.length(longer) - F.length(shorter) <= most)
+        .filter(whole_pieces(longer, shorter, most) >= PIECES - most)
+    )
+    pairs = derive(pairs, ["later", "most"], {"rest": differing_parts(longer, shorter)})
+    near = pairs.filter(edit_distance(F.col("rest.longer"), F.col("rest.shorter"), most) <= most)
+    return near.select(F.col("later").alias("id")).distinct().checkpoint()
+
+
+def near_lines(pairs: DataFrame, lines: DataFrame, limits: tuple[int, int]) -> DataFrame:
+    """``id`` of the lines that are near the other, earlier one of one of the ``pairs`` (``a, b``).
+
+    The earliest line that each one met settles most copies, however many lines
+    are near one another; only what is left is compared with all.
+    """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
-    texts = lines.join(wanted, "id").select("id", "line").checkpoint()
-    pairs = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    edits = allowed_edits(F.least(F.length("line_a"), F.length("line_b")))
-    near = pairs.withColumn("edits", edits).filter("levenshtein(line_a, line_b, edits) >= 0")
-    return near.select(F.col("b").alias("id")).distinct().checkpoint()
-
-
-def later_near_lines(lines: DataFrame) -> DataFrame:
-    """``id`` of the ``lines`` (``id, line``) near one of a smaller id."""
-    same = W.partitionBy("key")
-    met = (
-        anchors(lines)
-        .withColumns({"first": F.min(F.struct("id", "chars", "at")).over(same), "n": F.count("*").over(same)})
-        .filter("n > 1").drop("n")
-    )
-    path = scratch_path(lines.sparkSession, "anchors")
-    met.write.option("compression", "zstd").parquet(path)
-    met = lines.sparkSession.read.parquet(path)
-
-    def fits(a: str, b: str) -> Column:
-        edits = allowed_edits(F.least(f"{a}.chars", f"{b}.chars"))
-        return (F.abs(F.col(f"{a}.chars") - F.col(f"{b}.chars")) <= edits) & (F.abs(F.col(f"{a}.at") - F.col(f"{b}.at")) <= edits)
-
-    later = met.alias("b").filter("b.id > b.first.id")
-    firsts = later.filter(fits("first", "b")).select(F.col("first.id").alias("a"), F.col("b.id").alias("b"))
-    found = near_lines(firsts, lines)
-    left = met.filter("id > first.id").join(found, "id", "left_anti")
-    others = met.alias("a").join(left.alias("b"), F.col("a.key") == F.col("b.key")).filter(
-        (F.col("a.id") < F.col("b.id")) & (F.col("a.id") != F.col("b.first.id")) & fits("a", "b")
-    )
-    return found.union(near_lines(others.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), lines))
+    texts = lines.join(wanted, "id").select("id", "place", "line").checkpoint()
+    places = texts.select("id", "place")
+    in_order = F.col("place_a") < F.col("place_b")
+    pairs = pairs.join(places.toDF("a", "place_a"), "a").join(places.toDF("b", "place_b"), "b").select(
+        F.when(in_order, F.col("a")).otherwise(F.col("b")).alias("earlier"),
+        F.when(in_order, F.col("b")).otherwise(F.col("a")).alias("later"),
+        F.least("place_a", "place_b").alias("place"),
+    ).checkpoint()
+    texts = texts.select("id", "line")
+    found = near_pairs(pairs.groupBy("later").agg(F.min_by("earlier", "place").alias("earlier")), texts, limits)
+    left = pairs.join(found, F.col("later") == F.col("id"), "left_anti").select("earlier", "later")
+    return found.union(near_pairs(left, texts, limits))
+
+
+def later_near_lines(lines: DataFrame, chars_per_edit: int, most_edits: int) -> DataFrame:
+    """``id`` of the ``lines`` (``id, place, line``) near one of a smaller place."""
+    if not 0 < most_edits <= WIDEST_BAND:
+        raise ValueError(f"most_edits must be from 1 to {WIDEST_BAND}")
+    limits = (chars_per_edit, most_edits)
+    left, found = lines.filter(F.length("line") >= chars_per_edit), None
+    for turn, part in enumerate(PARTS, 1):
+        own, asked = segments(left, part, limits), segments(left, part, limits, probing=True)
+        groups = own.groupBy("key").agg(F.count("*").alias("n"), F.min_by("id", "place").alias("first"))
+        common = F.lit(False) if turn == len(PARTS) else F.col("n") > COMMON
+        own = own.join(groups, "key").filter(~common | (F.col("id") == F.col("first")))
+        own = own.select("key", F.col("id").alias("a"), F.col("chars").alias("a_chars"), common.alias("common"))
+        asked = asked.select("key", F.col("id").alias("b"), "chars", "shift", "slack")
+
+        def meet(own: DataFrame, asked: DataFrame) -> DataFrame:
+            more = F.col("chars") - F.col("a_chars")
+            fits = (more >= 0) & (F.abs(more - F.col("shift")) <= F.col("slack"))
+            met = own.join(asked, "key").filter((F.col("a") != F.col("b")) & (F.col("common") | fits))
+            return met.select("a", "b", "common")
+
+        if found is None:
+            met = meet(own, asked)
+        else:  # one of the two has to be a line that isn't settled
+            met = meet(own.join(found, F.col("a") == F.col("id"), "left_anti"), asked).union(
+                meet(own, asked.join(found, F.col("b") == F.col("id"), "left_anti"))
+            )
+        met = met.groupBy("a", "b").agg(F.max("common").alias("common")).checkpoint()
+        near = near_lines(met.select("a", "b"), left, limits)
+        found = near if found is None else found.union(near).distinct().checkpoint()
+        again = met.filter("common").select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        left = left.join(again, "id", "left_semi").checkpoint()
+        if left.isEmpty():
+            break
+    return found
 
 
 def lines_of(text: str) -> Column:
     return F.split(F.coalesce(F.col(text), F.lit("")), "\n")
 
 
-#: A place is one number: the document's id times this, plus the line's number.
-PLACES = 1 << 31
+#: A place is one number: the document's id, a part that tells texts of one id apart, and the line's number.
+PART = 1 << 31
 
 
-def document_of(place: Column) -> Column:
-    return ((place - F.pmod(place, F.lit(PLACES))) / PLACES).cast("long")
+def text_number(text: Column) -> Column:
+    return F.pmod(F.xxhash64(text), F.lit(PART))
 
 
 def has_word(line: Column) -> Column:
     return line.rlike(WORD[:-1])
 
 
-def first_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, stay)``: sorted numbers of the lines with words that stay in each document.
+def first_lines(docs: DataFrame, chars_per_edit: int = CHARS_PER_EDIT, most_edits: int = MOST_EDITS) -> DataFrame:
+    """``(doc_id, text_number, stay)``: sorted numbers of the lines with words that stay in each document.
 
     ``docs`` has ``doc_id``, an integer, and ``text``.  Documents that keep no
-    such line have no row.
+    such line have no row.  Rows that repeat an id with another text are
+    documents of their own.
     """
-    work_dir(docs.sparkSession)
+    spark, whole = docs.sparkSession, "decimal(38,0)"
+    work_dir(spark)
     with_words = F.filter(
         F.transform(lines_of("text"), lambda line, i: F.struct(line.alias("line"), i.alias("at"))),
         lambda x: has_word(x["line"]),
     )
-    place = F.col("doc_id").cast("decimal(20,0)") * PLACES + F.col("at")
+    document = F.col("doc_id").cast("decimal(19,0)") * F.lit(Decimal(PART)) * F.lit(Decimal(PART))
+    place = (document + F.col("number") * PART + F.col("at")).cast(whole)
     lines = (
         docs.filter("doc_id is not null")
-        .select("doc_id", F.inline(with_words))
-        .groupBy("line").agg(F.min(place.cast("decimal(38,0)")).alias("id"))
+        .select("doc_id", text_number(F.col("text")).alias("number"), F.inline(with_words))
+        .groupBy("line").agg(F.min(place).alias("place"))
     )
-    path = scratch_path(docs.sparkSession, "lines")
-    lines.write.option("compression", "zstd").parquet(path)
-    lines = docs.sparkSession.read.parquet(path)
-    later = later_near_lines(lines.filter(F.length("line") >= CHARS_PER_EDIT))
+    path = scratch_path(spark, "lines")
+    lines.withColumn("id", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    lines = spark.read.parquet(path)
+    later = later_near_lines(lines, chars_per_edit, most_edits)
+    at = F.pmod("place", F.lit(Decimal(PART)))
+    above = ((F.col("place") - at) / Decimal(PART)).cast(whole)
+    number = F.pmod(above, F.lit(Decimal(PART)))
     return (
-        lines.select("id").join(later, "id", "left_anti")
-        .groupBy(document_of(F.col("id")).alias("doc_id"))
-        .agg(F.sort_array(F.collect_list(F.pmod("id", F.lit(PLACES)).cast("int"))).alias("stay"))
+        lines.join(later, "id", "left_anti").select(
+            ((above - number) / Decimal(PART)).cast("long").alias("doc_id"), number.cast("long").alias("text_number"), at.cast("int").alias("at")
+        )
+        .groupBy("doc_id", "text_number").agg(F.sort_array(F.collect_list("at")).alias("stay"))
     )
 
 
-def with_kept_lines(docs: DataFrame, doc_id: str, text: str, kept: str, extra: dict[str, Column]) -> DataFrame:
+def with_kept_lines(docs: DataFrame, doc_id: str, text: str, kept: str, extra: dict[str, Column], limits: dict) -> DataFrame:
     """``docs`` with the numbers, from 0, of the lines that stay, as ``kept``."""
-    stay, key = unused_names(docs, "stay", "stay_id")
-    found = first_lines(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))).toDF(key, stay)
+    stay, key, number, blank = unused_names(docs, "stay", "stay_id", "text_number", "blank")
+    slim = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    found = first_lines(slim, **limits).toDF(key, number, stay)
     always = F.filter(
         F.transform(lines_of(text), lambda line, i: F.when(~has_word(line) | F.col(doc_id).isNull(), i)),
         lambda i: i.isNotNull(),
     )
-    (blank,) = unused_names(docs, "blank")
     return (
         docs.withColumn(blank, always).withColumns(extra)
-        .join(found, F.col(doc_id) == F.col(key), "left")
+        .join(found, (F.col(doc_id) == F.col(key)) & (text_number(F.col(text)) == F.col(number)), "left")
         .withColumn(kept, F.sort_array(F.concat(blank, F.coalesce(stay, F.array().cast("array<int>")))))
-        .drop(stay, key, blank)
+        .drop(stay, key, number, blank)
     )
 
 
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **limits: int) -> DataFrame:
     """``(doc_id, n_lines, n_removed, kept_lines)`` of every document.
 
     ``kept_lines`` numbers the lines that stay from 0.  A null text is one
     empty line.  Lines without a word stay, and so do all lines of documents
-    without an id.  Rows that repeat an id are taken for one document.
+    without an id.  Rows that repeat an id and its text are taken for one
+    document.  ``limits`` are ``chars_per_edit`` and ``most_edits``.
     """
     n_lines = F.size(lines_of("text"))
     slim = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    kept = with_kept_lines(slim, "doc_id", "text", "kept_lines", {"n_lines": n_lines})
+    kept = with_kept_lines(slim, "doc_id", "text", "kept_lines", {"n_lines": n_lines}, limits)
     return kept.select("doc_id", "n_lines", (F.col("n_lines") - F.size("kept_lines")).alias("n_removed"), "kept_lines")
 
 
-def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **limits: int) -> DataFrame:
     """``docs`` with only the lines that stay in ``text``; every row is kept."""
     kept, lines = unused_names(docs, "kept", "lines")
-    found = with_kept_lines(docs, doc_id, text, kept, {})
+    found = with_kept_lines(docs, doc_id, text, kept, {}, limits)
     found = derive(found, [*docs.columns, kept], {lines: lines_of(text)})
     whole = F.size(kept) == F.size(lines)
     left = F.array_join(F.transform(kept, lambda i: F.get(F.col(lines), i)), "\n")

@@ -204,19 +204,19 @@ def distance(a, b):
     return row[-1]
 
 
-def is_near(a, b):
-    edits = min(len(a), len(b)) // 20
+def is_near(a, b, chars_per_edit=20, most_edits=30):
+    edits = min(min(len(a), len(b)) // chars_per_edit, most_edits)
     return edits > 0 and abs(len(a) - len(b)) <= edits and distance(a, b) <= edits
 
 
-def kept_by_hand(texts):
+def kept_by_hand(texts, *limits):
     first = {}
     for doc, value in enumerate(texts):
         for at, line in enumerate((value or "").split("\n")):
             if WORD.search(line):
                 first.setdefault(line, (doc, at))
     seen = sorted(first, key=first.get)
-    stay = {first[b] for i, b in enumerate(seen) if not any(is_near(a, b) for a in seen[:i])}
+    stay = {first[b] for i, b in enumerate(seen) if not any(is_near(a, b, *limits) for a in seen[:i])}
     return {
         doc: [at for at, line in enumerate((value or "").split("\n")) if not WORD.search(line) or (doc, at) in stay]
         for doc, value in enumerate(texts)
@@ -242,7 +242,7 @@ def test_lines_that_stay_match_all_pairs(spark):
         line = prose(seed + 10, 120)[:size]
         texts += [line, *[edited(line, size // 20 + more, seed + more) for more in (-1, 0, 0, 1)]]
     docs = documents(spark, texts)
-    found = {r.doc_id: r.stay for r in lines.first_lines(docs.select("doc_id", "text")).collect()}
+    found = {r.doc_id: r.stay for r in lines.first_lines(docs.select("doc_id", "text"), 20, 30).collect()}
     want = kept_by_hand(texts)
     for doc, value in enumerate(texts):
         with_words = [at for at in want[doc] if WORD.search((value or "").split("\n")[at])]
@@ -268,3 +268,27 @@ def test_repeated_lines_leave_the_text(spark):
     counts = by_id(lines.repeated_lines(documents(spark, texts)))
     assert (counts[8].n_lines, counts[8].n_removed, counts[8].kept_lines) == (30, 29, [0])
     assert lines.repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_texts_of_one_id_keep_their_own_lines(spark):
+    docs = spark.createDataFrame([(1, "first text"), (1, "second text"), (2, "first text\nthird text"), (1, "first text")], "doc_id long, text string")
+    left = sorted((r.doc_id, r.text) for r in lines.drop_repeated_lines(docs).collect())
+    assert left == [(1, "first text"), (1, "first text"), (1, "second text"), (2, "third text")]
+
+
+def test_a_shared_opening_does_not_make_all_lines_meet(spark, monkeypatch):
+    opening, compared = prose(1, 40)[:150], []
+    docs = documents(spark, [opening + prose(seed, 40)[:60] for seed in range(2000)])
+    plain = lines.near_lines
+    monkeypatch.setattr(lines, "near_lines", lambda pairs, *rest: compared.append(pairs.count()) or plain(pairs, *rest))
+    assert lines.repeated_lines(docs).agg({"n_removed": "sum"}).first()[0] == 0
+    assert sum(compared) < 100 * 2000
+
+
+@pytest.mark.parametrize("limits", [(20, 4), (20, 30), (40, 3)])
+def test_variants_of_one_line_leave_the_first(spark, limits):
+    """Many lines that differ in a number, so that their segments are common, and one that differs more."""
+    texts = [f"{LINE[:-3]}{n:03d}" for n in range(300)] + [LINE[:-9] + "something else"]
+    found = {r.doc_id: r.stay for r in lines.first_lines(documents(spark, texts).select("doc_id", "text"), *limits).collect()}
+    want = kept_by_hand(texts, *limits)
+    assert found == {doc: stay for doc, stay in want.items() if stay}
