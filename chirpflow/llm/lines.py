@@ -14,9 +14,9 @@ looked up under those of its substrings that could be a segment of a line
 which is as long or a little shorter.  Lines that meet are compared by their
 edit distance.
 
-A segment that very many lines have, such as a shared opening, doesn't make
-all of them meet: each is compared with the first of them only, and those that
-aren't settled by that meet by the segments of another part of the line.
+Lines with one segment are first compared with the earliest of them, which
+settles most copies of a line.  Then the others meet, unless very many have the
+segment, such as a shared opening: those meet by another part of the line.
 """
 
 from __future__ import annotations
@@ -37,11 +37,12 @@ CHARS_PER_EDIT = 20
 MOST_EDITS = 4
 #: The comparison keeps 2k + 1 bits for k edits in a signed 64-bit number.
 WIDEST_BAND = 30
-#: So many lines with one segment all meet.
-COMMON = 100
-#: Parts of a line, from and to, that are cut into segments, in turn while segments are common.
-#: In the last one, all lines with a segment meet that aren't settled yet.
-PARTS = [(0.0, 1.0), (0.5, 1.0), (0.0, 0.5), (0.75, 1.0), (0.0, 0.25), (0.0, 1.0)]
+#: Parts of a line, from and to, that are cut into segments in turn, and how many lines with a
+#: segment all meet.  If more have it, they meet the first of them, and what isn't settled goes on
+#: to the next turn.  In the last one all that are left meet.
+TURNS = [
+    ((0.0, 1.0), 1), ((0.0, 1.0), 30), ((0.5, 1.0), 100), ((0.0, 0.5), 100), ((0.75, 1.0), 100), ((0.0, 0.25), 100), ((0.0, 1.0), None)
+]
 #: Candidate lines whose ids may be broadcast (8 bytes each) to fetch their text.
 BROADCAST_LINES = 500_000
 
@@ -223,11 +224,7 @@ def near_pairs(pairs: DataFrame, texts: DataFrame, limits: tuple[int, int]) -> D
 
 
 def near_lines(pairs: DataFrame, lines: DataFrame, limits: tuple[int, int]) -> DataFrame:
-    """``id`` of the lines that are near the other, earlier one of one of the ``pairs`` (``a, b``).
-
-    The earliest line that each one met settles most copies, however many lines
-    are near one another; only what is left is compared with all.
-    """
+    """``id`` of the later line of each of the ``pairs`` (``a, b``) that are near."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
@@ -237,12 +234,8 @@ def near_lines(pairs: DataFrame, lines: DataFrame, limits: tuple[int, int]) -> D
     pairs = pairs.join(places.toDF("a", "place_a"), "a").join(places.toDF("b", "place_b"), "b").select(
         F.when(in_order, F.col("a")).otherwise(F.col("b")).alias("earlier"),
         F.when(in_order, F.col("b")).otherwise(F.col("a")).alias("later"),
-        F.least("place_a", "place_b").alias("place"),
-    ).checkpoint()
-    texts = texts.select("id", "line")
-    found = near_pairs(pairs.groupBy("later").agg(F.min_by("earlier", "place").alias("earlier")), texts, limits)
-    left = pairs.join(found, F.col("later") == F.col("id"), "left_anti").select("earlier", "later")
-    return found.union(near_pairs(left, texts, limits))
+    )
+    return near_pairs(pairs, texts.select("id", "line"), limits)
 
 
 def later_near_lines(lines: DataFrame, chars_per_edit: int, most_edits: int) -> DataFrame:
@@ -251,10 +244,10 @@ def later_near_lines(lines: DataFrame, chars_per_edit: int, most_edits: int) ->
         raise ValueError(f"most_edits must be from 1 to {WIDEST_BAND}")
     limits = (chars_per_edit, most_edits)
     left, found = lines.filter(F.length("line") >= chars_per_edit), None
-    for turn, part in enumerate(PARTS, 1):
+    for part, meeting in TURNS:
         own, asked = segments(left, part, limits), segments(left, part, limits, probing=True)
         groups = own.groupBy("key").agg(F.count("*").alias("n"), F.min_by("id", "place").alias("first"))
-        common = F.lit(False) if turn == len(PARTS) else F.col("n") > COMMON
+        common = F.lit(False) if meeting is None else F.col("n") > meeting
         own = own.join(groups, "key").filter(~common | (F.col("id") == F.col("first")))
         own = own.select("key", F.col("id").alias("a"), F.col("chars").alias("a_chars"), common.alias("common"))
         asked = asked.select("key", F.col("id").alias("b"), "chars", "shift", "slack")
@@ -263,7 +256,7 @@ def later_near_lines(lines: DataFrame, chars_per_edit: int, most_edits: int) ->
             more = F.col("chars") - F.col("a_chars")
             fits = (more >= 0) & (F.abs(more - F.col("shift")) <= F.col("slack"))
             met = own.join(asked, "key").filter((F.col("a") != F.col("b")) & (F.col("common") | fits))
-            return met.select("a", "b", "common")
+            return met.select("a", "b", "common", fits.alias("fits"))
 
         if found is None:
             met = meet(own, asked)
@@ -271,8 +264,8 @@ def later_near_lines(lines: DataFrame, chars_per_edit: int, most_edits: int) ->
             met = meet(own.join(found, F.col("a") == F.col("id"), "left_anti"), asked).union(
                 meet(own, asked.join(found, F.col("b") == F.col("id"), "left_anti"))
             )
-        met = met.groupBy("a", "b").agg(F.max("common").alias("common")).checkpoint()
-        near = near_lines(met.select("a", "b"), left, limits)
+        met = met.groupBy("a", "b").agg(F.max("common").alias("common"), F.max("fits").alias("fits")).checkpoint()
+        near = near_lines(met.filter("fits").select("a", "b"), left, limits)
         found = near if found is None else found.union(near).distinct().checkpoint()
         again = met.filter("common").select(F.explode(F.array("a", "b")).alias("id")).distinct()
         left = left.join(again, "id", "left_semi").checkpoint()

@@ -278,11 +278,12 @@ def test_texts_of_one_id_keep_their_own_lines(spark):
 
 def test_a_shared_opening_does_not_make_all_lines_meet(spark, monkeypatch):
     opening, compared = prose(1, 40)[:150], []
-    docs = documents(spark, [opening + prose(seed, 40)[:60] for seed in range(2000)])
+    pick = random.Random(1)
+    docs = documents(spark, [opening + "".join(pick.choices("abcdefghij ", k=60)) for _ in range(2000)])
     plain = lines.near_lines
     monkeypatch.setattr(lines, "near_lines", lambda pairs, *rest: compared.append(pairs.count()) or plain(pairs, *rest))
     assert lines.repeated_lines(docs).agg({"n_removed": "sum"}).first()[0] == 0
-    assert sum(compared) < 100 * 2000
+    assert sum(compared) < 100_000
 
 
 @pytest.mark.parametrize("limits", [(20, 4), (20, 30), (40, 3)])
