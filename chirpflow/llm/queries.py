@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.llm import bpe, language_id, language_model, lines, mixing, neighbours, quality, repeats, simhash, text
+from chirpflow.llm import bpe, language_id, language_model, lines, mixing, neighbours, quality, repeats, search
+from chirpflow.llm import simhash, text, toxicity
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -39,8 +40,8 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def with_quality_label(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` with the ``quality`` that the labels table gives a document, or null."""
-    labels = read(spark, tables_dir, "labels").select(F.col("doc_id").alias("labelled"), "quality")
-    return docs.join(labels.dropDuplicates(["labelled"]), F.col("doc_id") == F.col("labelled"), "left").drop("labelled")
+    labels = read(spark, tables_dir, "labels").groupBy(F.col("doc_id").alias("labelled")).agg(F.max("quality").alias("quality"))
+    return docs.join(labels, F.col("doc_id") == F.col("labelled"), "left").drop("labelled")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,3 +99,17 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages that occur elsewhere."""
     found = repeats.drop_repeated_passages(read(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from four fifths of the labelled ones."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", (language_id.fold("doc_id", 5) == 0).alias("held_out"))
+    labels = read(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    found = toxicity.score_toxicity(docs, docs.filter("not held_out").join(labels, "doc_id"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return found.select("doc_id", "held_out", "score", predicted, F.size("offending").alias("n_offending"))
+
+
+def matching_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
