@@ -162,3 +162,10 @@ def message_body(user_id: Column, timestamp_text: Column, text: Column, hashtags
         text,
         hashtags,
     )
+
+
+def tags(hashtags: Column) -> Column:
+    """Distinct tags of a ``hashtags`` value that may list several: ``#`` and blanks removed, A-Z in lower case."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    clean = lambda tag: F.translate(F.rtrim(F.ltrim(tag, F.lit(TRIM_CHARACTERS + "#")), F.lit(TRIM_CHARACTERS)), upper, upper.lower())
+    return F.array_distinct(F.filter(F.transform(F.split(hashtags, ","), clean), lambda tag: tag != ""))

@@ -83,3 +83,28 @@ def encode_counts(counts: DataFrame, keep_window: bool = False) -> DataFrame:
         cols.append(F.col("window_start"))
     cols.append(codec.long_to_bytes("tweet_count").alias("value"))
     return counts.select(*cols)
+
+
+def audit_counts(windows: DataFrame, topic: DataFrame) -> DataFrame:
+    """Published counts that don't agree with the windows of the log.
+
+    ``windows`` has each ``user_id``'s window sizes as ``tweet_count``.  Each
+    window is published once with its final size, and once at most with every
+    smaller count on the way.  Returned are the pairs ``user_id, tweet_count``
+    that were published less often than windows ended there, or more often than
+    windows got there, with those numbers.
+    """
+    published = read_count_feed(topic).where("user_id IS NOT NULL AND tweet_count > 0")
+    count = lambda a, b: [F.lit(a).cast("bigint").alias("n_final"), F.lit(b).cast("bigint").alias("n_published")]
+    pairs = windows.select("user_id", "tweet_count", *count(1, 0)).unionByName(
+        published.select("user_id", "tweet_count", *count(0, 1))
+    )
+    pairs = pairs.groupBy("user_id", "tweet_count").agg(
+        F.sum("n_final").alias("n_final"), F.sum("n_published").alias("n_published")
+    )
+    at_least = Window.partitionBy("user_id").orderBy(F.desc("tweet_count")).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        pairs.withColumn("n_reached", F.sum("n_final").over(at_least))
+        .where("n_published < n_final OR n_published > n_reached")
+        .select("user_id", "tweet_count", "n_final", "n_reached", "n_published")
+    )

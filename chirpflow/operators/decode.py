@@ -198,3 +198,30 @@ def field_name_profile(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_pairs"),
         F.count_if(F.col("first")).alias("n_records"),
     )
+
+
+# Characters that end a line, and so a message.
+LINE_BREAK = "[\n\r\u0085\u2028\u2029]"
+
+# An envelope with blanks around the colon.
+LOOSE_MESSAGE = r'"message"[ \t]*:[ \t]*"([^"]*)"'
+
+
+def repair_malformed(log: DataFrame) -> DataFrame:
+    """Malformed records with their raw ``value`` and, if it can be saved, a ``repaired`` one.
+
+    Line breaks become spaces.  The message is what stands in a loosely written
+    envelope, or the whole value if there is no envelope and no quote.  It has
+    to name a user and a text; the repaired value is a proper envelope of it.
+    """
+    rejected = one_per_position(
+        log.where(msg.message("value").isNull()).select("partition", "offset", "record_ts", "key", "value")
+    )
+    line = F.regexp_replace("value", LINE_BREAK, " ")
+    text = F.when(line.contains('"message"'), F.get(F.regexp_extract_all(line, F.lit(LOOSE_MESSAGE), 1), 0)).when(
+        ~line.contains('"'), line
+    )
+    found = derive(rejected, rejected.columns, {"text": text})
+    found = derive(found, [*rejected.columns, "text"], {"kv": msg.pairs("text")})
+    repaired = F.when(msg.pairs_have_fields(F.col("kv")), msg.envelope(F.col("text")))
+    return found.select(*rejected.columns, repaired.alias("repaired"))

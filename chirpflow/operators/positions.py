@@ -14,7 +14,7 @@ cannot pile up in one task).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -68,3 +68,28 @@ def resent_records(log: DataFrame) -> DataFrame:
         .where(F.col("n_copies") > 1)
         .select("partition", "key", "record_ts", "first_offset", "n_copies")
     )
+
+
+def missing_offsets(log: DataFrame, block_size: int = 1 << 20) -> DataFrame:
+    """Runs of offsets that never landed, between a partition's least and greatest offset.
+
+    Offsets are compared with the one before them inside blocks of
+    ``block_size`` offsets, and each block's first offset with the last one of
+    the block before it, so that a partition is never gathered in one task.
+    """
+    blocked = log.select("partition", "offset", F.expr(f"`offset` div {int(block_size)}").alias("_block")).distinct()
+    before = F.lag("offset").over(Window.partitionBy("partition", "_block").orderBy("offset"))
+    inside = blocked.select("partition", "offset", before.alias("_before"))
+    ends = blocked.groupBy("partition", "_block").agg(F.min("offset").alias("offset"), F.max("offset").alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy("partition").orderBy("_block"))
+    between = ends.select("partition", "offset", before.alias("_before"))
+    return (
+        inside.unionByName(between)
+        .where(F.col("offset") - F.col("_before") > 1)
+        .select(
+            "partition",
+            (F.col("_before") + 1).alias("first_missing"),
+            (F.col("offset") - 1).alias("last_missing"),
+            (F.col("offset") - F.col("_before") - 1).alias("n_missing"),
+        )
+    )

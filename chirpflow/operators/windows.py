@@ -320,3 +320,81 @@ def late_drops_per_window(
         .groupBy("user_id", "window_start", "window_end")
         .agg(F.count(F.lit(1)).alias("n_late"))
     )
+
+
+def trending_tags(log: DataFrame, n: int = 10) -> DataFrame:
+    """Per UTC hour, the ``n`` tags whose count rose most against the hour before.
+
+    An hour's count is also entered, negated, in the hour after it, so that one
+    sum gives every change; hours without the tag need no rows.
+    """
+    tagged = derive(
+        log,
+        ["partition", "offset", times.hour_start("record_ts").alias("hour_start")],
+        {"tags": msg.tags(msg.last_field(msg.message("value"), "hashtags"))},
+        where=lambda r: F.size(r["tags"]) > 0,
+    )
+    tagged = one_per_position(tagged).select("hour_start", F.explode("tags").alias("hashtag"))
+    entry = lambda hour, count, change: F.struct(
+        hour.alias("hour_start"), count.alias("tweet_count"), change.alias("change")
+    )
+    hour, n_posts = F.col("hour_start"), F.col("n")
+    entries = tagged.groupBy("hour_start", "hashtag").agg(F.count(F.lit(1)).alias("n")).select(
+        "hashtag",
+        F.inline(F.array(entry(hour, n_posts, n_posts), entry(times.shift(hour, 3600), F.lit(0).cast("bigint"), -n_posts))),
+    )
+    changes = entries.groupBy("hour_start", "hashtag").agg(
+        F.sum("tweet_count").alias("tweet_count"), F.sum("change").alias("rise")
+    )
+    order = Window.partitionBy("hour_start").orderBy(F.desc("rise"), "hashtag")
+    return (
+        changes.where("rise > 0")
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= n)
+        .select("hour_start", "rank", "hashtag", "tweet_count", "rise")
+    )
+
+
+def exact_and_watermark_counts(
+    log: DataFrame,
+    landings: DataFrame,
+    delay_seconds: int = 60,
+    size_seconds: int = times.WINDOW_SECONDS,
+    span: int = 1 << 40,
+    block_size: int = lateness.DEFAULT_BLOCK_SIZE,
+) -> DataFrame:
+    """Counts per key and window under the per-record rule and under a global watermark.
+
+    ``exact_count`` leaves out what each partition's own clock makes late.
+    ``watermark_count`` leaves out records whose window ended ``delay_seconds``
+    or more before the greatest time that landed earlier in any partition.
+    Records land at their first landing; one that isn't in ``landings`` is
+    counted and moves no clock.
+
+    The global clock is a running maximum over all landings.  It is taken in
+    blocks of landing numbers, over the blocks of a ``span`` of numbers, and
+    over the spans, of which there can't be many.
+    """
+    first = landings.groupBy("partition", "offset").agg(F.min("landing_seq").alias("landing"))
+    place = F.expr(f"landing div {span}")
+    earlier = Window.orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)
+    clocks = (
+        log.select("partition", "offset", "record_ts").join(first, ["partition", "offset"])
+        .groupBy(place.alias("partition")).agg(F.max("record_ts").alias("greatest"))
+        .select("partition", F.max("greatest").over(earlier).alias("clock"))
+    )
+    # What never landed has spans of its own, below zero, and no time.
+    apart = -1 - F.pmod(F.xxhash64("partition", "offset"), F.lit(span))
+    records = lateness_of_records(log, size_seconds, 0, block_size).join(first, ["partition", "offset"], "left")
+    marked = lateness.with_stream_time(
+        records.select(
+            F.coalesce(place, apart).alias("partition"), F.coalesce("landing", F.lit(0)).alias("offset"),
+            F.when(F.col("landing").isNotNull(), F.col("record_ts")).alias("record_ts"),
+            "user_id", "window_start", "window_end", "late",
+        ),
+        block_size,
+        clocks,
+    ).withColumn("behind", lateness.is_late(F.col("window_end"), "stream_time", delay_seconds))
+    return marked.groupBy("user_id", "window_start").agg(
+        F.count_if(~F.col("late")).alias("exact_count"), F.count_if(~F.col("behind")).alias("watermark_count")
+    )

@@ -9,7 +9,7 @@ command line.  Modules keep a DuckDB statement of what each query returns
 
 from __future__ import annotations
 
-from chirpflow.plans import archive, commits, count_topic, decoding, lateness, log_audit
+from chirpflow.plans import archive, commits, count_topic, decoding, erasure, lateness, log_audit
 from chirpflow.plans import publishing, streams, windows
 
 QUERIES = {
@@ -25,7 +25,11 @@ QUERIES = {
     "parse_disagreements": decoding.parse_disagreements,
     "decoded_posts": decoding.decoded_posts,
     "field_name_profile": decoding.field_name_profile,
+    "repair_malformed": decoding.repair_malformed,
+    # one user's records
+    "erase_user": erasure.erase_user,
     # log positions
+    "missing_offsets": log_audit.missing_offsets,
     "duplicate_positions": log_audit.duplicate_positions,
     "resent_records": log_audit.resent_records,
     # windowed counts without a lateness rule
@@ -36,7 +40,9 @@ QUERIES = {
     "kafka_share_per_window": windows.kafka_share_per_window,
     "user_activity": windows.user_activity,
     "busiest_window_per_user": windows.busiest_window_per_user,
+    "trending_tags": windows.trending_tags,
     # the no-grace lateness rule
+    "exact_vs_watermark_counts": lateness.exact_vs_watermark_counts,
     "admitted_records": lateness.admitted_records,
     "late_records": lateness.late_records,
     "running_counts": lateness.running_counts,
@@ -51,6 +57,7 @@ QUERIES = {
     "read_count_feed": count_topic.read_count_feed,
     "latest_count_per_key": count_topic.latest_count_per_key,
     "count_feed_rejects": count_topic.count_feed_rejects,
+    "audit_count_feed": count_topic.audit_count_feed,
     # the archive
     "count_documents": archive.count_documents,
     "first_documents": archive.first_documents,
@@ -74,6 +81,8 @@ QUERIES = {
     "publish_round_trip": publishing.publish_round_trip,
     # streaming runs, read back as tables
     "read_records": streams.read_records,
+    "store_documents": streams.store_documents,
+    "run_topic_jobs": streams.run_topic_jobs,
     "publish_count_feed": streams.publish_count_feed,
     "stream_window_counts_watermark": streams.stream_window_counts_watermark,
 }
@@ -87,7 +96,7 @@ def result_sql(name: str) -> str | None:
     """
     attribute = f"{name.upper()}_SQL"
     for module in (
-        archive, commits, count_topic, decoding, lateness, log_audit, publishing, streams, windows
+        archive, commits, count_topic, decoding, erasure, lateness, log_audit, publishing, streams, windows
     ):
         if hasattr(module, attribute):
             return getattr(module, attribute)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chirpflow.operators import count_feed
-from chirpflow.sources.tables import read_count_topic
+from chirpflow.operators import count_feed, windows
+from chirpflow.plans.sql_common import LOG_CTE
+from chirpflow.sources.tables import read_count_topic, read_log
 
 
 def read_count_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,6 +24,12 @@ def count_feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_feed.count_feed_rejects(read_count_topic(spark, tables_dir))
 
 
+def audit_count_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts that the feed lost, repeated or never should have published."""
+    counts = windows.admitted_window_counts(read_log(spark, tables_dir))
+    return count_feed.audit_counts(counts, read_count_topic(spark, tables_dir))
+
+
 # Signed big-endian reading of an 8-byte value, for the statements below.
 _SIGNED_COUNT = """
 CASE WHEN octet_length("value") = 8 THEN CAST(
@@ -58,3 +65,22 @@ SELECT * FROM (
   FROM count_updates)
 WHERE reason IS NOT NULL
 """
+
+AUDIT_COUNT_FEED_SQL = LOG_CTE + f"""
+, sizes AS (
+  SELECT user_id, window_start, count(*) AS size FROM timed WHERE NOT late GROUP BY ALL
+), published AS (
+  SELECT user_id, tweet_count, count(*) AS n FROM (
+    SELECT DISTINCT "partition", "offset", "key" AS user_id, {_SIGNED_COUNT} AS tweet_count FROM count_updates)
+  WHERE tweet_count > 0 GROUP BY ALL
+), pairs AS (
+  SELECT user_id, size AS tweet_count FROM sizes UNION SELECT user_id, tweet_count FROM published WHERE user_id IS NOT NULL
+), audited AS (
+  SELECT p.*,
+    (SELECT count(*) FROM sizes s WHERE s.user_id = p.user_id AND s.size = p.tweet_count) AS n_final,
+    (SELECT count(*) FROM sizes s WHERE s.user_id = p.user_id AND s.size >= p.tweet_count) AS n_reached,
+    coalesce((SELECT max(n) FROM published b WHERE b.user_id = p.user_id AND b.tweet_count = p.tweet_count), 0) AS n_published
+  FROM pairs p
+)
+SELECT * FROM audited WHERE n_published < n_final OR n_published > n_reached
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chirpflow.operators import decode
 from chirpflow.plans.sql_common import LOG_CTE
@@ -66,6 +67,12 @@ def field_name_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # DuckDB statements of what each query returns, over views named like the
 # tables.  LOG_CTE defines records, parsed, keyed, fielded, documented, timed.
+def repair_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that readers reject, with a repaired value or none."""
+    found = decode.repair_malformed(read_log(spark, tables_dir))
+    return found.select("partition", "offset", "record_ts", "key", F.col("repaired").alias("value"))
+
+
 EXTRACT_MESSAGES_SQL = LOG_CTE + """
 SELECT "partition", "offset", message FROM parsed
 """
@@ -137,3 +144,23 @@ SELECT field, sum(n) AS n_pairs, count(*) AS n_records
 FROM (SELECT field, "partition", "offset", count(*) AS n FROM pairs GROUP BY ALL)
 GROUP BY field
 """
+
+REPAIR_MALFORMED_SQL = LOG_CTE + r"""
+, lines AS (
+  SELECT *, regexp_replace("value", '[\n\r\x{85}\x{2028}\x{2029}]', ' ', 'g') AS line FROM parsed WHERE message IS NULL
+), found AS (
+  SELECT *, CASE WHEN contains(line, '"message"')
+      THEN CASE WHEN regexp_matches(line, '"message"[ \t]*:[ \t]*"[^"]*"')
+           THEN regexp_extract(line, '"message"[ \t]*:[ \t]*"([^"]*)"', 1) END
+      WHEN NOT contains(line, '"') THEN line END AS body
+  FROM lines
+), named AS (
+  SELECT *, list_transform(list_filter(string_split(body, ';'), lambda p: strpos(p, '=') > 0),
+      lambda p: regexp_replace(split_part(p, '=', 1), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS names
+  FROM found
+)
+SELECT "partition", "offset", record_ts, "key",
+  CASE WHEN list_contains(names, 'user_id') AND list_contains(names, 'tweet_text')
+       THEN '{"message":"' || body || '"}' END AS "value"
+FROM named
+"""

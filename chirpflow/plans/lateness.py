@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chirpflow.functions import codec
 from chirpflow.operators import windows
 from chirpflow.plans.sql_common import LOG_CTE
-from chirpflow.sources.tables import read_log
+from chirpflow.sources.tables import read_log, read_table
 
 # Grace period of window_counts_with_grace, in seconds.
 DEFAULT_GRACE_SECONDS = 60
@@ -78,6 +78,12 @@ def late_drops_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.late_drops_per_window(read_log(spark, tables_dir))
 
 
+def exact_vs_watermark_counts(spark: SparkSession, tables_dir: str, delay_seconds: int = 60) -> DataFrame:
+    """Windowed counts under the per-record rule beside those under a global watermark."""
+    landings = read_table(spark, tables_dir, "log_landings")
+    return windows.exact_and_watermark_counts(read_log(spark, tables_dir), landings, delay_seconds)
+
+
 ADMITTED_RECORDS_SQL = LOG_CTE + """
 SELECT "partition", "offset", record_ts, user_id, window_start FROM timed WHERE NOT late
 """
@@ -135,3 +141,18 @@ FROM timed GROUP BY "partition"
 LATE_DROPS_PER_WINDOW_SQL = LOG_CTE + """
 SELECT user_id, window_start, window_end, count(*) AS n_late FROM timed WHERE late GROUP BY ALL
 """
+
+EXACT_VS_WATERMARK_COUNTS_SQL = LOG_CTE + """
+, landed AS (
+  SELECT t.*, l.landing FROM timed t LEFT JOIN (
+    SELECT "partition", "offset", min(landing_seq) AS landing FROM log_landings GROUP BY ALL) l
+  ON l."partition" = t."partition" AND l."offset" = t."offset"
+), marked AS (
+  SELECT *, max(record_ts) FILTER (WHERE landing IS NOT NULL) OVER (
+    ORDER BY landing NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+  FROM landed
+)
+SELECT user_id, window_start, count(*) FILTER (WHERE NOT late) AS exact_count,
+  count(*) FILTER (WHERE landing IS NULL OR clock IS NULL OR window_end + INTERVAL 60 SECOND > clock) AS watermark_count
+FROM marked GROUP BY ALL
+"""

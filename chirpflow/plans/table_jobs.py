@@ -21,6 +21,7 @@ from chirpflow.operators import commits as commit_ops
 from chirpflow.operators import decode, publish
 from chirpflow.session import scratch_path
 from chirpflow.sources.log_folder import read_log_folder, write_log
+from chirpflow.sources.tables import NOTHING_THERE
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
@@ -28,7 +29,9 @@ def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) ->
     reader = spark.read.schema(schema) if schema else spark.read
     try:
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_THERE:
+            raise
         return None
 
 
@@ -38,6 +41,19 @@ def write_rejects(log: DataFrame, path: str) -> DataFrame:
     return log.sparkSession.read.schema(schemas.REJECTS).parquet(path)
 
 
+def write_repairs(log: DataFrame, repaired_path: str, lost_path: str) -> DataFrame:
+    """Write malformed records that can be repaired as log records, the others with their raw value.
+
+    The first folder is in the log's form, ready for the reading jobs; it is returned.
+    """
+    spark, staged = log.sparkSession, scratch_path(log.sparkSession, "repairs")
+    decode.repair_malformed(log).write.parquet(staged)
+    found = spark.read.parquet(staged)
+    found.where("repaired IS NULL").drop("repaired").write.parquet(lost_path)
+    write_log(found.where("repaired IS NOT NULL").withColumn("value", F.col("repaired")), repaired_path)
+    return read_log_folder(spark, repaired_path)
+
+
 def write_quarantine(tweets: DataFrame, path: str) -> DataFrame:
     """Write the posts the message format would damage, with their reasons."""
     publish.quarantine_reasons(tweets).write.mode("overwrite").parquet(path)

@@ -46,6 +46,12 @@ def busiest_window_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def trending_tags(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Per hour, the hashtags whose use rose most against the hour before."""
+    return windows.trending_tags(read_log(spark, tables_dir), n)
+
+
+
 WINDOW_COUNTS_BATCH_SQL = LOG_CTE + """
 SELECT user_id, window_start, window_end, count(*) AS tweet_count FROM keyed GROUP BY ALL
 """
@@ -91,3 +97,26 @@ BUSIEST_WINDOW_PER_USER_SQL = LOG_CTE + """
 SELECT user_id, window_start, tweet_count FROM counts c
 WHERE tweet_count = (SELECT max(tweet_count) FROM counts d WHERE d.user_id = c.user_id)
 """
+
+TRENDING_TAGS_SQL = LOG_CTE + r"""
+, tagged AS (
+  SELECT "partition", "offset", to_timestamp((epoch_ms(record_ts) // 3600000) * 3600) AS hour_start,
+         list_last(list_filter(string_split(message, ';'), lambda p: strpos(p, '=') > 0
+           AND regexp_replace(split_part(p, '=', 1), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') = 'hashtags')) AS piece
+  FROM parsed
+), counted AS (
+  SELECT hour_start, hashtag, count(*) AS tweet_count FROM (
+    SELECT hour_start, unnest(list_distinct(list_filter(list_transform(
+      string_split(substr(piece, strpos(piece, '=') + 1), ','),
+      lambda t: translate(regexp_replace(t, '^[#\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+                          'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')), lambda t: t <> ''))) AS hashtag
+    FROM tagged)
+  GROUP BY ALL
+), changed AS (
+  SELECT c.*, c.tweet_count - coalesce(b.tweet_count, 0) AS rise
+  FROM counted c LEFT JOIN counted b ON b.hashtag = c.hashtag AND b.hour_start = c.hour_start - INTERVAL 1 HOUR
+)
+SELECT hour_start, rank, hashtag, tweet_count, rise FROM (
+  SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY rise DESC, hashtag) AS rank FROM changed WHERE rise > 0)
+WHERE rank <= 10
+"""

@@ -23,9 +23,13 @@ FIELDS = "partition INT, offset BIGINT, pos INT, field STRING, field_value STRIN
 REJECTS = "partition INT, offset BIGINT, value STRING"
 DOCUMENTS = "partition INT, offset BIGINT, doc MAP<STRING, STRING>"
 
+# The order in which records of all log partitions landed.
+LANDINGS = "landing_seq BIGINT, partition INT, offset BIGINT, landed_at TIMESTAMP"
+
 # Table names in a tables folder and their schemas.
 TABLES = {
     "tweet_log": RECORDS,
+    "log_landings": LANDINGS,
     "tweets": TWEETS,
     "count_updates": COUNT_RECORDS,
     "tweet_archive": ARCHIVE,

@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from chirpflow import schemas
 
 
+# Errors of reading a path where nothing has been written yet.
+NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

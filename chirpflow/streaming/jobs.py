@@ -39,6 +39,7 @@ from chirpflow.functions import times
 from chirpflow.operators import count_feed, decode, lateness
 from chirpflow.operators.positions import one_per_position
 from chirpflow.sources.log_folder import read_log_stream
+from chirpflow.sources.tables import NOTHING_THERE
 
 BATCH_COLUMN = "batch_id"
 QUERY_COLUMN = "query"
@@ -84,7 +85,9 @@ def _read_batches(spark: SparkSession, root: str) -> DataFrame | None:
     """Everything written under ``root`` by any query, or None if nothing is."""
     try:
         return spark.read.parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_THERE:
+            raise
         return None
 
 

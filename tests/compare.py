@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("tweet_log", "tweets", "count_updates", "tweet_archive", "consumer_offsets")
+TABLES = ("tweet_log", "log_landings", "tweets", "count_updates", "tweet_archive", "consumer_offsets")
 
 
 def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -9,12 +9,14 @@ import pytest
 from chirpflow.functions import message as msg
 from chirpflow.plans import QUERIES
 
-STREAMING = {"read_records", "publish_count_feed", "stream_window_counts_watermark"}
+STREAMING = {
+    "read_records", "publish_count_feed", "stream_window_counts_watermark", "store_documents", "run_topic_jobs"
+}
 BATCH = sorted(set(QUERIES) - STREAMING)
 
 # Queries that read one parsed input twice (a piece table joined back to
 # its rows); the shared shuffle stage is computed once and reused.
-SHARED_INPUT = {"running_counts", "busiest_window_per_user"}
+SHARED_INPUT = {"running_counts", "busiest_window_per_user", "exact_vs_watermark_counts"}
 
 
 @pytest.fixture(scope="module")
