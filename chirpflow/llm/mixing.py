@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from chirpflow.llm.text import SPACE, WORD, unused_names, word_count
+from chirpflow.llm.text import unused_names, word_count
 
 #: Key ranges of a source.  One task orders about size / KEY_RANGES documents.
 KEY_RANGES = 4096
@@ -132,27 +132,15 @@ def quality_weight(label: Column) -> Column:
     return F.when(label == 1, 2.0).when(label == 0, 0.5).otherwise(1.0)
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """``text`` up to its n-th word and the space after it."""
-    pieces = F.split(text, rf"(?<={SPACE})(?={WORD[:-1]})")
-    leading = F.when(text.rlike(f"^{SPACE}"), 1).otherwise(0)
-    return F.array_join(F.slice(pieces, F.lit(1), (n + leading).cast("int")), "")
-
-
 def mixed_documents(docs: DataFrame, quality: Column | None = None, text: str = "text") -> DataFrame:
     """The mix of ``docs`` (``doc_id``, ``source``, ``text``) itself, in words.
 
-    A document comes once for every copy the mix takes, or not at all; an
-    incomplete copy holds the document's first words.
+    A document comes once for every copy the mix takes, or not at all.  Of an
+    incomplete copy, the whole text is taken if that ends nearer to the
+    source's target than leaving it out.
     """
-    (size,) = unused_names(docs, "size")
-    (copy,) = unused_names(docs, "copy")
+    size, copy = unused_names(docs, "size", "copy")
     taken = mix(docs.withColumn(size, word_count(F.col(text))), size=size, quality=quality)
-    copies = F.col("epochs") + F.when(F.col("part") > 0, 1).otherwise(0)
-    cut = (F.col(copy) > F.col("epochs")) & (F.col("part") < F.col(size))
-    return (
-        taken.filter(copies > 0)
-        .withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), copies)))
-        .withColumn(text, F.when(cut, first_words(F.col(text), F.col("part"))).otherwise(F.col(text)))
-        .select(*docs.columns)
-    )
+    more = (F.col("part") > 0) & (F.col("part") * 2 >= F.col(size))
+    copies = F.col("epochs") + F.when(more, 1).otherwise(0)
+    return taken.filter(copies > 0).withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), copies))).select(*docs.columns)

@@ -102,16 +102,15 @@ def nearest_vectors(
     Queries are the rows where ``is_query``; a row is no candidate for itself.
     Ties go to the smaller id, and scores are computed in double precision.
     Vectors that are null, zero or hold a null or non-finite number take no
-    part, and neither do those without an id or of another length than the
-    first one's.
+    part, and neither do those without an id or of another length than most.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(vec_id).alias("id"), F.col(embedding).alias("v"), is_query.alias("query"))
     rows = rows.filter(F.col("id").isNotNull() & usable(F.col("v")))
-    first = rows.first()
-    if first is None:
+    usual = rows.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    if usual is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.filter(F.size("v") == len(first.v))
+    rows = rows.filter(F.size("v") == usual["size"])
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda sum, x: sum + x.cast("double") * x))
     # Of equal vectors, no result needs more than the k + 1 smallest ids.
     place = F.row_number().over(W.partitionBy("v").orderBy("id"))

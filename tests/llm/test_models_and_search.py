@@ -111,6 +111,8 @@ def test_nearest_vectors_match_brute_force(spark):
         hits += len({*own.vec_id} & {*np.lexsort((np.arange(600), -score))[:20]})
     assert hits >= 0.9 * 20 * 30
     assert neighbours.nearest_vectors(frame.limit(0), F.lit(True)).count() == 0
+    short = spark.createDataFrame([(-1, [1.0])], "vec_id long, embedding array<float>").unionByName(frame.select("vec_id", "embedding"))
+    assert neighbours.nearest_vectors(short.coalesce(1), F.col("vec_id") == 0).count() == 20
     assert neighbours.nearest_vectors(frame.filter("vec_id < 3"), F.col("vec_id") == 0).count() == 2
 
 

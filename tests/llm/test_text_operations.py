@@ -88,14 +88,17 @@ def test_the_corpus_takes_better_documents_more_often(spark, tmp_path):
     assert good > 1.5 * poor > 0
 
 
-def test_mixed_documents_hold_the_words_taken(spark):
+def test_mixed_documents_are_whole_and_end_nearest_the_target(spark):
     docs = documents(spark)
     found = mixing.mixed_documents(docs)
     assert found.columns == docs.columns
-    total = sum(len(WORD.findall(t or "")) for t in odd_texts())
-    assert abs(sum(len(WORD.findall(r.text)) for r in found.collect()) - total) <= 3
-    cut = spark.createDataFrame([(" a  b\nc ", 2), ("a b c", 1), ("a", 5)], "text string, n int")
-    assert [r[0] for r in cut.select(mixing.first_words(F.col("text"), F.col("n"))).collect()] == [" a  b\n", "a ", "a"]
+    assert {r.text for r in found.collect()} <= {*odd_texts()}
+    size = text.word_count(F.col("text")).alias("size")
+    target = {r.source: r.target for r in mixing.mix(docs.select("doc_id", "source", size)).collect()}
+    total = {r.source: r["size"] for r in found.groupBy("source").agg(F.sum(size).alias("size")).collect()}
+    longest = {r.source: r["size"] for r in docs.groupBy("source").agg(F.max(size).alias("size")).collect()}
+    for source in target:
+        assert abs(total.get(source, 0) - target[source]) <= longest[source] / 2 + 1
 
 
 # Near-duplicate documents
