@@ -73,13 +73,17 @@ def near_words(words: DataFrame) -> DataFrame:
     def pivots(rank: pa.Array, prefix: pa.Array) -> pa.Array:
         return pa.array([choose_pivots(*both) for both in zip(rank.to_pylist(), prefix.to_pylist())], pa.list_(pa.int32()))
 
-    own = ranked.withColumn("at", F.explode(pivots("rank", "prefix"))).select(
-        "word", chars, F.get("rank", F.col("at")).alias("key"), F.explode(F.array([F.col("at") + i for i in (-1, 0, 1)])).alias("at")
-    )
-    others = ranked.select("word", chars, F.posexplode(F.arrays_zip("rank", "prefix")).alias("at", "x")).filter("x.prefix").select(
-        F.col("word").alias("near"), F.col("chars").alias("near_chars"), F.col("x.rank").alias("key"), "at"
-    )
-    met = own.join(others, ["key", "at"]).filter((F.abs(F.col("chars") - F.col("near_chars")) <= 1) & (F.col("word") != F.col("near")))
+    at, chars = F.col("at"), (F.size("rank") + 1).alias("chars")
+    # An edit after a pivot leaves its place; one before it shifts it by what the length changes.
+    places = F.array(*[
+        F.struct((at + shift).alias("at"), (F.col("chars") + more).alias("near_chars"))
+        for shift, more in ((0, 0), (0, 1), (1, 1), (0, -1), (-1, -1))
+    ])
+    own = ranked.select("word", chars, third.alias("last"), "rank", F.explode(pivots("rank", "prefix")).alias("at"))
+    own = own.select("word", "last", F.get("rank", at).alias("key"), F.inline(places))
+    others = ranked.select("word", chars, third.alias("near_last"), F.posexplode(F.arrays_zip("rank", "prefix")).alias("at", "x")).filter("x.prefix")
+    others = others.select(F.col("word").alias("near"), F.col("chars").alias("near_chars"), "near_last", F.col("x.rank").alias("key"), "at")
+    met = own.join(others, ["key", "at", "near_chars"]).filter((F.col("last") <= F.col("near_last")) & (F.col("word") != F.col("near")))
     pairs = met.filter("levenshtein(word, near, 1) = 1").select(F.explode(F.array(
         F.struct(F.col("word"), F.col("near")), F.struct(F.col("near").alias("word"), F.col("word").alias("near"))
     )).alias("pair"))
