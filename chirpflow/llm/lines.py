@@ -40,9 +40,7 @@ WIDEST_BAND = 30
 #: Parts of a line, from and to, that are cut into segments in turn, and how many lines with a
 #: segment all meet.  If more have it, they meet the first of them, and what isn't settled goes on
 #: to the next turn.  In the last one all that are left meet.
-TURNS = [
-    ((0.0, 1.0), 1), ((0.0, 1.0), 30), ((0.5, 1.0), 100), ((0.0, 0.5), 100), ((0.75, 1.0), 100), ((0.0, 0.25), 100), ((0.0, 1.0), None)
-]
+TURNS = [((0.0, 1.0), 1), ((0.0, 0.5), 50), ((0.75, 1.0), None)]
 #: Candidate lines whose ids may be broadcast (8 bytes each) to fetch their text.
 BROADCAST_LINES = 500_000
 
