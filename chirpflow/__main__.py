@@ -26,7 +26,7 @@ import sys
 from chirpflow import schemas
 from chirpflow.plans import QUERIES, table_jobs
 from chirpflow.session import build_session
-from chirpflow.sources import log_folder
+from chirpflow.sources import document_store, log_folder
 from chirpflow.streaming import jobs
 
 STREAM_JOBS = ("copy", "filter", "decode", "archive", "count", "watermark")
@@ -56,6 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-offsets", type=int, default=None, help="records per micro-batch of a topic")
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--sink", help="output folder (copy, filter, archive, watermark)")
+    stream.add_argument("--store", metavar="FORMAT", help="Spark connector of a document store (archive)")
+    stream.add_argument("--store-option", action="append", default=[], metavar="NAME=VALUE", help="option of the connector")
     stream.add_argument("--fields", help="field table folder (decode)")
     stream.add_argument("--rejects", help="reject table folder (decode)")
     stream.add_argument("--feed", help="count feed folder (count)")
@@ -131,6 +133,8 @@ def _stream(spark, args) -> None:
             spark, source, args.fields, args.rejects, args.checkpoint, **common
         )
     elif args.job == "archive":
+        if args.store:
+            sink = document_store.connector_store(args.store, dict(option.split("=", 1) for option in args.store_option))
         query = jobs.archive_job(spark, source, sink, args.checkpoint, **common)
     elif args.job == "count":
         query = jobs.count_job(
