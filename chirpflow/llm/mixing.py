@@ -13,7 +13,7 @@ that no task has to order more than one range of one source.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -132,15 +132,29 @@ def quality_weight(label: Column) -> Column:
     return F.when(label == 1, 2.0).when(label == 0, 0.5).otherwise(1.0)
 
 
-def mixed_documents(docs: DataFrame, quality: Column | None = None, text: str = "text") -> DataFrame:
+def mixed_documents(
+    docs: DataFrame,
+    quality: Column | None = None,
+    text: str = "text",
+    labelled: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The mix of ``docs`` (``doc_id``, ``source``, ``text``) itself, in words.
 
     A document comes once for every copy the mix takes, or not at all.  Of an
     incomplete copy, the whole text is taken if that ends nearer to the
-    source's target than leaving it out.
+    source's target than leaving it out.  ``labelled`` may add the columns that
+    ``quality`` needs; it is given the documents without their texts.
+
+    The mix is made without the texts, which are only moved to meet its result.
     """
-    size, copy = unused_names(docs, "size", "copy")
-    taken = mix(docs.withColumn(size, word_count(F.col(text))), size=size, quality=quality)
+    same, size, copies, turn = unused_names(docs, "same", "size", "copies", "turn")
+    # Of rows that are alike, it doesn't matter which are taken.
+    columns, docs = docs.columns, docs.withColumn(same, F.xxhash64(*docs.columns))
+    slim = docs.withColumn(size, word_count(F.col(text))).drop(text)
+    taken = mix(slim if labelled is None else labelled(slim), size=size, quality=quality)
     more = (F.col("part") > 0) & (F.col("part") * 2 >= F.col(size))
-    copies = F.col("epochs") + F.when(more, 1).otherwise(0)
-    return taken.filter(copies > 0).withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), copies))).select(*docs.columns)
+    taken = taken.select(same, (F.col("epochs") + F.when(more, 1).otherwise(0)).alias(copies))
+    taken = taken.groupBy(same).agg(F.sort_array(F.collect_list(copies)).alias(copies))
+    found = docs.join(taken, same).withColumn(turn, F.row_number().over(W.partitionBy(same).orderBy(same)))
+    found = found.withColumn(copies, F.get(copies, F.col(turn) - 1)).filter(F.col(copies) > 0)
+    return found.withColumn(turn, F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies)))).select(*columns)

@@ -30,8 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Copies of documents in the proportions the source weights ask for, better ones first."""
-    labelled = queries.with_quality_label(spark, docs, tables_dir)
-    mixed = mixing.mixed_documents(labelled, mixing.quality_weight(F.col("quality")))
+    labelled = lambda slim: queries.with_quality_label(spark, slim, tables_dir)
+    mixed = mixing.mixed_documents(docs, mixing.quality_weight(F.col("quality")), labelled=labelled)
     return mixed.select(*docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 

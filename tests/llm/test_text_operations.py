@@ -101,6 +101,14 @@ def test_mixed_documents_are_whole_and_end_nearest_the_target(spark):
         assert abs(total.get(source, 0) - target[source]) <= longest[source] / 2 + 1
 
 
+def test_texts_stay_out_of_the_mix_and_repeated_rows_come_as_often(spark):
+    docs = documents(spark, [prose(i, 50) for i in range(20)]).withColumn("source", F.lit("a"))
+    docs, seen = docs.union(docs), []
+    found = mixing.mixed_documents(docs, F.col("weight"), labelled=lambda slim: seen.append(slim.columns) or slim.withColumn("weight", F.lit(2.0)))
+    assert {r["count"] for r in found.groupBy("doc_id", "text").count().collect()} == {2}
+    assert len(seen) == 1 and "text" not in seen[0]
+
+
 # Near-duplicate documents
 
 
