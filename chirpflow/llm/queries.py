@@ -105,7 +105,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is toxic, learnt from four fifths of the labelled ones."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text", (language_id.fold("doc_id", 5) == 0).alias("held_out"))
     labels = read(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    found = toxicity.score_toxicity(docs, docs.filter("not held_out").join(labels, "doc_id"))
+    found = toxicity.score_toxicity(docs, docs.filter("not held_out"), labels=labels)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return found.select("doc_id", "held_out", "score", predicted, F.size("offending").alias("n_offending"))
 

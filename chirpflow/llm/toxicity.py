@@ -110,29 +110,47 @@ def learn(texts: list[bytes], toxic: np.ndarray) -> Model:
     return Model(weights, float(values[-2]), float(sigmoid(values[-1])))
 
 
-def training_texts(examples: DataFrame, doc_id: str, text: str, toxic: str) -> tuple[list[bytes], np.ndarray]:
-    """Whole texts and labels of up to ``TRAINING_DOCS`` documents of ``TRAINING_BYTES`` together, chosen by id."""
-    examples = examples.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"))
-    examples = examples.filter("text is not null and toxic is not null")
-    drawn = examples.select("id", "toxic", F.octet_length("text").alias("bytes"))
+def training_texts(
+    examples: DataFrame, labels: DataFrame | None, doc_id: str, text: str, toxic: str
+) -> tuple[list[bytes], np.ndarray]:
+    """Whole texts and labels of up to ``TRAINING_DOCS`` documents of ``TRAINING_BYTES`` together, chosen by id.
+
+    Texts only meet labels once they are chosen.
+    """
+    label = F.col(toxic).cast("int").alias("toxic")
+    texts = examples.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), *([label] if labels is None else []))
+    texts = texts.filter("text is not null")
+    with_labels = lambda df: df
+    if labels is not None:
+        labels = labels.select(F.col(doc_id).alias("id"), label)
+        with_labels = lambda df: df.join(labels, "id")
+    drawn = with_labels(texts.withColumn("bytes", F.octet_length("text")).drop("text")).filter("toxic is not null")
+    drawn = drawn.select("id", "toxic", "bytes")
     drawn = drawn.orderBy(F.xxhash64("id"), "id", "bytes").limit(TRAINING_DOCS)
     total = F.sum("bytes").over(W.orderBy(F.xxhash64("id"), "id", "bytes", "toxic").rowsBetween(W.unboundedPreceding, 0))
     chosen = drawn.withColumn("total", total).filter(F.col("total") <= TRAINING_BYTES).select("id").distinct()
-    rows = sorted((row.id, row.text.encode(), row.toxic) for row in examples.join(F.broadcast(chosen), "id").collect())
+    rows = with_labels(texts.join(F.broadcast(chosen), "id")).filter("toxic is not null").collect()
+    rows = sorted((row.id, row.text.encode(), row.toxic) for row in rows)
     return [text for _, text, _ in rows], np.array([toxic == 1 for _, _, toxic in rows], dtype=bool)
 
 
 def score_toxicity(
-    docs: DataFrame, examples: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic"
+    docs: DataFrame,
+    examples: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    toxic: str = "toxic",
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """``docs`` with ``score``, how likely each text is toxic, and its ``offending`` sentences.
 
-    Learnt from the labelled documents ``examples``.  A null text is an empty
+    Learnt from the labelled documents ``examples``; their labels may be in a
+    table ``labels`` of their own, by ``doc_id``.  A null text is an empty
     one; without words, the score is that of a label no sentence explains.
     Without any example of both kinds, all scores are 0.  Existing columns of
     these names are replaced.
     """
-    texts, labels = training_texts(examples, doc_id, text, toxic)
+    texts, labels = training_texts(examples, labels, doc_id, text, toxic)
     if labels.all() or not labels.any():
         return docs.withColumns({"score": F.lit(0.0), "offending": F.array().cast("array<string>")})
     models = docs.sparkSession.sparkContext.broadcast(learn(texts, labels))

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from chirpflow.llm import search, spelling, toxicity
 from tests.llm.texts import by_id, documents, odd_texts, prose
@@ -132,6 +133,14 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
     assert all(0 <= found[400 + i].score < 0.5 for i in range(len(odd_texts())))
 
 
+def test_labels_may_be_a_table_of_their_own(spark):
+    docs = documents(spark, [prose(i, 20) + " rude" * (i % 3 == 0) for i in range(200)])
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic")).filter("doc_id < 150")
+    joined = toxicity.training_texts(docs.join(labels, "doc_id"), None, "doc_id", "text", "toxic")
+    apart = toxicity.training_texts(docs, labels, "doc_id", "text", "toxic")
+    assert apart[0] == joined[0] and apart[1].tolist() == joined[1].tolist() and len(apart[0]) == 150
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     docs = documents(spark)
     found = toxicity.score_toxicity(docs.withColumn("score", docs.n_chars), docs.selectExpr("*", "0 toxic"))
