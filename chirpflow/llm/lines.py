@@ -9,14 +9,16 @@ allowed for every ``chars_per_edit`` characters of the shorter line, up to
 
 Near lines are found by segments.  k edits leave at least one of k + 1
 segments of the shorter line whole, and the longer line has it at nearly the
-same place.  So each line is entered under the hashes of its own segments, and
-looked up under those of its substrings that could be a segment of a line
-which is as long or a little shorter.  Lines that meet are compared by their
-edit distance.
-
-Lines with one segment are first compared with the earliest of them, which
-settles most copies of a line.  Then the others meet, unless very many have the
-segment, such as a shared opening: those meet by another part of the line.
+same place.  So each line is entered under its own segments, and looked up
+under those of its substrings that could be a segment of a line which is as
+long or a little shorter.  Neighbouring substrings mostly have the same first
+piece in the order of their letters, so a segment goes by that piece, and few
+entries are needed.
+
+Lines with one segment are first compared with an early one of them, which
+settles most variants of a line.  Then those that aren't settled meet the
+others, if their letter pairs allow so few edits.  Lines that meet are compared
+by their edit distance.
 """
 
 from __future__ import annotations
@@ -37,10 +39,8 @@ CHARS_PER_EDIT = 20
 MOST_EDITS = 4
 #: The comparison keeps 2k + 1 bits for k edits in a signed 64-bit number.
 WIDEST_BAND = 30
-#: Parts of a line, from and to, that are cut into segments in turn, and how many lines with a
-#: segment all meet.  If more have it, they meet the first of them, and what isn't settled goes on
-#: to the next turn.  In the last one all that are left meet.
-TURNS = [((0.0, 1.0), 1), ((0.0, 0.5), 50), ((0.75, 1.0), None)]
+#: Pieces of a segment that are compared for the first in order; each lacks some characters of it.
+PIECES_OF_SEGMENT = 4
 #: Candidate lines whose ids may be broadcast (8 bytes each) to fetch their text.
 BROADCAST_LINES = 500_000
 
@@ -61,37 +61,61 @@ def least_length(chars: Column, chars_per_edit: int, most_edits: int) -> Column:
     return F.when(chars < capped, chars - F.pmod(chars, F.lit(chars_per_edit))).otherwise(F.greatest(F.lit(capped), quarter))
 
 
-def segments(lines: DataFrame, part: tuple[float, float], limits: tuple[int, int], probing: bool = False) -> DataFrame:
-    """``lines`` (``id, place, line``) under the hashes of their segments, as ``key``.
+def edits_of(chars: Column, limits: tuple[int, int]) -> Column:
+    """Edits allowed if the shorter line has ``chars`` characters."""
+    chars_per_edit, most_edits = limits
+    return F.least(F.lit(most_edits), F.floor(chars / chars_per_edit).cast("int"))
+
+
+def segments(lines: DataFrame, columns: list[str], limits: tuple[int, int], probing: bool = False) -> DataFrame:
+    """``columns`` of the ``lines`` under the first piece, in order, of each segment, hashed as ``key``.
 
     With ``probing``, under those of all substrings that may be a segment of a
-    line as long or shorter.  Such a line has ``chars`` characters less
-    ``shift``, give or take ``slack``.
+    line as long or shorter.
     """
     chars_per_edit, most_edits = limits
-    chars, least, edits, i, shift = (F.col(name) for name in ("chars", "least", "edits", "i", "shift"))
-    edits_of = lambda length: F.least(F.lit(most_edits), F.floor(length / chars_per_edit).cast("int"))
+    chars, least, edits, i, size = (F.col(name) for name in ("chars", "least", "edits", "i", "size"))
     # A near line that is shorter may be of another class; every class is chars_per_edit lengths wide or more.
     steps = range(0, most_edits + chars_per_edit, chars_per_edit) if probing else [0]
-    lengths = F.array_distinct(F.array(*[least_length(chars - F.least(F.lit(n), edits_of(chars)), *limits) for n in steps]))
-    size = F.floor(least * (part[1] - part[0]) / (edits + 1)).cast("int")
-    start = F.floor(least * part[0]).cast("int") + i * F.col("size") + shift
+    lengths = F.array_distinct(F.array(*[least_length(chars - F.least(F.lit(n), edits_of(chars, limits)), *limits) for n in steps]))
     # The first whole segment with i others before it has i edits before it.
-    shifts = F.sequence(-F.least(i, edits - i), i) if probing else F.array(F.lit(0))
+    back, ahead = (F.least(i, edits - i), i) if probing else (F.lit(0), F.lit(0))
+    # Written out by place, since functions of array elements are slow here.
+    places = range(most_edits + 1 if probing else 1)
+    pieces = {f"piece_{at}": F.substring("codes", F.col("start") + at * 4, F.col("bytes")) for at in range(len(places) + PIECES_OF_SEGMENT - 1)}
+    first = lambda place: F.least(*[F.when(F.col("pieces") > at, F.col(f"piece_{place + at}")) for at in range(PIECES_OF_SEGMENT)], F.col(f"piece_{place}"))
+    keys = F.array(*[F.when(back + ahead >= place, F.xxhash64(first(place), least, i)) for place in places])
     return (
         # Four bytes a character, so that pieces are found without counting characters.
-        lines.select("id", "place", F.length("line").alias("chars"), F.encode("line", "UTF-32").alias("codes"))
-        .select("*", F.explode(lengths).alias("least")).filter(least >= chars_per_edit)
-        .withColumn("edits", edits_of(least)).withColumn("size", size)
+        lines.withColumns({"chars": F.length("line"), "codes": F.encode("line", "UTF-32")})
+        .select(*columns, "codes", F.explode(lengths).alias("least")).filter(least >= chars_per_edit)
+        .withColumn("edits", edits_of(least, limits)).withColumn("size", F.floor(least / (edits + 1)).cast("int"))
+        .withColumn("pieces", F.least(F.lit(PIECES_OF_SEGMENT), F.floor(size / 4).cast("int") + 1))
+        .withColumn("bytes", (size - F.col("pieces") + 1) * 4)
         .select("*", F.explode(F.sequence(F.lit(0), edits)).alias("i"))
-        .select("*", F.explode(shifts).alias("shift"))
-        .select(
-            "id", "place", "chars", "shift", (edits - i).alias("slack"),
-            F.xxhash64(F.substring("codes", start * 4 + 1, F.col("size") * 4), "least", "i").alias("key"),
-        )
+        .withColumn("start", (i * size - back) * 4 + 1).withColumns(pieces)
+        .select(*columns, F.explode(F.array_distinct(keys)).alias("key")).filter("key is not null")
     )
 
 
+#: Letter pairs that one edit takes away or adds, at most.
+PAIRS_PER_EDIT = 4
+#: Columns of 64 bits each that tell which letter pairs a line has.
+ODD = ["odd_0", "odd_1", "odd_2", "odd_3"]
+
+
+def letter_pairs(line: Column) -> Column:
+    """256 bits, as the numbers ``ODD``: is the count of the letter pairs that belong to a bit odd?"""
+    def bits(hashes: Column) -> Column:
+        one = F.lit(1).cast("long")
+        flip = lambda known, h: known.bitwiseXOR(F.call_function("shiftleft", one, h))
+        part = lambda n: F.filter(hashes, lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(3)) == n)
+        return F.struct(*[F.aggregate(part(n), F.lit(0).cast("long"), flip).alias(name) for n, name in enumerate(ODD)])
+
+    of = lambda codes: F.transform(F.sequence(F.lit(1), F.octet_length(codes) - 7, F.lit(4)), lambda at: F.hash(F.substring(codes, at, F.lit(8))))
+    return bound(bound(F.encode(line, "UTF-32"), of), bits)
+
+
 #: Characters of two lines that are compared at once to find where they differ.
 STRIDE = 16
 
@@ -223,53 +247,59 @@ def near_pairs(pairs: DataFrame, texts: DataFrame, limits: tuple[int, int]) -> D
 
 def near_lines(pairs: DataFrame, lines: DataFrame, limits: tuple[int, int]) -> DataFrame:
     """``id`` of the later line of each of the ``pairs`` (``a, b``) that are near."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    if wanted.count() <= BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
-    texts = lines.join(wanted, "id").select("id", "place", "line").checkpoint()
-    places = texts.select("id", "place")
+    places = lines.select("id", "place")
     in_order = F.col("place_a") < F.col("place_b")
     pairs = pairs.join(places.toDF("a", "place_a"), "a").join(places.toDF("b", "place_b"), "b").select(
         F.when(in_order, F.col("a")).otherwise(F.col("b")).alias("earlier"),
         F.when(in_order, F.col("b")).otherwise(F.col("a")).alias("later"),
     )
-    return near_pairs(pairs, texts.select("id", "line"), limits)
+    return near_pairs(pairs, lines.select("id", "line"), limits)
+
+
+def may_be_near(limits: tuple[int, int]) -> Column:
+    """Do the lengths and letter pairs of line ``a`` and the longer ``b`` allow that they are near?"""
+    a, b, edits = F.col("a"), F.col("b"), edits_of(F.least("a.chars", "b.chars"), limits)
+    differ = sum((F.bit_count(a[bits].bitwiseXOR(b[bits])) for bits in ODD), F.lit(0))
+    return (F.abs(b["chars"] - a["chars"]) <= edits) & (differ <= edits * PAIRS_PER_EDIT)
 
 
 def later_near_lines(lines: DataFrame, chars_per_edit: int, most_edits: int) -> DataFrame:
-    """``id`` of the ``lines`` (``id, place, line``) near one of a smaller place."""
+    """``id`` of the ``lines`` (``id, doc, place, line``) near one of a smaller place."""
     if not 0 < most_edits <= WIDEST_BAND:
         raise ValueError(f"most_edits must be from 1 to {WIDEST_BAND}")
     limits = (chars_per_edit, most_edits)
-    left, found = lines.filter(F.length("line") >= chars_per_edit), None
-    for part, meeting in TURNS:
-        own, asked = segments(left, part, limits), segments(left, part, limits, probing=True)
-        groups = own.groupBy("key").agg(F.count("*").alias("n"), F.min_by("id", "place").alias("first"))
-        common = F.lit(False) if meeting is None else F.col("n") > meeting
-        own = own.join(groups, "key").filter(~common | (F.col("id") == F.col("first")))
-        own = own.select("key", F.col("id").alias("a"), F.col("chars").alias("a_chars"), common.alias("common"))
-        asked = asked.select("key", F.col("id").alias("b"), "chars", "shift", "slack")
-
-        def meet(own: DataFrame, asked: DataFrame) -> DataFrame:
-            more = F.col("chars") - F.col("a_chars")
-            fits = (more >= 0) & (F.abs(more - F.col("shift")) <= F.col("slack"))
-            met = own.join(asked, "key").filter((F.col("a") != F.col("b")) & (F.col("common") | fits))
-            return met.select("a", "b", "common", fits.alias("fits"))
-
-        if found is None:
-            met = meet(own, asked)
-        else:  # one of the two has to be a line that isn't settled
-            met = meet(own.join(found, F.col("a") == F.col("id"), "left_anti"), asked).union(
-                meet(own, asked.join(found, F.col("b") == F.col("id"), "left_anti"))
-            )
-        met = met.groupBy("a", "b").agg(F.max("common").alias("common"), F.max("fits").alias("fits")).checkpoint()
-        near = near_lines(met.filter("fits").select("a", "b"), left, limits)
-        found = near if found is None else found.union(near).distinct().checkpoint()
-        again = met.filter("common").select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        left = left.join(again, "id", "left_semi").checkpoint()
-        if left.isEmpty():
-            break
-    return found
+    lines = lines.filter(F.length("line") >= chars_per_edit)
+    # Any line of a segment would do; an early one settles more.
+    first = segments(lines, ["id", "doc"], limits).groupBy("key").agg(F.min_by("id", "doc").alias("a"))
+    met = first.join(segments(lines, ["id"], limits, probing=True), "key").filter("a != id")
+    met = met.select("a", F.col("id").alias("b")).distinct().checkpoint()
+
+    wanted = met.select("a").union(met.select("b")).distinct()
+    if wanted.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
+    lines = lines.join(wanted.toDF("id"), "id")
+    lines = derive(lines, ["id", "doc", "place", "line"], {"odd": letter_pairs(F.col("line"))})
+    lines = lines.select("id", "doc", "place", "line", F.length("line").alias("chars"), "odd.*").checkpoint()
+    about = F.struct("id", "doc", "chars", *ODD)
+    one = lines.select("id", about.alias("a"))
+    other = one.toDF("id_b", "b")
+    firsts = met.toDF("id", "id_b").join(one, "id").join(other, "id_b").filter(may_be_near(limits))
+    settled = near_lines(firsts.select("a.id", "b.id").toDF("a", "b").checkpoint(), lines, limits)
+
+    columns = ["id", "doc", "chars", *ODD, "open"]
+    lines_left = lines.join(settled.withColumn("settled", F.lit(True)), "id", "left").withColumn("open", F.col("settled").isNull())
+    own, asked = (
+        segments(lines_left, columns, limits, probing).select("key", F.struct(*columns).alias(name))
+        for name, probing in (("a", False), ("b", True))
+    )
+    a, b = F.col("a"), F.col("b")
+    # Only the later line of two can go.
+    matters = (a["open"] & (a["doc"] >= b["doc"])) | (b["open"] & (b["doc"] >= a["doc"]))
+    longer = (b["chars"] > a["chars"]) | ((b["chars"] == a["chars"]) & (b["id"] != a["id"]))
+    others = own.join(asked, (own["key"] == asked["key"]) & longer & matters & may_be_near(limits))
+    others = others.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+    compared = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return settled.union(near_lines(others.join(compared, ["a", "b"], "left_anti").checkpoint(), lines, limits)).distinct()
 
 
 def lines_of(text: str) -> Column:
@@ -302,30 +332,28 @@ def first_lines(docs: DataFrame, chars_per_edit: int = CHARS_PER_EDIT, most_edit
         lambda x: has_word(x["line"]),
     )
     document = F.col("doc_id").cast("decimal(19,0)") * F.lit(Decimal(PART)) * F.lit(Decimal(PART))
-    place = (document + F.col("number") * PART + F.col("at")).cast(whole)
+    within = F.col("number") * PART + F.col("at")
+    place = (document + within).cast(whole)
     lines = (
         docs.filter("doc_id is not null")
         .select("doc_id", text_number(F.col("text")).alias("number"), F.inline(with_words))
-        .groupBy("line").agg(F.min(place).alias("place"))
+        .groupBy("line").agg(F.min(place).alias("place"), F.min("doc_id").alias("doc"), F.min_by(within, place).alias("within"))
     )
     path = scratch_path(spark, "lines")
     lines.withColumn("id", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     lines = spark.read.parquet(path)
     later = later_near_lines(lines, chars_per_edit, most_edits)
-    at = F.pmod("place", F.lit(Decimal(PART)))
-    above = ((F.col("place") - at) / Decimal(PART)).cast(whole)
-    number = F.pmod(above, F.lit(Decimal(PART)))
+    number, at = F.shiftright("within", 31), F.col("within").bitwiseAND(F.lit(PART - 1))
     return (
-        lines.join(later, "id", "left_anti").select(
-            ((above - number) / Decimal(PART)).cast("long").alias("doc_id"), number.cast("long").alias("text_number"), at.cast("int").alias("at")
-        )
+        lines.join(later, "id", "left_anti")
+        .select(F.col("doc").alias("doc_id"), number.alias("text_number"), at.cast("int").alias("at"))
         .groupBy("doc_id", "text_number").agg(F.sort_array(F.collect_list("at")).alias("stay"))
     )
 
 
 def with_kept_lines(docs: DataFrame, doc_id: str, text: str, kept: str, extra: dict[str, Column], limits: dict) -> DataFrame:
     """``docs`` with the numbers, from 0, of the lines that stay, as ``kept``."""
-    stay, key, number, blank = unused_names(docs, "stay", "stay_id", "text_number", "blank")
+    stay, key, number, own_number, blank = unused_names(docs, "stay", "stay_id", "text_number", "own_number", "blank")
     slim = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     found = first_lines(slim, **limits).toDF(key, number, stay)
     always = F.filter(
@@ -333,10 +361,10 @@ def with_kept_lines(docs: DataFrame, doc_id: str, text: str, kept: str, extra: d
         lambda i: i.isNotNull(),
     )
     return (
-        docs.withColumn(blank, always).withColumns(extra)
-        .join(found, (F.col(doc_id) == F.col(key)) & (text_number(F.col(text)) == F.col(number)), "left")
+        docs.withColumns({blank: always, own_number: text_number(F.col(text))}).withColumns(extra)
+        .join(found, (F.col(doc_id) == F.col(key)) & (F.col(own_number) == F.col(number)), "left")
         .withColumn(kept, F.sort_array(F.concat(blank, F.coalesce(stay, F.array().cast("array<int>")))))
-        .drop(stay, key, number, blank)
+        .drop(stay, key, number, own_number, blank)
     )
 
 

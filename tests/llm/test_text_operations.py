@@ -304,3 +304,18 @@ def test_variants_of_one_line_leave_the_first(spark, limits):
     found = {r.doc_id: r.stay for r in lines.first_lines(documents(spark, texts).select("doc_id", "text"), *limits).collect()}
     want = kept_by_hand(texts, *limits)
     assert found == {doc: stay for doc, stay in want.items() if stay}
+
+
+def test_variants_too_far_apart_are_not_compared_one_by_one(spark, monkeypatch):
+    """One line with other words put in at four places, so that any two variants share most segments."""
+    words, compared, pick = prose(4, 80).split(), [], random.Random(4)
+    texts = []
+    for _ in range(300):
+        line = list(words)
+        for at in pick.sample(range(80), 4):
+            line[at] = "".join(pick.choices("qxzjkvwy", k=7))
+        texts.append(" ".join(line))
+    plain = lines.near_lines
+    monkeypatch.setattr(lines, "near_lines", lambda pairs, *rest: compared.append(pairs.count()) or plain(pairs, *rest))
+    assert lines.repeated_lines(documents(spark, texts)).agg({"n_removed": "sum"}).first()[0] == 0
+    assert sum(compared) < 3000
