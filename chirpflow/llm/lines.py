@@ -16,9 +16,10 @@ piece in the order of their letters, so a segment goes by that piece, and few
 entries are needed.
 
 Lines with one segment are first compared with an early one of them, which
-settles most variants of a line.  Then those that aren't settled meet the
-others, if their letter pairs allow so few edits.  Lines that meet are compared
-by their edit distance.
+settles most variants of a line.  Near lines have met the same early one, so
+those that aren't settled then meet the earlier lines that met it too, if the
+letters and letter pairs of both allow so few edits.  Lines that meet are
+compared by their edit distance.
 """
 
 from __future__ import annotations
@@ -41,8 +42,8 @@ MOST_EDITS = 4
 WIDEST_BAND = 30
 #: Pieces of a segment that are compared for the first in order; each lacks some characters of it.
 PIECES_OF_SEGMENT = 4
-#: Candidate lines whose ids may be broadcast (8 bytes each) to fetch their text.
-BROADCAST_LINES = 500_000
+#: Blocks of 64 ids that may be broadcast to fetch the text of their lines.
+BROADCAST_BLOCKS = 2_000_000
 
 
 def bound(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -116,6 +117,28 @@ def letter_pairs(line: Column) -> Column:
     return bound(bound(F.encode(line, "UTF-32"), of), bits)
 
 
+#: Columns of 64 bits each that tell how often a line has which letters.
+LETTERS = ["letters_0", "letters_1"]
+#: Counts from 0 to 7, and 8 as 0 again, so that neighbours differ in one bit.
+COUNTS = [0b0000, 0b0001, 0b0011, 0b0111, 0b1111, 0b1110, 0b1100, 0b1000]
+
+
+def letter_counts(line: Column) -> Column:
+    """128 bits, as the numbers ``LETTERS``: four for the count of each letter, of which one more or less flips one."""
+    def bits(letter: Column) -> Column:
+        count = F.length(line) - F.length(F.replace(line, letter, F.lit("")))
+        code = F.get(F.array(*[F.lit(bits).cast("long") for bits in COUNTS]), F.pmod(count, F.lit(8)))
+        place = F.ascii(letter).bitwiseAND(F.lit(31))
+        return F.struct(F.shiftright(place, 4).alias("part"), F.call_function("shiftleft", code, place.bitwiseAND(F.lit(15)) * 4).alias("bits"))
+
+    none = F.struct(*[F.lit(0).cast("long").alias(name) for name in LETTERS])
+    flip = lambda known, x: F.struct(*[
+        known[name].bitwiseXOR(F.when(x["part"] == n, x["bits"]).otherwise(F.lit(0).cast("long"))).alias(name)
+        for n, name in enumerate(LETTERS)
+    ])
+    return F.aggregate(F.transform(F.array_distinct(F.split(line, "")), bits), none, flip)
+
+
 #: Characters of two lines that are compared at once to find where they differ.
 STRIDE = 16
 
@@ -246,21 +269,32 @@ def near_pairs(pairs: DataFrame, texts: DataFrame, limits: tuple[int, int]) -> D
 
 
 def near_lines(pairs: DataFrame, lines: DataFrame, limits: tuple[int, int]) -> DataFrame:
-    """``id`` of the later line of each of the ``pairs`` (``a, b``) that are near."""
-    places = lines.select("id", "place")
-    in_order = F.col("place_a") < F.col("place_b")
-    pairs = pairs.join(places.toDF("a", "place_a"), "a").join(places.toDF("b", "place_b"), "b").select(
-        F.when(in_order, F.col("a")).otherwise(F.col("b")).alias("earlier"),
-        F.when(in_order, F.col("b")).otherwise(F.col("a")).alias("later"),
-    )
-    return near_pairs(pairs, lines.select("id", "line"), limits)
+    """``id`` of the later line of each of the ``pairs`` (``earlier, later``) that are near."""
+    ids = pairs.select("earlier").union(pairs.select("later"))
+    return near_pairs(pairs, with_ids(lines, ids.toDF("id")).select("id", "line"), limits)
+
+
+def with_ids(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``lines`` whose ``id`` is in ``ids``, mostly without moving any text.
+
+    Ids are dense, so that one number tells which of 64 neighbours are wanted.
+    """
+    within = lambda id: F.col(id).bitwiseAND(F.lit(63)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), within("id"))
+    blocks = ids.groupBy(F.shiftright("id", 6).alias("block")).agg(F.bit_or(bit).alias("wanted")).checkpoint()
+    if blocks.count() <= BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
+    found = lines.join(blocks, F.shiftright("id", 6) == F.col("block"))
+    return found.filter(F.getbit("wanted", within("id")) == 1).select(*lines.columns)
 
 
 def may_be_near(limits: tuple[int, int]) -> Column:
-    """Do the lengths and letter pairs of line ``a`` and the longer ``b`` allow that they are near?"""
+    """Do the lengths, letters and letter pairs of lines ``a`` and ``b`` allow that they are near?"""
     a, b, edits = F.col("a"), F.col("b"), edits_of(F.least("a.chars", "b.chars"), limits)
-    differ = sum((F.bit_count(a[bits].bitwiseXOR(b[bits])) for bits in ODD), F.lit(0))
-    return (F.abs(b["chars"] - a["chars"]) <= edits) & (differ <= edits * PAIRS_PER_EDIT)
+    differ = lambda names: sum((F.bit_count(a[bits].bitwiseXOR(b[bits])) for bits in names), F.lit(0))
+    # A replaced letter is one less and one more, but a difference in length takes edits that only add or only delete.
+    longer = F.abs(b["chars"] - a["chars"])
+    return (longer <= edits) & (differ(LETTERS) <= edits * 2 - longer) & (differ(ODD) <= edits * PAIRS_PER_EDIT - longer)
 
 
 def later_near_lines(lines: DataFrame, chars_per_edit: int, most_edits: int) -> DataFrame:
@@ -270,36 +304,28 @@ def later_near_lines(lines: DataFrame, chars_per_edit: int, most_edits: int) ->
     limits = (chars_per_edit, most_edits)
     lines = lines.filter(F.length("line") >= chars_per_edit)
     # Any line of a segment would do; an early one settles more.
-    first = segments(lines, ["id", "doc"], limits).groupBy("key").agg(F.min_by("id", "doc").alias("a"))
-    met = first.join(segments(lines, ["id"], limits, probing=True), "key").filter("a != id")
-    met = met.select("a", F.col("id").alias("b")).distinct().checkpoint()
-
-    wanted = met.select("a").union(met.select("b")).distinct()
-    if wanted.count() <= BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
-    lines = lines.join(wanted.toDF("id"), "id")
-    lines = derive(lines, ["id", "doc", "place", "line"], {"odd": letter_pairs(F.col("line"))})
-    lines = lines.select("id", "doc", "place", "line", F.length("line").alias("chars"), "odd.*").checkpoint()
-    about = F.struct("id", "doc", "chars", *ODD)
-    one = lines.select("id", about.alias("a"))
-    other = one.toDF("id_b", "b")
-    firsts = met.toDF("id", "id_b").join(one, "id").join(other, "id_b").filter(may_be_near(limits))
-    settled = near_lines(firsts.select("a.id", "b.id").toDF("a", "b").checkpoint(), lines, limits)
-
-    columns = ["id", "doc", "chars", *ODD, "open"]
-    lines_left = lines.join(settled.withColumn("settled", F.lit(True)), "id", "left").withColumn("open", F.col("settled").isNull())
-    own, asked = (
-        segments(lines_left, columns, limits, probing).select("key", F.struct(*columns).alias(name))
-        for name, probing in (("a", False), ("b", True))
-    )
+    first = segments(lines, ["id", "doc"], limits).groupBy("key").agg(F.min_by("id", "doc").alias("first"))
+    met = first.join(segments(lines, ["id"], limits, probing=True), "key").filter("first != id")
+    met = met.select("first", "id").distinct().checkpoint()
+
+    about = with_ids(lines, met.select("id").union(met.select("first")))
+    about = derive(about, ["id", "place", "line"], {"odd": letter_pairs(F.col("line")), "letters": letter_counts(F.col("line"))})
+    about = about.select("id", F.struct("id", "place", F.length("line").alias("chars"), "odd.*", "letters.*").alias("b")).checkpoint()
+    members = met.join(about, "id")
     a, b = F.col("a"), F.col("b")
-    # Only the later line of two can go.
-    matters = (a["open"] & (a["doc"] >= b["doc"])) | (b["open"] & (b["doc"] >= a["doc"]))
-    longer = (b["chars"] > a["chars"]) | ((b["chars"] == a["chars"]) & (b["id"] != a["id"]))
-    others = own.join(asked, (own["key"] == asked["key"]) & longer & matters & may_be_near(limits))
-    others = others.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
-    compared = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return settled.union(near_lines(others.join(compared, ["a", "b"], "left_anti").checkpoint(), lines, limits)).distinct()
+    in_order = a["place"] < b["place"]
+    firsts = members.join(about.toDF("first", "a"), "first").filter(may_be_near(limits)).select(
+        F.when(in_order, a["id"]).otherwise(b["id"]).alias("earlier"),
+        F.when(in_order, b["id"]).otherwise(a["id"]).alias("later"),
+    )
+    settled = near_lines(firsts.checkpoint(), lines, limits)
+
+    # Both lines of a near pair have met the first line of the segment that they share.
+    unsettled = members.join(settled, "id", "left_anti").select("first", "b")
+    earlier = members.select(F.col("first").alias("met"), F.col("b").alias("a"))
+    others = unsettled.join(earlier, (F.col("first") == F.col("met")) & in_order & may_be_near(limits))
+    others = others.select(a["id"].alias("earlier"), b["id"].alias("later")).distinct()
+    return settled.union(near_lines(others.checkpoint(), lines, limits)).distinct()
 
 
 def lines_of(text: str) -> Column:

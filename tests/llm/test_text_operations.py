@@ -319,3 +319,15 @@ def test_variants_too_far_apart_are_not_compared_one_by_one(spark, monkeypatch):
     monkeypatch.setattr(lines, "near_lines", lambda pairs, *rest: compared.append(pairs.count()) or plain(pairs, *rest))
     assert lines.repeated_lines(documents(spark, texts)).agg({"n_removed": "sum"}).first()[0] == 0
     assert sum(compared) < 3000
+
+
+def test_lines_with_other_letters_are_not_compared_one_by_one(spark, monkeypatch):
+    """One line with eight letters put in at some place, which are few letter pairs."""
+    words, compared, texts = prose(4, 80).split(), [], []
+    for n in range(300):
+        first, second = "BCDFGHJKLMNPQRSTVWXZ"[n % 10 * 2 :][:2]
+        texts.append(" ".join(words[: n // 10 * 2 + 5] + [first * 4 + second * 4] + words[n // 10 * 2 + 5 :]))
+    plain = lines.near_lines
+    monkeypatch.setattr(lines, "near_lines", lambda pairs, *rest: compared.append(pairs.count()) or plain(pairs, *rest))
+    assert lines.repeated_lines(documents(spark, texts)).agg({"n_removed": "sum"}).first()[0] == 0
+    assert sum(compared) < 10_000
