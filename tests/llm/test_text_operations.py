@@ -331,3 +331,13 @@ def test_lines_with_other_letters_are_not_compared_one_by_one(spark, monkeypatch
     monkeypatch.setattr(lines, "near_lines", lambda pairs, *rest: compared.append(pairs.count()) or plain(pairs, *rest))
     assert lines.repeated_lines(documents(spark, texts)).agg({"n_removed": "sum"}).first()[0] == 0
     assert sum(compared) < 10_000
+
+
+def test_lines_are_fetched_by_id_without_moving_them(spark, capsys):
+    known = spark.range(0, 300).union(spark.range(1 << 33, (1 << 33) + 300)).withColumn("line", F.col("id").cast("string"))
+    wanted = [0, 63, 64, 299, 1 << 33, (1 << 33) + 127]
+    lines.work_dir(spark)
+    found = lines.with_ids(known, spark.createDataFrame([(i,) for i in [*wanted, 1 << 40, 63]], "id long"))
+    assert sorted(r.id for r in found.collect()) == wanted
+    found.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
