@@ -274,18 +274,35 @@ def near_lines(pairs: DataFrame, lines: DataFrame, limits: tuple[int, int]) -> D
     return near_pairs(pairs, with_ids(lines, ids.toDF("id")).select("id", "line"), limits)
 
 
+def wanted_ids(ids: DataFrame) -> tuple[DataFrame, bool]:
+    """``(block, wanted)``, a bit for each ``id`` in its block of 64, and whether that is little enough to broadcast."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place_in_block(F.col("id")))
+    blocks = ids.groupBy(F.shiftright("id", 6).alias("block")).agg(F.bit_or(bit).alias("wanted")).checkpoint()
+    few = blocks.count() <= BROADCAST_BLOCKS
+    return F.broadcast(blocks) if few else blocks, few
+
+
+def place_in_block(id: Column) -> Column:
+    return id.bitwiseAND(F.lit(63)).cast("int")
+
+
 def with_ids(lines: DataFrame, ids: DataFrame) -> DataFrame:
     """The ``lines`` whose ``id`` is in ``ids``, mostly without moving any text.
 
     Ids are dense, so that one number tells which of 64 neighbours are wanted.
+    Too many ids for a broadcast move the text once: what is found is written.
     """
-    within = lambda id: F.col(id).bitwiseAND(F.lit(63)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), within("id"))
-    blocks = ids.groupBy(F.shiftright("id", 6).alias("block")).agg(F.bit_or(bit).alias("wanted")).checkpoint()
-    if blocks.count() <= BROADCAST_BLOCKS:
-        blocks = F.broadcast(blocks)
+    blocks, few = wanted_ids(ids)
     found = lines.join(blocks, F.shiftright("id", 6) == F.col("block"))
-    return found.filter(F.getbit("wanted", within("id")) == 1).select(*lines.columns)
+    found = found.filter(F.getbit("wanted", place_in_block(F.col("id"))) == 1).select(*lines.columns)
+    return found if few else written(found, "found-lines")
+
+
+def written(lines: DataFrame, name: str) -> DataFrame:
+    """The same rows, read from a new folder."""
+    path = scratch_path(lines.sparkSession, name)
+    lines.write.option("compression", "zstd").parquet(path)
+    return lines.sparkSession.read.parquet(path)
 
 
 def may_be_near(limits: tuple[int, int]) -> Column:
@@ -351,28 +368,25 @@ def first_lines(docs: DataFrame, chars_per_edit: int = CHARS_PER_EDIT, most_edit
     such line have no row.  Rows that repeat an id with another text are
     documents of their own.
     """
-    spark, whole = docs.sparkSession, "decimal(38,0)"
-    work_dir(spark)
+    work_dir(docs.sparkSession)
     with_words = F.filter(
         F.transform(lines_of("text"), lambda line, i: F.struct(line.alias("line"), i.alias("at"))),
         lambda x: has_word(x["line"]),
     )
-    document = F.col("doc_id").cast("decimal(19,0)") * F.lit(Decimal(PART)) * F.lit(Decimal(PART))
-    within = F.col("number") * PART + F.col("at")
-    place = (document + within).cast(whole)
     lines = (
         docs.filter("doc_id is not null")
-        .select("doc_id", text_number(F.col("text")).alias("number"), F.inline(with_words))
-        .groupBy("line").agg(F.min(place).alias("place"), F.min("doc_id").alias("doc"), F.min_by(within, place).alias("within"))
+        .select(F.col("doc_id").alias("doc"), text_number(F.col("text")).alias("number"), F.inline(with_words))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    path = scratch_path(spark, "lines")
-    lines.withColumn("id", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
-    lines = spark.read.parquet(path)
-    later = later_near_lines(lines, chars_per_edit, most_edits)
-    number, at = F.shiftright("within", 31), F.col("within").bitwiseAND(F.lit(PART - 1))
+    document = F.col("doc").cast("decimal(19,0)") * F.lit(Decimal(PART)) * F.lit(Decimal(PART))
+    place = (document + F.col("number") * PART + F.col("at")).cast("decimal(38,0)")
+    lines = written(lines, "lines").withColumn("place", place)
+    # Equal lines meet by 128 bits of a hash, so that no text is moved.
+    same = F.unhex(F.left(F.sha2("line", 256), F.lit(32)))
+    lines = with_ids(lines, lines.groupBy(same.alias("same")).agg(F.min_by("id", "place").alias("id")).select("id"))
     return (
-        lines.join(later, "id", "left_anti")
-        .select(F.col("doc").alias("doc_id"), number.alias("text_number"), at.cast("int").alias("at"))
+        lines.join(later_near_lines(lines, chars_per_edit, most_edits), "id", "left_anti")
+        .select(F.col("doc").alias("doc_id"), F.col("number").alias("text_number"), "at")
         .groupBy("doc_id", "text_number").agg(F.sort_array(F.collect_list("at")).alias("stay"))
     )
 
@@ -410,9 +424,20 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **limits: int) -> DataFrame:
     """``docs`` with only the lines that stay in ``text``; every row is kept."""
-    kept, lines = unused_names(docs, "kept", "lines")
-    found = with_kept_lines(docs, doc_id, text, kept, {}, limits)
+    kept, lines, key, number, block, wanted = unused_names(docs, "kept", "lines", "changed_id", "changed_text", "block", "wanted")
+    own_id = F.col(doc_id).cast("long")
+    slim = docs.select(own_id.alias("id"), F.col(text).alias("text"))
+    extra = {"number": text_number(F.col("text")), "n_lines": F.size(lines_of("text"))}
+    changed = with_kept_lines(slim, "id", "text", "kept", extra, limits).filter(F.size("kept") < F.col("n_lines"))
+    changed = changed.select("id", "number", "kept").dropDuplicates(["id", "number"]).checkpoint()
+
+    # Only texts that lose a line move to meet the numbers of those that stay.
+    blocks, few = wanted_ids(changed.select("id"))
+    marked = docs.join(blocks.toDF(block, wanted), F.shiftright(own_id, 6) == F.col(block), "left") if few else docs
+    loses = F.coalesce(F.getbit(wanted, place_in_block(own_id)) == 1, F.lit(False)) if few else F.lit(True)
+    same_text = (own_id == F.col(key)) & (text_number(F.col(text)) == F.col(number))
+    found = marked.filter(loses).join(changed.toDF(key, number, kept), same_text, "left")
     found = derive(found, [*docs.columns, kept], {lines: lines_of(text)})
-    whole = F.size(kept) == F.size(lines)
     left = F.array_join(F.transform(kept, lambda i: F.get(F.col(lines), i)), "\n")
-    return found.withColumn(text, F.when(whole, F.col(text)).otherwise(left)).select(*docs.columns)
+    found = found.withColumn(text, F.when(F.col(kept).isNull(), F.col(text)).otherwise(left)).select(*docs.columns)
+    return marked.filter(~loses).select(*docs.columns).union(found)

@@ -333,6 +333,25 @@ def test_lines_with_other_letters_are_not_compared_one_by_one(spark, monkeypatch
     assert sum(compared) < 10_000
 
 
+def test_texts_that_lose_no_line_are_not_moved(spark, monkeypatch, capsys):
+    plain = lines.written
+    monkeypatch.setattr(lines, "written", lambda found, name: found.explain() or plain(found, name))
+    left = lines.drop_repeated_lines(documents(spark, ["first text\n\nof two", "second text", "of two\nthird text", None]))
+    assert "Exchange" not in capsys.readouterr().out
+    left.explain()
+    plan = capsys.readouterr().out.splitlines()
+    unchanged = [row for row in plan if row.startswith("   :")]
+    assert unchanged and not any("Exchange hashpartitioning" in row for row in unchanged)
+    assert [r.text for r in left.orderBy("doc_id").collect()] == ["first text\n\nof two", "second text", "third text", None]
+
+
+def test_too_many_ids_to_broadcast_give_the_same_lines(spark, monkeypatch):
+    docs = documents(spark, [None, "", *NEAR, "\n".join(NEAR[::-1]), "of two\n\nof two"])
+    want = sorted(lines.drop_repeated_lines(docs).collect())
+    monkeypatch.setattr(lines, "BROADCAST_BLOCKS", 0)
+    assert sorted(lines.drop_repeated_lines(docs).collect()) == want
+
+
 def test_lines_are_fetched_by_id_without_moving_them(spark, capsys):
     known = spark.range(0, 300).union(spark.range(1 << 33, (1 << 33) + 300)).withColumn("line", F.col("id").cast("string"))
     wanted = [0, 63, 64, 299, 1 << 33, (1 << 33) + 127]
